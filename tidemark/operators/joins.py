@@ -1,0 +1,22 @@
+"""Join helpers that only broadcast sides with a proven size bound."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a dimension side that is broadcast; one row per series
+# is a few dozen bytes, so this keeps broadcasts well under the usual limits.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops counting after ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is within the bound.
+
+    Otherwise the join shuffles on its keys and adaptive execution may still
+    pick a broadcast at run time from measured sizes.
+    """
+    return F.broadcast(df) if bounded_rows(df, max_rows) else df
