@@ -23,11 +23,17 @@ ANOMALY_THRESHOLD = 4.0
 MIN_ANOMALY_VALUES = 10
 MIN_ROLLING_VALUES = 3
 
-_BY_SERIES = Window.partitionBy("series_id")
-_IN_ORDER = Window.partitionBy("series_id").orderBy("date")
 
 
-def anomaly_score(value: Column = F.col("value"), threshold: float = ANOMALY_THRESHOLD,
+def _by_series() -> Window:
+    return Window.partitionBy("series_id")
+
+
+def _in_order() -> Window:
+    return Window.partitionBy("series_id").orderBy("date")
+
+
+def anomaly_score(value: Column, threshold: float = ANOMALY_THRESHOLD,
                   min_values: int = MIN_ANOMALY_VALUES) -> tuple[Column, Column]:
     """(z-score, flag) columns over the whole series, the scored point included.
 
@@ -35,9 +41,9 @@ def anomaly_score(value: Column = F.col("value"), threshold: float = ANOMALY_THR
     a positive sample standard deviation; otherwise the score is NULL and the
     flag false.
     """
-    n = F.count(value).over(_BY_SERIES)
-    mean = F.avg(value).over(_BY_SERIES)
-    std = F.stddev_samp(value).over(_BY_SERIES)
+    n = F.count(value).over(_by_series())
+    mean = F.avg(value).over(_by_series())
+    std = F.stddev_samp(value).over(_by_series())
     z = F.when((n >= min_values) & (std > 0), F.abs(value - mean) / std)
     return z, F.coalesce(z > F.lit(threshold), F.lit(False))
 
@@ -80,13 +86,13 @@ def expected_calendar(bounds: DataFrame) -> DataFrame:
 
 def _series_frequency() -> Column:
     # A series' frequency is the one on its earliest-dated row.
-    return F.first("frequency").over(_IN_ORDER.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return F.first("frequency").over(_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
 def _missing_after() -> Column:
     """Calendar dates strictly between each row and the next row of its series."""
     freq = F.col("_freq")
-    nxt = F.lead("date").over(_IN_ORDER)
+    nxt = F.lead("date").over(_in_order())
     return F.when(nxt.isNotNull(),
                   grid_dates_between(first_grid_after(F.col("date"), freq), F.date_sub(nxt, 1), freq)
                   ).otherwise(F.array().cast("array<date>"))
@@ -119,7 +125,7 @@ def fill_gaps(rows: DataFrame, carried: tuple = ("category", "frequency", "fetch
     ``nulled`` and every other column are NULL on them.
     """
     cols = [c for c in rows.columns]
-    first_row = _IN_ORDER.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_row = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prepared = rows.select(
         *cols,
         _series_frequency().alias("_freq"),
@@ -154,13 +160,13 @@ def add_growth(rows: DataFrame) -> DataFrame:
     hold their place.  The rolling mean needs three non-null values in its frame.
     """
     value = F.col("value")
-    freq = F.first("frequency").over(_IN_ORDER.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    freq = F.first("frequency").over(_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
     def lag_by(n: int) -> Column:
-        return F.lag(value, n).over(_IN_ORDER)
+        return F.lag(value, n).over(_in_order())
 
     def rolling(n: int) -> Column:
-        frame = _IN_ORDER.rowsBetween(1 - n, 0)
+        frame = _in_order().rowsBetween(1 - n, 0)
         return F.when(F.count(value).over(frame) >= MIN_ROLLING_VALUES, F.avg(value).over(frame))
 
     year_ago = (F.when(freq == "d", lag_by(252)).when(freq == "m", lag_by(12))
@@ -183,7 +189,7 @@ def gap_episodes(latest: DataFrame) -> DataFrame:
     """
     missing = missing_with_frequency(latest).withColumn(
         "_idx", grid_index(F.col("date"), F.col("frequency")))
-    run = F.col("_idx") - F.row_number().over(_IN_ORDER)
+    run = F.col("_idx") - F.row_number().over(_in_order())
     return (missing.withColumn("_run", run)
             .groupBy("series_id", "_run")
             .agg(F.min("date").alias("gap_start"), F.max("date").alias("gap_end"),
