@@ -355,3 +355,44 @@ def publish_layers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     board = dashboard.economic_dashboard(indicators.macro_indicators(spark.table(STAGING_VIEW), as_of))
     table = warehouse.publish_table(board, DASHBOARD_TABLE, run_folder(spark, "dashboard-table"))
     return table.select("observation_date", "business_cycle_phase", "unemployment_rate")
+
+
+# ---- composite runs, replay and streams ---------------------------------------------------
+
+def full_refresh(spark: SparkSession, data_dir: str, as_of=None, series_ids=None,
+                 out_root: str | None = None) -> DataFrame:
+    from tidemark.plans import refresh
+    return refresh.full_refresh(
+        spark, read_responses(spark, data_dir), read_registry(spark, data_dir),
+        read_fingerprints(spark, data_dir), read_observations(spark, data_dir),
+        out_root or run_folder(spark, "refresh"), as_of=as_of, series_ids=series_ids)
+
+
+def replay_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.plans import replay
+    return replay.replay_ingest_runs(*_inputs(spark, data_dir))
+
+
+def stream_latest_values(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    from tidemark.streaming import latest_values
+    return latest_values.stream_latest_values(spark, data_dir, read_registry(spark, data_dir),
+                                              out_root or run_folder(spark, "stream-latest"))
+
+
+def stream_monthly_yield(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    from tidemark.streaming import latest_values
+    return latest_values.stream_monthly_yield(spark, data_dir, read_registry(spark, data_dir),
+                                              out_root or run_folder(spark, "stream-yield"))
+
+
+def stream_revision_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    from tidemark.streaming import latest_values
+    return latest_values.stream_revision_alerts(spark, data_dir, read_registry(spark, data_dir),
+                                                out_root or run_folder(spark, "stream-alerts"))
+
+
+def stream_ingest_responses(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    from tidemark.streaming import ingest_responses
+    return ingest_responses.stream_ingest_responses(
+        spark, data_dir, read_registry(spark, data_dir), read_fingerprints(spark, data_dir),
+        out_root or run_folder(spark, "stream-ingest"))
