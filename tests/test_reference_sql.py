@@ -51,6 +51,22 @@ CASES = {
     "monthly_downsample_all": ref.MONTHLY_DOWNSAMPLE_ALL_SQL,
     "category_month_summary": ref.CATEGORY_MONTH_SUMMARY_SQL,
     "scan_payloads": ref.SCAN_PAYLOADS_SQL,
+    "scan_metadata": ref.SCAN_METADATA_SQL,
+    "select_series": ref.SELECT_SERIES_SQL,
+    "write_raw_by_series": ref.WRITE_RAW_BY_SERIES_SQL,
+    "load_warehouse": ref.LOAD_WAREHOUSE_SQL,
+    "publish_layers": ref.PUBLISH_LAYERS_SQL,
+    "full_refresh": ref.FULL_REFRESH_SQL,
+    "stream_latest_values": ref.STREAM_LATEST_VALUES_SQL,
+    "stream_monthly_yield": ref.STREAM_MONTHLY_YIELD_SQL,
+    "summarize_revisions": ref.SUMMARIZE_REVISIONS_SQL,
+    "update_fingerprints": ref.UPDATE_FINGERPRINTS_SQL,
+    "ingest_observations": ref.INGEST_OBSERVATIONS_SQL,
+    "stream_ingest_responses": ref.STREAM_INGEST_RESPONSES_SQL,
+    "gap_episodes": ref.GAP_EPISODES_SQL,
+    "series_health": ref.SERIES_HEALTH_SQL,
+    "replay_ingest_runs": ref.REPLAY_INGEST_RUNS_SQL,
+    "stream_revision_alerts": ref.STREAM_REVISION_ALERTS_SQL,
 }
 
 

@@ -439,3 +439,164 @@ FROM (
            unnest(CAST(json_extract(TRY_CAST(body AS JSON), '$.observations') AS JSON[])) AS e
     FROM api_responses
     WHERE endpoint = 'series/observations' AND http_status = 200 AND json_valid(body))"""
+
+SELECT_SERIES_SQL = _with(PARSED_CTE, """
+SELECT * FROM parsed
+WHERE series_id IN (SELECT series_id FROM series_registry) AND date >= DATE '2000-01-01'""")
+WRITE_RAW_BY_SERIES_SQL = PARSE_OBSERVATIONS_SQL
+LOAD_WAREHOUSE_SQL = CLEAN_ALL_SERIES_SQL
+PUBLISH_LAYERS_SQL = _with(DASHBOARD_CTE, """
+SELECT observation_date, business_cycle_phase, unemployment_rate FROM dashboard""")
+FULL_REFRESH_SQL = ECONOMIC_DASHBOARD_SQL
+STREAM_LATEST_VALUES_SQL = DEDUP_LATEST_SQL
+STREAM_MONTHLY_YIELD_SQL = YIELD_MONTHLY_SQL
+
+SUMMARIZE_REVISIONS_SQL = _with(REVISION_PAIRS_CTE, """
+SELECT s.series_id,
+       count(r.date) AS revision_count,
+       coalesce(max(r.absolute_change), 0.0) AS max_absolute_change,
+       coalesce(list(struct_pack(date := r.date, value_prior := r.value_prior,
+                                 value_current := r.value_current, absolute_change := r.absolute_change)
+                     ORDER BY r.date) FILTER (WHERE r.rn <= 10), []) AS details
+FROM (SELECT DISTINCT series_id FROM cur) s
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY date) AS rn FROM revisions) r
+  ON s.series_id = r.series_id
+GROUP BY s.series_id""")
+
+UPDATE_FINGERPRINTS_SQL = _with(LATEST_CTE + r""",
+current_hash AS (
+    SELECT series_id, sha256('date,value' || chr(10) || string_agg(line, '' ORDER BY line)) AS hash
+    FROM (SELECT series_id,
+                 strftime(date, '%Y-%m-%d') || ',' || coalesce(printf('%.14e', value), '') || chr(10) AS line
+          FROM latest)
+    GROUP BY series_id
+)""", """
+SELECT coalesce(c.series_id, f.series_id) AS series_id,
+       coalesce(nullif(c.hash, ''), f.hash) AS hash,
+       f.hash IS NULL OR coalesce(nullif(c.hash, ''), f.hash) IS DISTINCT FROM f.hash AS changed
+FROM current_hash c FULL OUTER JOIN fingerprints f ON c.series_id = f.series_id""")
+
+SCAN_METADATA_SQL = r"""
+SELECT response_id, series_id, requested_at,
+       coalesce(CASE WHEN json_valid(body)
+                     THEN CAST(json_extract(body, '$.seriess[0]') AS MAP(VARCHAR, VARCHAR)) END,
+                MAP {}::MAP(VARCHAR, VARCHAR)) AS metadata
+FROM api_responses
+WHERE endpoint = 'series' AND http_status = 200"""
+
+# The manifest of one ingest run from the landed responses and stored hashes.
+INGEST_CTE = r"""
+requests AS (
+    SELECT * FROM api_responses
+    WHERE endpoint = 'series/observations' AND series_id IN (SELECT series_id FROM series_registry)
+),
+chosen AS (
+    SELECT s.series_id, c.response_id, r.body, coalesce(json_valid(r.body), false) AS valid
+    FROM (SELECT DISTINCT series_id FROM requests) s
+    LEFT JOIN (SELECT series_id, arg_max(response_id, (requested_at, response_id)) AS response_id
+               FROM requests WHERE http_status = 200 GROUP BY series_id) c ON s.series_id = c.series_id
+    LEFT JOIN api_responses r ON r.response_id = c.response_id
+),
+elements AS (
+    SELECT series_id, e ->> 'date' AS date_text, e ->> 'realtime_start' AS start_text, e ->> 'value' AS value_text
+    FROM (SELECT series_id,
+                 unnest(CAST(json_extract(body, '$.observations') AS JSON[])) AS e
+          FROM chosen WHERE valid)
+),
+element_rows AS (
+    SELECT series_id,
+        coalesce(regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 AND try_strptime(date_text, '%Y-%m-%d') IS NOT NULL, false)
+        AND coalesce(regexp_full_match(start_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 AND try_strptime(start_text, '%Y-%m-%d') IS NOT NULL, false) AS good,
+        strftime(CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                      THEN try_strptime(date_text, '%Y-%m-%d')::DATE END, '%Y-%m-%d') || ','
+          || coalesce(printf('%.14e', CASE WHEN isfinite(num) THEN num END), '') || chr(10) AS line
+    FROM (SELECT *,
+            CASE WHEN regexp_full_match(trim(value_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                        '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(trim(value_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE)
+            END AS num
+          FROM elements)
+),
+per_series AS (
+    SELECT series_id, count(*) AS n, count(*) FILTER (WHERE NOT good) AS bad,
+           sha256('date,value' || chr(10) || string_agg(line, '' ORDER BY line)) AS hash
+    FROM element_rows GROUP BY series_id
+),
+manifest AS (
+    SELECT c.series_id,
+        CASE WHEN c.response_id IS NULL OR NOT c.valid THEN 'failed'
+             WHEN p.n IS NULL OR p.n = 0 THEN 'empty'
+             WHEN p.bad > 0 THEN 'rejected'
+             ELSE 'ok' END AS status,
+        p.n, p.hash
+    FROM chosen c LEFT JOIN per_series p ON c.series_id = p.series_id
+)"""
+INGEST_OBSERVATIONS_SQL = _with(INGEST_CTE, """
+SELECT m.series_id, m.status,
+       CASE WHEN m.status = 'ok' THEN m.n ELSE 0 END::BIGINT AS observation_count,
+       CASE WHEN m.status = 'ok' THEN m.hash WHEN m.status = 'empty' THEN '' END AS current_hash,
+       f.hash AS prior_hash,
+       coalesce(f.hash IS NOT NULL
+                AND (CASE WHEN m.status = 'ok' THEN m.hash WHEN m.status = 'empty' THEN '' END) IS NOT NULL
+                AND f.hash <> (CASE WHEN m.status = 'ok' THEN m.hash WHEN m.status = 'empty' THEN '' END),
+                false) AS revision_detected
+FROM manifest m LEFT JOIN fingerprints f ON m.series_id = f.series_id""")
+STREAM_INGEST_RESPONSES_SQL = INGEST_OBSERVATIONS_SQL
+
+GAP_EPISODES_SQL = _with(CLEANED_CTE, """
+SELECT series_id, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing_count
+FROM (
+    SELECT series_id, date, pos - row_number() OVER (PARTITION BY series_id ORDER BY date) AS run
+    FROM (SELECT c.series_id, c.date,
+                 row_number() OVER (PARTITION BY c.series_id ORDER BY c.date) AS pos,
+                 NOT EXISTS (SELECT 1 FROM latest l WHERE l.series_id = c.series_id AND l.date = c.date) AS absent
+          FROM calendar c)
+    WHERE absent)
+GROUP BY series_id, run""")
+
+SERIES_HEALTH_SQL = _with(CLEANED_CTE, """
+SELECT r.series_id,
+       CASE WHEN o.rows IS NULL THEN 'missing'
+            WHEN r.series_id IN (SELECT series_id FROM faulty) THEN 'rejected' ELSE 'ok' END AS status,
+       b.first_date, b.last_date, s.n, s.mean, s.stddev, q.gaps, q.anomalies,
+       o.rows - q.kept AS duplicates_dropped
+FROM series_registry r
+LEFT JOIN (SELECT series_id, count(*) AS rows FROM observations GROUP BY 1) o ON r.series_id = o.series_id
+LEFT JOIN bounds b ON r.series_id = b.series_id
+LEFT JOIN (SELECT series_id, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS stddev
+           FROM latest GROUP BY 1) s ON r.series_id = s.series_id
+LEFT JOIN (SELECT series_id, count(*) FILTER (WHERE is_gap) AS gaps,
+                  count(*) FILTER (WHERE is_anomaly) AS anomalies,
+                  count(*) FILTER (WHERE NOT is_gap) AS kept
+           FROM cleaned GROUP BY 1) q ON r.series_id = q.series_id""")
+
+REPLAY_INGEST_RUNS_SQL = _with(PARSED_CTE + r""",
+run_rows AS (
+    SELECT series_id, fetched_at, date, value FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY series_id, fetched_at, date
+            ORDER BY realtime_start DESC, value DESC NULLS LAST, realtime_end DESC NULLS LAST) AS rn
+        FROM parsed)
+    WHERE rn = 1
+),
+run_hashes AS (
+    SELECT series_id, fetched_at,
+           sha256('date,value' || chr(10) || string_agg(
+               strftime(date, '%Y-%m-%d') || ',' || coalesce(printf('%.14e', value), '') || chr(10), ''
+               ORDER BY strftime(date, '%Y-%m-%d') || ',' || coalesce(printf('%.14e', value), '') || chr(10)))
+               AS hash
+    FROM run_rows GROUP BY series_id, fetched_at
+)""", """
+SELECT series_id, count(*) AS runs,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> hash) AS revisions,
+       arg_max(hash, fetched_at) AS final_hash
+FROM (SELECT *, lag(hash) OVER (PARTITION BY series_id ORDER BY fetched_at) AS prev FROM run_hashes)
+GROUP BY series_id""")
+
+STREAM_REVISION_ALERTS_SQL = _with(LATEST_CTE, """
+SELECT p.series_id, p.date, count(DISTINCT p.value) AS values_seen, any_value(l.value) AS latest_value
+FROM parsed p JOIN latest l ON p.series_id = l.series_id AND p.date = l.date
+GROUP BY p.series_id, p.date
+HAVING count(DISTINCT p.value) >= 2""")
