@@ -26,26 +26,26 @@ def parse_value(c) -> Column:
     """Text to double: trimmed, "." and anything that is not a plain number give NULL.
 
     NaN and infinity never come out, so later comparisons and averages need no
-    special cases.
+    special cases (a huge exponent that overflows to infinity becomes NULL).
     """
     text = F.btrim(_col(c), F.lit(WHITESPACE))
     number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
+    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
-def is_iso_date(c) -> Column:
-    """True when the text is a real calendar date written yyyy-MM-dd; NULL text is not."""
+def parse_iso_date(c) -> Column:
+    """Text to date; NULL unless the text is a real calendar date written yyyy-MM-dd.
+
+    The pattern admits only the strict 4-2-2 digit form, so the (cheap) cast
+    only has to reject impossible days such as ``2019-02-30``.
+    """
     text = _col(c)
-    return F.coalesce(
-        text.rlike(ISO_DATE_PATTERN) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(),
-        F.lit(False),
-    )
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
-def parse_iso_date(c) -> Column:
-    """Text to date, NULL unless :func:`is_iso_date` holds."""
-    text = _col(c)
-    return F.when(is_iso_date(text), F.try_to_date(text, "yyyy-MM-dd"))
+def is_iso_date(c) -> Column:
+    """True when the text is a real calendar date written yyyy-MM-dd; NULL text is not."""
+    return parse_iso_date(c).isNotNull()
 
 
 def parse_vintage_end(c) -> Column:

@@ -165,9 +165,18 @@ def add_growth(rows: DataFrame) -> DataFrame:
     def lag_by(n: int) -> Column:
         return F.lag(value, n).over(_in_order())
 
+    # Trailing sums come from running totals (one pass per series) rather than a
+    # sliding frame, which Spark re-aggregates for every row: O(1) instead of
+    # O(N) per row for the 252-row daily year.
+    running = _in_order().rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(value).over(running)
+    count = F.count(value).over(running)
+
     def rolling(n: int) -> Column:
-        frame = _in_order().rowsBetween(1 - n, 0)
-        return F.when(F.count(value).over(frame) >= MIN_ROLLING_VALUES, F.avg(value).over(frame))
+        back = _in_order()
+        n_in = count - F.coalesce(F.lag(count, n).over(back), F.lit(0))
+        s_in = total - F.coalesce(F.lag(total, n).over(back), F.lit(0.0))
+        return F.when(n_in >= MIN_ROLLING_VALUES, s_in / n_in)
 
     year_ago = (F.when(freq == "d", lag_by(252)).when(freq == "m", lag_by(12))
                 .when(freq == "q", lag_by(4)).when(freq == "a", lag_by(1)).otherwise(lag_by(12)))

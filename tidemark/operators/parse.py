@@ -24,16 +24,23 @@ REASON_BAD_REALTIME_START = "bad_realtime_start"
 
 
 def type_landed(landed: DataFrame) -> DataFrame:
-    """Typed columns plus ``bad_date`` / ``bad_start`` flags for each landed row."""
-    return landed.select(
+    """Typed columns plus ``bad_date`` / ``bad_start`` flags for each landed row.
+
+    Each text field is parsed once; the flags are derived from the parsed
+    columns in a second projection instead of parsing again.
+    """
+    typed = landed.select(
         "series_id",
         parse_iso_date("date").alias("date"),
         parse_value("value").alias("value"),
         parse_iso_date("realtime_start").alias("realtime_start"),
         parse_vintage_end("realtime_end").alias("realtime_end"),
         "fetched_at",
-        (~is_iso_date("date")).alias("bad_date"),
-        (~is_iso_date("realtime_start")).alias("bad_start"),
+    )
+    return typed.select(
+        "*",
+        F.col("date").isNull().alias("bad_date"),
+        F.col("realtime_start").isNull().alias("bad_start"),
     )
 
 

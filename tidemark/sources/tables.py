@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
 
+# Columns whose hash spreads a coarse scan; observations are spread on the
+# key their first reduction groups by, so that reduction needs no second shuffle.
+_SPREAD_KEYS = {
+    "observations": ("series_id", "date"),
+    "api_responses": ("response_id",),
+}
+
 _SCHEMAS = {
     "observations": schemas.LANDED_OBSERVATIONS,
     "series_registry": schemas.SERIES_REGISTRY,
@@ -23,11 +30,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table by name with its declared schema."""
+    """Read one landed table by name with its declared schema.
+
+    A scan coarser than the cluster (a file with a single large row group
+    gives one task) is spread round-robin over the default parallelism, so
+    the per-row parsing that follows uses every core.  Scans that already
+    have enough splits, as on large inputs, are left as they are.
+    """
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_coarse_scan(df, _SPREAD_KEYS.get(name, ()))
+
+
+def spread_coarse_scan(df: DataFrame, keys=()) -> DataFrame:
+    """Hash-spread ``df`` over the default parallelism when its scan has too few splits."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > parallelism:
+        return df
+    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
