@@ -1,10 +1,24 @@
-"""Join helpers that only broadcast sides with a proven size bound."""
+"""Join helpers that only broadcast sides with a proven size bound.
+
+Policy used throughout the package:
+
+* Catalog and store tables read from files are joined without hints.
+  Catalyst estimates their size from the files and broadcasts them only
+  below ``spark.sql.autoBroadcastJoinThreshold``; above it the join shuffles
+  on its keys, and adaptive execution can still switch to a broadcast from
+  measured sizes.
+* Tables derived by an aggregate (accepted series, chosen responses) have no
+  reliable estimate.  They are materialized, counted with an early stop, and
+  broadcast only within :data:`MAX_BROADCAST_ROWS` (:func:`broadcast_if_small`).
+* Short lists built on the driver (recession periods, requested series ids)
+  are broadcast directly: their size is known before the job starts.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a dimension side that is broadcast; one row per series
-# is a few dozen bytes, so this keeps broadcasts well under the usual limits.
+# Largest row count of a derived dimension side that is broadcast; one row per
+# series is a few dozen bytes, so this keeps broadcasts well under the usual limits.
 MAX_BROADCAST_ROWS = 500_000
 
 

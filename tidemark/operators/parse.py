@@ -134,7 +134,7 @@ def select_series(parsed: DataFrame, registry: DataFrame, series_ids=None,
         wanted = parsed.sparkSession.createDataFrame([(s,) for s in series_ids], "series_id string")
         kept = parsed.join(F.broadcast(wanted.distinct()), "series_id", "left_semi")
     else:
-        kept = parsed.join(broadcast_if_small(registry.select("series_id")), "series_id", "left_semi")
+        kept = parsed.join(registry.select("series_id"), "series_id", "left_semi")
     return kept.where(F.col("date") >= F.lit(observation_start).cast("date")).select(*RAW_COLUMNS)
 
 

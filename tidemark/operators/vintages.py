@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from tidemark.operators.joins import MAX_BROADCAST_ROWS
 from tidemark.operators.parse import registry_attributes, reject_bad_series, type_landed
 from tidemark.schemas import RAW_COLUMNS
 
@@ -42,8 +42,7 @@ def _bad_row() -> Column:
 
 
 def _attach_and_reject(reduced: DataFrame, registry: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    attrs = broadcast_if_small(registry_attributes(registry), max_broadcast_rows)
-    return reject_bad_series(reduced.join(attrs, "series_id", "inner"), "bad")
+    return reject_bad_series(reduced.join(registry_attributes(registry), "series_id", "inner"), "bad")
 
 
 def _expand_latest(df: DataFrame, col: str = "latest") -> DataFrame:

@@ -32,16 +32,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table by name with its declared schema.
 
-    A scan coarser than the cluster (a file with a single large row group
-    gives one task) is spread round-robin over the default parallelism, so
+    A fact-table scan coarser than the cluster (a file with a single large
+    row group gives one task) is hash-spread over the default parallelism, so
     the per-row parsing that follows uses every core.  Scans that already
-    have enough splits, as on large inputs, are left as they are.
+    have enough splits, as on large inputs, and the small catalog and store
+    tables are left as they are.
     """
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
-    return spread_coarse_scan(df, _SPREAD_KEYS.get(name, ()))
+    if name in _SPREAD_KEYS:
+        return spread_coarse_scan(df, _SPREAD_KEYS[name])
+    return df
 
 
 def spread_coarse_scan(df: DataFrame, keys=()) -> DataFrame:
