@@ -66,3 +66,24 @@ def test_full_refresh_is_repeatable(spark, sf_dir, tmp_path):
     second = jobs.full_refresh(spark, d, as_of="2026-12-31 00:00:00", out_root=out).collect()
     assert first and sorted(first) == sorted(second)
     assert spark.read.parquet(f"{out}/warehouse").count() == spark.read.parquet(f"{out}/clean/cleaned").count()
+
+
+def test_exact_median_with_ties_and_even_counts(spark):
+    import random
+    rng = random.Random(3)
+    rows = []
+    for g in range(4):
+        n = [1, 2, 5001, 20000][g]
+        for i in range(n):
+            v = rng.choice([0.0, 0.0, 0.0, rng.uniform(-1, 1)]) if g == 3 else rng.uniform(-5, 5)
+            rows.append((g, v))
+        rows.append((g, None))
+    rows.append((9, None))
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r["g"]: r["median"] for r in summaries.exact_median(df, ["g"], "v").collect()}
+    for g in range(4):
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(vals)
+        a, b = vals[(n + 1) // 2 - 1], vals[n // 2]
+        assert math.isclose(got[g], a + (b - a) * 0.5, rel_tol=1e-12, abs_tol=1e-15), g
+    assert 9 not in got

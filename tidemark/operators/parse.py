@@ -27,10 +27,14 @@ def type_landed(landed: DataFrame) -> DataFrame:
     """Typed columns plus ``bad_date`` / ``bad_start`` flags for each landed row.
 
     Each text field is parsed once; the flags are derived from the parsed
-    columns in a second projection instead of parsing again.
+    columns in a second projection instead of parsing again.  ``date_text``
+    keeps the date as landed: a valid date has exactly one text form, so
+    grouping on the text as well as the parsed date changes no group but lets
+    a reduction reuse a partitioning made on the landed columns.
     """
     typed = landed.select(
         "series_id",
+        F.col("date").alias("date_text"),
         parse_iso_date("date").alias("date"),
         parse_value("value").alias("value"),
         parse_iso_date("realtime_start").alias("realtime_start"),
@@ -77,7 +81,7 @@ def parse_observations(landed: DataFrame, registry: DataFrame,
     large side is never shuffled for this join when the catalog is small.
     """
     accepted = cut_lineage(accepted_series(landed, registry))
-    typed = type_landed(landed).drop("bad_date", "bad_start")
+    typed = type_landed(landed).drop("bad_date", "bad_start", "date_text")
     return typed.join(broadcast_if_small(accepted, max_broadcast_rows), "series_id", "inner").select(*RAW_COLUMNS)
 
 
@@ -87,7 +91,7 @@ def standardize_types(landed: DataFrame, max_broadcast_rows: int = MAX_BROADCAST
         series_faults(landed)
         .where((F.col("bad_dates") == 0) & (F.col("bad_starts") == 0))
         .select("series_id"))
-    typed = type_landed(landed).drop("bad_date", "bad_start")
+    typed = type_landed(landed).drop("bad_date", "bad_start", "date_text")
     return typed.join(broadcast_if_small(good, max_broadcast_rows), "series_id", "left_semi").select(
         "series_id", "date", "value", "realtime_start", "realtime_end", "fetched_at")
 

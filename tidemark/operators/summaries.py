@@ -2,10 +2,12 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import allowed_age_days
+from tidemark.operators.joins import broadcast_if_small
+from tidemark.session import cut_lineage
 
 # Relative standard deviation of the distinct-count sketches (well inside a 5% bound).
 DISTINCT_RSD = 0.01
@@ -73,13 +75,55 @@ def monthly_downsample(filtered: DataFrame, frequencies=DOWNSAMPLED_FREQUENCIES)
     )
 
 
+def exact_median(rows: DataFrame, keys: list[str], value: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact median of ``value`` per group of ``keys`` without gathering a group in one task.
+
+    1. A quantile sketch per group (mergeable, partial aggregation) brackets the
+       middle ranks: the values at 0.5 -/+ 3/accuracy lie below and above
+       them, as the sketch's rank error is at most n/accuracy.
+    2. Values below the bracket are only counted; values inside it are
+       reduced to (value, count) pairs, so ties collapse and the bracket holds
+       a small share of each group.
+    3. A running count over the bracket's distinct values finds the two
+       middle ranks; their mean is the median (one value when n is odd).
+    Groups without a non-null value get no row.
+    """
+    margin = 3.0 / accuracy
+    vals = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    stats = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
+    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    # One row per group: stored once, then broadcast within the row bound so the
+    # rows of a large group are never shuffled to one task for this join.
+    stats = broadcast_if_small(cut_lineage(stats))
+    located = vals.join(stats, list(keys), "inner")
+    below = (located.where(F.col("_v") < F.col("_lo")).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_below")))
+    bracket = (located.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+               .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (bracket.join(stats.select(*keys, "_n"), list(keys), "inner")
+              .join(below, list(keys), "left")
+              .withColumn("_upto", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(w)))
+    # 1-based ranks of the two middle values (equal when n is odd).
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+    first = F.min_by("_v", F.when(F.col("_upto") >= k1, F.col("_upto")))
+    second = F.min_by("_v", F.when(F.col("_upto") >= k2, F.col("_upto")))
+    picked = ranked.groupBy(*keys).agg(first.alias("_a"), second.alias("_b"))
+    return picked.select(*keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * 0.5).alias("median"))
+
+
 def category_month_summary(cleaned: DataFrame) -> DataFrame:
     """Per category and month: series reporting a value and the median year-over-year growth."""
-    rows = cleaned.where(~F.col("is_gap") & ~F.coalesce(F.col("is_anomaly"), F.lit(False)))
-    return rows.groupBy("category", F.trunc("date", "month").alias("month")).agg(
-        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("series_id"))).alias("series"),
-        F.median("value_yoy_change").alias("median_yoy"),
-    )
+    rows = (cleaned.where(~F.col("is_gap") & ~F.coalesce(F.col("is_anomaly"), F.lit(False)))
+            .withColumn("month", F.trunc("date", "month")))
+    counts = rows.groupBy("category", "month").agg(
+        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("series_id"))).alias("series"))
+    medians = exact_median(rows, ["category", "month"], "value_yoy_change")
+    return counts.join(medians, ["category", "month"], "left").select(
+        "category", "month", "series", F.col("median").alias("median_yoy"))
 
 
 def series_scorecard(cleaned: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def earliest_record() -> Column:
         F.col("value").isNull().alias("value_missing"), F.col("value")))
 
 
+# Grouping on the landed date text as well as the parsed date leaves the groups
+# unchanged (see type_landed) and matches the hash spread of coarse scans.
+_DATE_KEYS = ("series_id", "date_text", "date")
+
+
 def _bad_row() -> Column:
     return F.col("bad_date") | F.col("bad_start")
 
@@ -62,7 +67,7 @@ def dedup_latest(landed: DataFrame, registry: DataFrame,
 
     The latest vintage wins even when its value is NULL; exact repeats count once.
     """
-    reduced = type_landed(landed).groupBy("series_id", "date").agg(
+    reduced = type_landed(landed).groupBy(*_DATE_KEYS).agg(
         latest_record().alias("latest"), F.max(_bad_row()).alias("bad"))
     return _expand_latest(_attach_and_reject(reduced, registry, max_broadcast_rows)).select(*RAW_COLUMNS)
 
@@ -71,7 +76,7 @@ def asof_snapshot(landed: DataFrame, registry: DataFrame, as_of_date: dt.date |
                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Each accepted series as published on ``as_of_date``: latest vintage starting on or before it."""
     cutoff = F.lit(as_of_date).cast("date")
-    reduced = type_landed(landed).groupBy("series_id", "date").agg(
+    reduced = type_landed(landed).groupBy(*_DATE_KEYS).agg(
         latest_record(F.col("realtime_start") <= cutoff).alias("latest"),
         F.max(_bad_row()).alias("bad"))
     kept = _attach_and_reject(reduced, registry, max_broadcast_rows).where(F.col("latest").isNotNull())
@@ -81,7 +86,7 @@ def asof_snapshot(landed: DataFrame, registry: DataFrame, as_of_date: dt.date |
 def vintage_history(landed: DataFrame, registry: DataFrame,
                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Per accepted series and date: vintage count, first and latest value and their difference."""
-    reduced = type_landed(landed).groupBy("series_id", "date").agg(
+    reduced = type_landed(landed).groupBy(*_DATE_KEYS).agg(
         F.count_distinct("realtime_start").alias("vintages"),
         earliest_record().alias("first"),
         latest_record().alias("latest"),
@@ -108,7 +113,7 @@ def snapshot_pairs(landed: DataFrame, registry: DataFrame, cutoff,
     ``value_prior`` is NULL and ``in_prior`` false where the prior lacks the date.
     """
     cut = F.lit(cutoff).cast("timestamp")
-    reduced = type_landed(landed).groupBy("series_id", "date").agg(
+    reduced = type_landed(landed).groupBy(*_DATE_KEYS).agg(
         latest_record().alias("current"),
         latest_record(F.col("fetched_at") < cut).alias("prior"),
         F.max(_bad_row()).alias("bad"),
