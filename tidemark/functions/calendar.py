@@ -108,3 +108,9 @@ def grid_index(d: Column, freq: Column) -> Column:
 def month_end_after(d: Column) -> Column:
     """The earliest month-end day strictly after ``d``."""
     return F.last_day(F.date_add(d, 1))
+
+
+def date_parts(d: Column) -> list[Column]:
+    """Year, month and a ``yyyy-MM`` label of a date."""
+    return [F.year(d).alias("observation_year"), F.month(d).alias("observation_month"),
+            F.date_format(d, "yyyy-MM").alias("year_month")]

@@ -9,7 +9,7 @@ panels (economies, regions) share one table.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import month_end_after
+from tidemark.functions.calendar import date_parts, month_end_after
 from tidemark.functions.numeric import round_half_away
 from tidemark.sources.presets import RECESSION_PERIODS, recession_periods
 
@@ -131,9 +131,7 @@ def economic_dashboard(panel: DataFrame, periods: DataFrame | None = None, panel
     out = tagged.select(
         *panel_keys,
         d.alias("observation_date"),
-        F.year(d).alias("observation_year"),
-        F.month(d).alias("observation_month"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
+        *date_parts(d),
         "in_recession", "recession_name",
         cycle_phase(F.col("in_recession"), u, cpi_yoy, F.col("yield_spread_10y2y_avg")).alias(
             "business_cycle_phase"),
@@ -158,11 +156,12 @@ def economic_dashboard(panel: DataFrame, periods: DataFrame | None = None, panel
         round_half_away(F.col("yield_spread_10y2y_avg"), 3).alias("yield_spread_10y2y"),
         "yield_curve_inverted", "loaded_at",
     )
-    return out.select(*panel_keys, *DASHBOARD_COLUMNS)
+    return out.select(*panel_keys, *DASHBOARD_COLUMNS).orderBy(*panel_keys, "observation_date")
 
 
 def story_dataset(dashboard: DataFrame) -> DataFrame:
-    return dashboard.select(*STORY_COLUMNS)
+    """The columns the economic story charts read, in date order."""
+    return dashboard.select(*STORY_COLUMNS).orderBy("observation_date")
 
 
 def inversion_months(dashboard: DataFrame) -> DataFrame:

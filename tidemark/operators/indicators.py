@@ -22,9 +22,23 @@ def as_of_literal(as_of) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
+def drop_null_keys(df: DataFrame, keys=("series_id", "date")) -> DataFrame:
+    """Rows whose key columns are all present."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else cond & c
+    return df.where(cond)
+
+
+def category_filter(df: DataFrame, categories) -> DataFrame:
+    """Rows of the given categories."""
+    return df.where(F.col("category").isin(*categories))
+
+
 def stage_cleaned(cleaned: DataFrame, as_of=None) -> DataFrame:
     """Staging layer: renamed columns, quality flags defaulted to false, a load time."""
-    return cleaned.where(F.col("series_id").isNotNull() & F.col("date").isNotNull()).select(
+    return drop_null_keys(cleaned).select(
         "series_id",
         F.col("date").cast("date").alias("observation_date"),
         F.col("value").cast("double").alias("value"),
@@ -128,7 +142,7 @@ def macro_indicators(staged: DataFrame, as_of=None, specs=INDICATORS,
     single shuffle on the date.  Each column reads only rows of its own
     category and series.
     """
-    rows = quality_filter(staged).where(F.col("category").isin(*categories))
+    rows = category_filter(quality_filter(staged), categories)
     panel = rows.groupBy(_panel_key().alias("observation_date")).agg(*[_spec_column(s) for s in specs])
     return panel.select(
         *[c for c in panel.columns],

@@ -23,6 +23,15 @@ def clean_series(latest: DataFrame) -> DataFrame:
     return add_growth(filled).select(*CLEANED_COLUMNS)
 
 
+def union_series(frames) -> DataFrame:
+    """Stack per-series or per-source results, matching columns by name."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def clean_all_series(landed: DataFrame, registry: DataFrame) -> DataFrame:
     """Parse, keep the latest vintage, flag outliers, add gap rows, growth and rolling columns."""
     return clean_series(dedup_latest(landed, registry))

@@ -69,3 +69,21 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fingerprints")
+
+
+def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
+    """Read the raw layer written partitioned by series, with the raw schema and column order.
+
+    The explicit schema keeps ids such as ``001`` as strings; the partition
+    column comes back last from the folder names, so columns are reselected.
+    """
+    from tidemark.schemas import RAW, RAW_COLUMNS
+    return spark.read.schema(RAW).parquet(path).select(*RAW_COLUMNS)
+
+
+def read_cleaned(spark: SparkSession, path_or_table: str) -> DataFrame:
+    """Read the cleaned dataset from a Parquet folder, or from a catalog table when given a table name."""
+    from tidemark.schemas import CLEANED, CLEANED_COLUMNS
+    if "/" in path_or_table:
+        return spark.read.schema(CLEANED).parquet(path_or_table).select(*CLEANED_COLUMNS)
+    return spark.table(path_or_table).select(*CLEANED_COLUMNS)
