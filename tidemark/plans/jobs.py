@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import cleaning, dashboard, fingerprints, indicators, parse, revisions, summaries, vintages
 from tidemark.plans import clean as clean_plan
 from tidemark.plans import ingest as ingest_plan
-from tidemark.schemas import RAW
+from tidemark.schemas import CLEANED, CLEANED_COLUMNS, RAW
 from tidemark.session import checkpoint_dir
 from tidemark.sources import payloads, warehouse
 from tidemark.sources.presets import DEFAULT_OBSERVATION_START
@@ -142,28 +142,23 @@ def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_series(spark: SparkSession, data_dir: str, as_of_date=None) -> DataFrame:
     landed, registry = _inputs(spark, data_dir)
     if as_of_date is None:
-        as_of_date = indicators.default_as_of(landed)[:10]
+        as_of_date = _default_as_of(spark, data_dir)[:10]
     return summaries.stale_series(cleaning.series_bounds(vintages.dedup_latest(landed, registry)), as_of_date)
 
 
 # ---- cleaning -----------------------------------------------------------------------------
 
 def clean_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_plan.clean_all_series(*_inputs(spark, data_dir))
+    """Clean every landed series and store the cleaned dataset, the rejected series and the quality counts.
 
-
-def store_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean everything and store it with the rejected series and quality counts; returns the stored rows."""
+    Returns the stored cleaned rows; when no series survives nothing is written
+    and the result is empty.
+    """
     out = run_folder(spark, "clean")
     written = clean_plan.write_cleaned(spark, *_inputs(spark, data_dir), out)
     if "cleaned" not in written:
-        return spark.createDataFrame([], clean_plan_schema())
-    return spark.read.parquet(written["cleaned"])
-
-
-def clean_plan_schema():
-    from tidemark.schemas import CLEANED
-    return CLEANED
+        return spark.createDataFrame([], CLEANED)
+    return spark.read.schema(CLEANED).parquet(written["cleaned"]).select(*CLEANED_COLUMNS)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,15 +172,20 @@ def series_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.category_month_summary(clean_all_series(spark, data_dir))
+    return summaries.category_month_summary(clean_plan.clean_all_series(*_inputs(spark, data_dir)))
 
 
 # ---- staging, indicators, dashboard ------------------------------------------------------
 
+def _default_as_of(spark, data_dir):
+    # A plain scan: the maximum needs no spreading, only partial aggregation.
+    return indicators.default_as_of(read_observations(spark, data_dir, spread=False).select("fetched_at"))
+
+
 def _staged(spark, data_dir, as_of=None):
     landed, registry = _inputs(spark, data_dir)
     if as_of is None:
-        as_of = indicators.default_as_of(landed)
+        as_of = _default_as_of(spark, data_dir)
     return indicators.stage_cleaned(clean_plan.clean_all_series(landed, registry), as_of), as_of
 
 
@@ -335,10 +335,7 @@ def write_raw_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str, url: str = DEFAULT_WAREHOUSE_URL) -> DataFrame:
     """Replace the warehouse table with the cleaned rows and read it back, checking the row count."""
-    cleaned = clean_all_series(spark, data_dir)
-    staged_copy = run_folder(spark, "warehouse-load")
-    cleaned.write.mode("overwrite").parquet(staged_copy)
-    stored = spark.read.parquet(staged_copy)
+    stored = clean_all_series(spark, data_dir)
     warehouse.replace_table(stored, url, WAREHOUSE_TABLE)
     back = warehouse.read_table(spark, url, WAREHOUSE_TABLE)
     expected, got = stored.count(), back.count()

@@ -36,7 +36,7 @@ def full_refresh(spark: SparkSession, responses: DataFrame, registry: DataFrame,
         wanted = spark.createDataFrame([(s,) for s in series_ids], "series_id string")
         registry = registry.join(F.broadcast(wanted.distinct()), "series_id", "left_semi")
     if as_of is None:
-        as_of = indicators.default_as_of(landed)
+        as_of = indicators.default_as_of(landed.select("fetched_at"))
     run_ingest(spark, responses, registry, store, run_root=f"{root}/ingest", raw_root=f"{root}/raw",
                store_root=f"{root}/fingerprints", version=_version_name(as_of))
     written = write_cleaned(spark, landed, registry, f"{root}/clean")

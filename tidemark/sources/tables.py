@@ -29,7 +29,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landed table by name with its declared schema.
 
     A fact-table scan coarser than the cluster (a file with a single large
@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
-    if name in _SPREAD_KEYS:
+    if spread and name in _SPREAD_KEYS:
         return spread_coarse_scan(df, _SPREAD_KEYS[name])
     return df
 
@@ -55,8 +55,8 @@ def spread_coarse_scan(df: DataFrame, keys=()) -> DataFrame:
     return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
 
 
-def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "observations")
+def read_observations(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, data_dir, "observations", spread)
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
