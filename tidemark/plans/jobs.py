@@ -19,7 +19,7 @@ from tidemark.plans import ingest as ingest_plan
 from tidemark.schemas import CLEANED, CLEANED_COLUMNS, RAW
 from tidemark.session import checkpoint_dir
 from tidemark.sources import payloads, warehouse
-from tidemark.sources.presets import DEFAULT_OBSERVATION_START
+from tidemark.sources.presets import DEFAULT_OBSERVATION_START, INDICATOR_CATEGORIES
 from tidemark.sources.tables import read_fingerprints, read_observations, read_registry, read_responses
 
 # The prior snapshot of the revision jobs: records fetched before this time.
@@ -177,13 +177,30 @@ def category_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- staging, indicators, dashboard ------------------------------------------------------
 
+def _inputs_for(spark, data_dir, categories=None, frequencies=None):
+    """Landed rows and catalog limited to the series a job can use.
+
+    Rejection, outlier statistics and gaps are all per series, so dropping
+    the other series' rows before any work changes no result; the semi join
+    against the (small) catalog runs before parsing and the first shuffle.
+    """
+    landed, registry = _inputs(spark, data_dir)
+    if categories:
+        registry = registry.where(F.col("category").isin(*categories))
+    if frequencies:
+        registry = registry.where(F.col("frequency").isin(*frequencies))
+    if categories or frequencies:
+        landed = landed.join(registry.select("series_id"), "series_id", "left_semi")
+    return landed, registry
+
+
 def _default_as_of(spark, data_dir):
     # A plain scan: the maximum needs no spreading, only partial aggregation.
     return indicators.default_as_of(read_observations(spark, data_dir, spread=False).select("fetched_at"))
 
 
-def _staged(spark, data_dir, as_of=None):
-    landed, registry = _inputs(spark, data_dir)
+def _staged(spark, data_dir, as_of=None, categories=None, frequencies=None):
+    landed, registry = _inputs_for(spark, data_dir, categories, frequencies)
     if as_of is None:
         as_of = _default_as_of(spark, data_dir)
     return indicators.stage_cleaned(clean_plan.clean_all_series(landed, registry), as_of), as_of
@@ -201,37 +218,37 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         "series_id", "observation_date", "value", "category", "value_yoy_pct_change")
 
 
-def _filtered(spark, data_dir):
-    staged, _ = _staged(spark, data_dir)
+def _filtered(spark, data_dir, categories=None, frequencies=None):
+    staged, _ = _staged(spark, data_dir, None, categories, frequencies)
     return indicators.quality_filter(staged)
 
 
 def pivot_labor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.pivot_labor(_filtered(spark, data_dir))
+    return indicators.pivot_labor(_filtered(spark, data_dir, ["labor"]))
 
 
 def pivot_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.pivot_inflation(_filtered(spark, data_dir))
+    return indicators.pivot_inflation(_filtered(spark, data_dir, ["inflation"]))
 
 
 def pivot_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.pivot_monetary(_filtered(spark, data_dir))
+    return indicators.pivot_monetary(_filtered(spark, data_dir, ["monetary"]))
 
 
 def yield_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.yield_monthly(_filtered(spark, data_dir))
+    return indicators.yield_monthly(_filtered(spark, data_dir, ["yield"]))
 
 
 def align_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.align_indicators(_filtered(spark, data_dir))
+    return indicators.align_indicators(_filtered(spark, data_dir, INDICATOR_CATEGORIES))
 
 
 def monthly_downsample_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.monthly_downsample(_filtered(spark, data_dir))
+    return summaries.monthly_downsample(_filtered(spark, data_dir, None, summaries.DOWNSAMPLED_FREQUENCIES))
 
 
 def macro_indicators(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    staged, as_of = _staged(spark, data_dir, as_of)
+    staged, as_of = _staged(spark, data_dir, as_of, INDICATOR_CATEGORIES)
     return indicators.macro_indicators(staged, as_of)
 
 
