@@ -13,7 +13,7 @@ PANEL_SCHEMA = ("observation_date date, unemployment_rate double, cpi_yoy double
 
 def test_rounding_half_away_from_zero(spark):
     df = spark.createDataFrame([(1.005,), (-1.005,), (None,), (2.675,), (0.125,)], "x double")
-    got = [r[0] for r in df.select(round_half_away(F.col("x"), 2)).collect()]
+    got = [r[0] for r in df.select(round_half_away("x", 2)).collect()]
     assert got == [1.01, -1.01, None, 2.68, 0.13]
 
 

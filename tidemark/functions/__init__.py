@@ -1,7 +1,12 @@
-"""Column expressions shared by the operators: parsing, calendars, rounding, hashing."""
+"""Column expressions shared by the operators: parsing, calendars, rounding, hashing.
+
+Each rule is available as Spark SQL text (``*_sql``, for projections and
+higher-order functions) and as a Column for a column name or SQL expression.
+"""
 
 from tidemark.functions.calendar import (
     allowed_age_days,
+    date_parts,
     first_grid_after,
     first_grid_on_or_after,
     grid_dates_between,
@@ -15,6 +20,7 @@ from tidemark.functions.parsing import is_iso_date, parse_iso_date, parse_value,
 
 __all__ = [
     "allowed_age_days",
+    "date_parts",
     "first_grid_after",
     "first_grid_on_or_after",
     "fingerprint_line",

@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import (
-    first_grid_after,
-    first_grid_on_or_after,
-    grid_dates_between,
+    first_grid_after_sql,
+    first_grid_on_or_after_sql,
+    grid_dates_between_sql,
     grid_index,
 )
-from tidemark.functions.numeric import growth
 
 ANOMALY_THRESHOLD = 4.0
 MIN_ANOMALY_VALUES = 10
@@ -79,9 +78,8 @@ def series_bounds(latest: DataFrame) -> DataFrame:
 
 def expected_calendar(bounds: DataFrame) -> DataFrame:
     """Every date a series should have between its first and last observation."""
-    freq = F.col("frequency")
-    dates = grid_dates_between(first_grid_on_or_after(F.col("first_date"), freq), F.col("last_date"), freq)
-    return bounds.select("series_id", F.explode(dates).alias("date"))
+    dates = grid_dates_between_sql(first_grid_on_or_after_sql("first_date", "frequency"), "last_date", "frequency")
+    return bounds.select("series_id", F.explode(F.expr(dates)).alias("date"))
 
 
 def _series_frequency() -> Column:
@@ -89,20 +87,19 @@ def _series_frequency() -> Column:
     return F.first("frequency").over(_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
-def _missing_after() -> Column:
-    """Calendar dates strictly between each row and the next row of its series."""
-    freq = F.col("_freq")
-    nxt = F.lead("date").over(_in_order())
-    return F.when(nxt.isNotNull(),
-                  grid_dates_between(first_grid_after(F.col("date"), freq), F.date_sub(nxt, 1), freq)
-                  ).otherwise(F.array().cast("array<date>"))
+# Calendar dates strictly between a row (``date``) and the next row of its series (``_next``).
+_MISSING_AFTER_SQL = grid_dates_between_sql(first_grid_after_sql("date", "_freq"), "date_sub(_next, 1)", "_freq")
+
+
+def _with_missing(rows: DataFrame) -> DataFrame:
+    return (rows.withColumn("_next", F.lead("date").over(_in_order()))
+            .withColumn("_missing", F.expr(_MISSING_AFTER_SQL)))
 
 
 def missing_with_frequency(latest: DataFrame) -> DataFrame:
     """Missing calendar dates with the series frequency (see :func:`missing_dates`)."""
-    with_freq = (latest.select("series_id", "date", "frequency")
-                 .withColumn("_freq", _series_frequency())
-                 .withColumn("_missing", _missing_after()))
+    with_freq = _with_missing(latest.select("series_id", "date", "frequency")
+                              .withColumn("_freq", _series_frequency()))
     return with_freq.select("series_id", F.explode("_missing").alias("date"),
                             F.col("_freq").alias("frequency"))
 
@@ -122,34 +119,39 @@ def fill_gaps(rows: DataFrame, carried: tuple = ("category", "frequency", "fetch
     """All rows with ``is_gap`` false plus one NULL-valued row per missing calendar date.
 
     Gap rows copy the ``carried`` columns from the series' earliest-dated row;
-    ``nulled`` and every other column are NULL on them.
+    ``nulled`` and every other column are NULL on them.  Each row emits itself
+    and the gap rows up to its successor in one generator, so the series
+    partitioning is kept.
     """
-    cols = [c for c in rows.columns]
+    cols = list(rows.columns)
     first_row = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prepared = rows.select(
+    prepared = _with_missing(rows.select(
         *cols,
         _series_frequency().alias("_freq"),
         *[F.first(c).over(first_row).alias(f"_first_{c}") for c in carried],
-    ).withColumn("_missing", _missing_after())
-    fields = [c for c in cols if c != "series_id"]
+    ))
     types = dict(rows.dtypes)
+    fields = [c for c in cols if c != "series_id"]
+
+    def gap_field(c: str) -> str:
+        if c == "date":
+            return "g"
+        if c in carried:
+            return f"`_first_{c}`"
+        return f"CAST(NULL AS {types[c]})"
 
-    def own_row() -> Column:
-        return F.struct(*[F.col(c).alias(c) for c in fields], F.lit(False).alias("is_gap"))
+    own = ", ".join(f"'{c}', `{c}`" for c in fields)
+    gap = ", ".join(f"'{c}', {gap_field(c)}" for c in fields)
+    generated = (f"inline(concat(array(named_struct({own}, 'is_gap', false)), "
+                 f"transform(_missing, g -> named_struct({gap}, 'is_gap', true))))")
+    return prepared.selectExpr("series_id", generated)
 
-    def gap_row(g: Column) -> Column:
-        parts = []
-        for c in fields:
-            if c == "date":
-                parts.append(g.alias(c))
-            elif c in carried:
-                parts.append(F.col(f"_first_{c}").alias(c))
-            else:
-                parts.append(F.lit(None).cast(types[c]).alias(c))
-        return F.struct(*parts, F.lit(True).alias("is_gap"))
 
-    generated = F.concat(F.array(own_row()), F.transform(F.col("_missing"), gap_row))
-    return prepared.select("series_id", F.inline(generated))
+_ORDER = "PARTITION BY series_id ORDER BY date"
+_WHOLE = f"{_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_RUNNING = f"{_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+# Rows per year of each frequency code for the year-over-year lag; others use 12.
+_YEAR_ROWS = (("d", 252), ("m", 12), ("q", 4), ("a", 1))
 
 
 def add_growth(rows: DataFrame) -> DataFrame:
@@ -158,35 +160,44 @@ def add_growth(rows: DataFrame) -> DataFrame:
     Offsets count rows, not time: the year is 252 rows for weekday series, 12
     for monthly, 4 for quarterly, 1 for annual and 12 for other codes.  Gap rows
     hold their place.  The rolling mean needs three non-null values in its frame.
+
+    Trailing sums come from running totals (one pass per series) minus the
+    running total one year of rows back, rather than a sliding frame, which
+    Spark re-aggregates for every row: O(1) instead of O(N) per row for the
+    252-row daily year.
     """
-    value = F.col("value")
-    freq = F.first("frequency").over(_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
-    def lag_by(n: int) -> Column:
-        return F.lag(value, n).over(_in_order())
-
-    # Trailing sums come from running totals (one pass per series) rather than a
-    # sliding frame, which Spark re-aggregates for every row: O(1) instead of
-    # O(N) per row for the 252-row daily year.
-    running = _in_order().rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(value).over(running)
-    count = F.count(value).over(running)
-
-    def rolling(n: int) -> Column:
-        back = _in_order()
-        n_in = count - F.coalesce(F.lag(count, n).over(back), F.lit(0))
-        s_in = total - F.coalesce(F.lag(total, n).over(back), F.lit(0.0))
-        return F.when(n_in >= MIN_ROLLING_VALUES, s_in / n_in)
-
-    year_ago = (F.when(freq == "d", lag_by(252)).when(freq == "m", lag_by(12))
-                .when(freq == "q", lag_by(4)).when(freq == "a", lag_by(1)).otherwise(lag_by(12)))
-    mean_year = (F.when(freq == "d", rolling(252)).when(freq == "q", rolling(4))
-                 .when(freq == "a", F.lit(None).cast("double")).otherwise(rolling(12)))
-    return rows.select(
+    cols = list(rows.columns)
+    spans = sorted({n for _, n in _YEAR_ROWS} | {12})
+    first = rows.selectExpr(
+        "*",
+        f"first(frequency) OVER ({_WHOLE}) AS _freq",
+        f"lag(value, 1) OVER ({_ORDER}) AS _prev",
+        *[f"lag(value, {n}) OVER ({_ORDER}) AS _back{n}" for n in spans],
+        f"sum(value) OVER ({_RUNNING}) AS _total",
+        f"count(value) OVER ({_RUNNING}) AS _count",
+    )
+    second = first.selectExpr(
         "*",
-        growth(value, lag_by(1)).alias("value_mom_change"),
-        growth(value, year_ago).alias("value_yoy_change"),
-        mean_year.alias("value_rolling_12m"),
+        *[f"lag(_total, {n}) OVER ({_ORDER}) AS _total{n}" for n in spans if n > 1],
+        *[f"lag(_count, {n}) OVER ({_ORDER}) AS _count{n}" for n in spans if n > 1],
+    )
+
+    def year_case(template) -> str:
+        branches = " ".join(f"WHEN '{code}' THEN {template(n)}" for code, n in _YEAR_ROWS)
+        return f"CASE _freq {branches} ELSE {template(12)} END"
+
+    def rolling(n: int) -> str:
+        if n < MIN_ROLLING_VALUES:
+            return "CAST(NULL AS DOUBLE)"
+        inside = f"(_count - coalesce(_count{n}, 0))"
+        return (f"CASE WHEN {inside} >= {MIN_ROLLING_VALUES} "
+                f"THEN (_total - coalesce(_total{n}, 0.0)) / {inside} END")
+
+    return second.selectExpr(
+        *[f"`{c}`" for c in cols],
+        "value / nullif(_prev, 0.0) - 1.0 AS value_mom_change",
+        f"value / nullif({year_case(lambda n: f'_back{n}')}, 0.0) - 1.0 AS value_yoy_change",
+        f"{year_case(rolling)} AS value_rolling_12m",
     )
 
 
@@ -196,8 +207,7 @@ def gap_episodes(latest: DataFrame) -> DataFrame:
     Each missing date gets its position in the calendar; position minus rank
     among the missing dates is constant along a run.
     """
-    missing = missing_with_frequency(latest).withColumn(
-        "_idx", grid_index(F.col("date"), F.col("frequency")))
+    missing = missing_with_frequency(latest).withColumn("_idx", grid_index("date", "frequency"))
     run = F.col("_idx") - F.row_number().over(_in_order())
     return (missing.withColumn("_run", run)
             .groupBy("series_id", "_run")

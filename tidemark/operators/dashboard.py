@@ -9,8 +9,8 @@ panels (economies, regions) share one table.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.calendar import date_parts, month_end_after
-from tidemark.functions.numeric import round_half_away
+from tidemark.functions.calendar import month_end_after
+from tidemark.functions.numeric import round_half_away_sql
 from tidemark.sources.presets import RECESSION_PERIODS, recession_periods
 
 # Thresholds of the business-cycle rules.
@@ -54,66 +54,70 @@ def tag_intervals(panel: DataFrame, periods: DataFrame | None = None) -> DataFra
         "recession_start", "recession_end")
 
 
-def cycle_phase(in_recession: Column, unemployment: Column, inflation: Column, spread: Column) -> Column:
-    """First matching phase: Recession, Expansion, Slowdown, else Uncertain (NULLs fall through)."""
-    expansion = ((unemployment < EXPANSION_MAX_UNEMPLOYMENT) & (inflation > EXPANSION_MIN_INFLATION)
-                 & (spread > 0))
-    slowdown = (unemployment >= EXPANSION_MAX_UNEMPLOYMENT) & (inflation < SLOWDOWN_MAX_INFLATION)
-    return (F.when(in_recession, F.lit("Recession"))
-            .when(F.coalesce(expansion, F.lit(False)), F.lit("Expansion"))
-            .when(F.coalesce(slowdown, F.lit(False)), F.lit("Slowdown"))
-            .otherwise(F.lit("Uncertain")))
+def cycle_phase_sql(in_recession: str, unemployment: str, inflation: str, spread: str) -> str:
+    """SQL for the first matching phase: Recession, Expansion, Slowdown, else Uncertain (NULLs fall through)."""
+    return (f"CASE WHEN {in_recession} THEN 'Recession' "
+            f"WHEN {unemployment} < {EXPANSION_MAX_UNEMPLOYMENT} AND {inflation} > {EXPANSION_MIN_INFLATION} "
+            f"AND {spread} > 0 THEN 'Expansion' "
+            f"WHEN {unemployment} >= {EXPANSION_MAX_UNEMPLOYMENT} AND {inflation} < {SLOWDOWN_MAX_INFLATION} "
+            f"THEN 'Slowdown' ELSE 'Uncertain' END")
+
+
+def trend_label_sql(x: str, back: str, lower: str, higher: str) -> str:
+    """SQL comparing a value with an earlier one: lower, higher, else Stable (equal or unknown)."""
+    return f"CASE WHEN {x} < {back} THEN '{lower}' WHEN {x} > {back} THEN '{higher}' ELSE 'Stable' END"
 
 
 def tag_recessions(panel: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     tagged = tag_intervals(panel, periods)
-    return tagged.select(
+    return tagged.selectExpr(
         "observation_date", "in_recession", "recession_name",
-        cycle_phase(F.col("in_recession"), F.col("unemployment_rate"), F.col("cpi_yoy"),
-                    F.col("yield_spread_10y2y_avg")).alias("business_cycle_phase"),
+        cycle_phase_sql("in_recession", "unemployment_rate", "cpi_yoy", "yield_spread_10y2y_avg")
+        + " AS business_cycle_phase",
     )
 
 
-def trend_label(x: Column, back: Column, lower: str, higher: str) -> Column:
-    return (F.when(x < back, F.lit(lower)).when(x > back, F.lit(higher)).otherwise(F.lit("Stable")))
-
-
-def moving_average(x: Column, w: Window, rows: int = 3) -> Column:
+def moving_average(x: str, w: Window, rows: int = 3) -> Column:
     """Mean of the non-null values over this row and the ``rows - 1`` before it."""
     return F.avg(x).over(w.rowsBetween(1 - rows, 0))
 
 
-def moving_averages(panel: DataFrame, panel_keys=()) -> DataFrame:
+def _with_history(panel: DataFrame, panel_keys=()) -> DataFrame:
+    """The panel with the earlier values and moving averages the labels and deltas read."""
     w = _ordered(panel_keys)
     return panel.select(
-        *panel_keys, "observation_date",
-        moving_average(F.col("unemployment_rate"), w).alias("unemployment_3m_avg"),
-        moving_average(F.col("cpi_yoy"), w).alias("inflation_3m_avg"),
+        "*",
+        F.lag("unemployment_rate", 3).over(w).alias("_u_3back"),
+        F.lag("cpi_yoy", 3).over(w).alias("_i_3back"),
+        F.lag("unemployment_rate", 12).over(w).alias("unemployment_rate_1y_ago"),
+        F.lag("fed_funds_rate", 12).over(w).alias("fed_funds_rate_1y_ago"),
+        moving_average("unemployment_rate", w).alias("unemployment_3m_avg"),
+        moving_average("cpi_yoy", w).alias("inflation_3m_avg"),
     )
 
 
+_LABOR_TREND_SQL = trend_label_sql("unemployment_rate", "_u_3back", "Improving", "Deteriorating")
+_INFLATION_TREND_SQL = trend_label_sql("cpi_yoy", "_i_3back", "Decelerating", "Accelerating")
+_UNEMPLOYMENT_DELTA_SQL = round_half_away_sql("unemployment_rate - unemployment_rate_1y_ago", 2)
+_FUNDS_DELTA_SQL = round_half_away_sql("fed_funds_rate - fed_funds_rate_1y_ago", 2)
+
+
+def moving_averages(panel: DataFrame, panel_keys=()) -> DataFrame:
+    return _with_history(panel, panel_keys).select(
+        *panel_keys, "observation_date", "unemployment_3m_avg", "inflation_3m_avg")
+
+
 def trend_labels(panel: DataFrame, panel_keys=()) -> DataFrame:
-    w = _ordered(panel_keys)
-    return panel.select(
+    return _with_history(panel, panel_keys).selectExpr(
         *panel_keys, "observation_date",
-        trend_label(F.col("unemployment_rate"), F.lag("unemployment_rate", 3).over(w),
-                    "Improving", "Deteriorating").alias("labor_market_trend"),
-        trend_label(F.col("cpi_yoy"), F.lag("cpi_yoy", 3).over(w),
-                    "Decelerating", "Accelerating").alias("inflation_trend"),
-    )
+        f"{_LABOR_TREND_SQL} AS labor_market_trend", f"{_INFLATION_TREND_SQL} AS inflation_trend")
 
 
 def year_ago_delta(panel: DataFrame, panel_keys=()) -> DataFrame:
-    w = _ordered(panel_keys)
-    u_ago = F.lag("unemployment_rate", 12).over(w)
-    f_ago = F.lag("fed_funds_rate", 12).over(w)
-    return panel.select(
+    return _with_history(panel, panel_keys).selectExpr(
         *panel_keys, "observation_date",
-        u_ago.alias("unemployment_rate_1y_ago"),
-        round_half_away(F.col("unemployment_rate") - u_ago, 2).alias("unemployment_yoy_delta"),
-        f_ago.alias("fed_funds_rate_1y_ago"),
-        round_half_away(F.col("fed_funds_rate") - f_ago, 2).alias("fed_funds_yoy_delta"),
-    )
+        "unemployment_rate_1y_ago", f"{_UNEMPLOYMENT_DELTA_SQL} AS unemployment_yoy_delta",
+        "fed_funds_rate_1y_ago", f"{_FUNDS_DELTA_SQL} AS fed_funds_yoy_delta")
 
 
 def economic_dashboard(panel: DataFrame, periods: DataFrame | None = None, panel_keys=()) -> DataFrame:
@@ -122,41 +126,34 @@ def economic_dashboard(panel: DataFrame, periods: DataFrame | None = None, panel
     Labels use unrounded values; growth rates are shown in percent to two
     places and the spread to three.
     """
-    w = _ordered(panel_keys)
-    tagged = tag_intervals(panel, periods)
-    d = F.col("observation_date")
-    u, cpi_yoy = F.col("unemployment_rate"), F.col("cpi_yoy")
-    u_ago = F.lag("unemployment_rate", 12).over(w)
-    f_ago = F.lag("fed_funds_rate", 12).over(w)
-    out = tagged.select(
+    history = _with_history(tag_intervals(panel, periods), panel_keys)
+    out = history.selectExpr(
         *panel_keys,
-        d.alias("observation_date"),
-        *date_parts(d),
+        "observation_date",
+        "year(observation_date) AS observation_year",
+        "month(observation_date) AS observation_month",
+        "date_format(observation_date, 'yyyy-MM') AS year_month",
         "in_recession", "recession_name",
-        cycle_phase(F.col("in_recession"), u, cpi_yoy, F.col("yield_spread_10y2y_avg")).alias(
-            "business_cycle_phase"),
-        u.alias("unemployment_rate"),
-        moving_average(u, w).alias("unemployment_3m_avg"),
-        trend_label(u, F.lag("unemployment_rate", 3).over(w), "Improving", "Deteriorating").alias(
-            "labor_market_trend"),
-        u_ago.alias("unemployment_rate_1y_ago"),
-        round_half_away(u - u_ago, 2).alias("unemployment_yoy_delta"),
-        "nonfarm_payrolls", "job_openings", "fed_funds_rate",
-        f_ago.alias("fed_funds_rate_1y_ago"),
-        round_half_away(F.col("fed_funds_rate") - f_ago, 2).alias("fed_funds_yoy_delta"),
+        cycle_phase_sql("in_recession", "unemployment_rate", "cpi_yoy", "yield_spread_10y2y_avg")
+        + " AS business_cycle_phase",
+        "unemployment_rate", "unemployment_3m_avg",
+        f"{_LABOR_TREND_SQL} AS labor_market_trend",
+        "unemployment_rate_1y_ago",
+        f"{_UNEMPLOYMENT_DELTA_SQL} AS unemployment_yoy_delta",
+        "nonfarm_payrolls", "job_openings", "fed_funds_rate", "fed_funds_rate_1y_ago",
+        f"{_FUNDS_DELTA_SQL} AS fed_funds_yoy_delta",
         "real_fed_funds_rate", "m2_money_supply",
-        round_half_away(F.col("m2_yoy_growth") * 100, 2).alias("m2_yoy_pct"),
+        f"{round_half_away_sql('m2_yoy_growth * 100', 2)} AS m2_yoy_pct",
         "cpi", "core_cpi", "pce",
-        round_half_away(cpi_yoy * 100, 2).alias("cpi_yoy_pct"),
-        round_half_away(F.col("pce_yoy") * 100, 2).alias("pce_yoy_pct"),
-        moving_average(cpi_yoy, w).alias("inflation_3m_avg"),
-        trend_label(cpi_yoy, F.lag("cpi_yoy", 3).over(w), "Decelerating", "Accelerating").alias(
-            "inflation_trend"),
+        f"{round_half_away_sql('cpi_yoy * 100', 2)} AS cpi_yoy_pct",
+        f"{round_half_away_sql('pce_yoy * 100', 2)} AS pce_yoy_pct",
+        "inflation_3m_avg",
+        f"{_INFLATION_TREND_SQL} AS inflation_trend",
         "treasury_10y_avg", "treasury_2y_avg",
-        round_half_away(F.col("yield_spread_10y2y_avg"), 3).alias("yield_spread_10y2y"),
+        f"{round_half_away_sql('yield_spread_10y2y_avg', 3)} AS yield_spread_10y2y",
         "yield_curve_inverted", "loaded_at",
     )
-    return out.select(*panel_keys, *DASHBOARD_COLUMNS).orderBy(*panel_keys, "observation_date")
+    return out.orderBy(*panel_keys, "observation_date")
 
 
 def story_dataset(dashboard: DataFrame) -> DataFrame:
@@ -199,7 +196,7 @@ def flag_episodes(rows: DataFrame, flag: str = "in_recession", max_step_days: in
     numbered = starts.withColumn("_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy(*panel_keys, "_episode")
             .agg(F.min(d).alias("episode_start"), F.max(d).alias("_last"), F.count(F.lit(1)).alias("month_count"))
-            .select(*panel_keys, "episode_start", month_end_after(F.col("_last")).alias("episode_end"),
+            .select(*panel_keys, "episode_start", month_end_after("_last").alias("episode_end"),
                     "month_count"))
 
 

@@ -58,11 +58,15 @@ def quality_filter(staged: DataFrame) -> DataFrame:
     return staged.where(~F.col("is_gap") & ~F.col("is_anomaly"))
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _spec_column(spec: IndicatorSpec) -> Column:
-    picked = F.when((F.col("series_id") == spec.series_id) & (F.col("category") == spec.category),
-                    F.col(spec.source))
-    agg = F.avg(picked) if spec.statistic == "avg" else F.max(picked)
-    return agg.alias(spec.column)
+    picked = (f"CASE WHEN series_id = {_literal(spec.series_id)} AND category = {_literal(spec.category)} "
+              f"THEN {spec.source} END")
+    agg = "avg" if spec.statistic == "avg" else "max"
+    return F.expr(f"{agg}({picked})").alias(spec.column)
 
 
 def _panel_key(categories=MONTHLY_MEAN_CATEGORIES) -> Column:

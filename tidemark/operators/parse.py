@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import is_iso_date, parse_iso_date, parse_value, parse_vintage_end
+from tidemark.functions.parsing import is_iso_date_sql, parse_iso_date_sql, parse_value_sql, parse_vintage_end_sql
 from tidemark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from tidemark.schemas import RAW_COLUMNS
 from tidemark.session import cut_lineage
@@ -32,20 +32,16 @@ def type_landed(landed: DataFrame) -> DataFrame:
     grouping on the text as well as the parsed date changes no group but lets
     a reduction reuse a partitioning made on the landed columns.
     """
-    typed = landed.select(
+    typed = landed.selectExpr(
         "series_id",
-        F.col("date").alias("date_text"),
-        parse_iso_date("date").alias("date"),
-        parse_value("value").alias("value"),
-        parse_iso_date("realtime_start").alias("realtime_start"),
-        parse_vintage_end("realtime_end").alias("realtime_end"),
+        "date AS date_text",
+        f"{parse_iso_date_sql('date')} AS date",
+        f"{parse_value_sql('value')} AS value",
+        f"{parse_iso_date_sql('realtime_start')} AS realtime_start",
+        f"{parse_vintage_end_sql('realtime_end')} AS realtime_end",
         "fetched_at",
     )
-    return typed.select(
-        "*",
-        F.col("date").isNull().alias("bad_date"),
-        F.col("realtime_start").isNull().alias("bad_start"),
-    )
+    return typed.selectExpr("*", "date IS NULL AS bad_date", "realtime_start IS NULL AS bad_start")
 
 
 def registry_attributes(registry: DataFrame) -> DataFrame:
@@ -60,8 +56,8 @@ def series_faults(landed: DataFrame) -> DataFrame:
     """
     return landed.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(~is_iso_date("date")).alias("bad_dates"),
-        F.count_if(~is_iso_date("realtime_start")).alias("bad_starts"),
+        F.expr(f"count_if(NOT {is_iso_date_sql('date')})").alias("bad_dates"),
+        F.expr(f"count_if(NOT {is_iso_date_sql('realtime_start')})").alias("bad_starts"),
     )
 
 

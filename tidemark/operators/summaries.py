@@ -60,7 +60,7 @@ def stale_series(bounds: DataFrame, as_of_date: dt.date | str) -> DataFrame:
     """Series whose last observation is older than their frequency allows on ``as_of_date``."""
     age = F.datediff(F.lit(as_of_date).cast("date"), F.col("last_date"))
     return bounds.select("series_id", "frequency", "last_date", age.cast("bigint").alias("days_stale")).where(
-        F.col("days_stale") > allowed_age_days(F.col("frequency")))
+        F.col("days_stale") > allowed_age_days("frequency"))
 
 
 def monthly_downsample(filtered: DataFrame, frequencies=DOWNSAMPLED_FREQUENCIES) -> DataFrame:
