@@ -115,8 +115,13 @@ def validate_observations(landed: DataFrame) -> DataFrame:
 
 def quarantine_series(landed: DataFrame, registry: DataFrame) -> DataFrame:
     """Landed series that are set aside, with the first matching reason and their row count."""
+    return quarantine_from_faults(series_faults(landed), registry)
+
+
+def quarantine_from_faults(faults: DataFrame, registry: DataFrame) -> DataFrame:
+    """:func:`quarantine_series` from an already computed :func:`series_faults` table."""
     listed = registry.select("series_id", F.lit(True).alias("listed"))
-    faults = series_faults(landed).join(listed, "series_id", "left")
+    faults = faults.join(listed, "series_id", "left")
     reason = (F.when(F.col("listed").isNull(), F.lit(REASON_NOT_IN_REGISTRY))
               .when(F.col("bad_dates") > 0, F.lit(REASON_BAD_DATE))
               .when(F.col("bad_starts") > 0, F.lit(REASON_BAD_REALTIME_START)))

@@ -61,15 +61,42 @@ def _expand_latest(df: DataFrame, col: str = "latest") -> DataFrame:
     )
 
 
+def reduce_landed(landed: DataFrame) -> DataFrame:
+    """Landed records reduced to one row per series and date text.
+
+    Columns: ``series_id``, ``date_text``, ``date``, ``latest`` (preferred
+    record), ``rows`` (landed rows), ``bad_rows`` (rows with a malformed date
+    or vintage start).  Every per-series check and the latest-vintage table can
+    be read from this much smaller table instead of the landed rows.
+    """
+    return type_landed(landed).groupBy(*_DATE_KEYS).agg(
+        latest_record().alias("latest"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("bad_date")).alias("bad_dates"),
+        F.count_if(F.col("bad_start")).alias("bad_starts"),
+    )
+
+
+def latest_from_reduced(reduced: DataFrame, registry: DataFrame,
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Latest-vintage rows of accepted catalog series from :func:`reduce_landed` output."""
+    flagged = reduced.withColumn("bad", (F.col("bad_dates") > 0) | (F.col("bad_starts") > 0))
+    return _expand_latest(_attach_and_reject(flagged, registry, max_broadcast_rows)).select(*RAW_COLUMNS)
+
+
+def faults_from_reduced(reduced: DataFrame) -> DataFrame:
+    """Per-series row counts and malformed-date counts (as ``series_faults``) from reduced rows."""
+    return reduced.groupBy("series_id").agg(
+        F.sum("rows").alias("rows"), F.sum("bad_dates").alias("bad_dates"), F.sum("bad_starts").alias("bad_starts"))
+
+
 def dedup_latest(landed: DataFrame, registry: DataFrame,
                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per accepted series and date: its latest published vintage.
 
     The latest vintage wins even when its value is NULL; exact repeats count once.
     """
-    reduced = type_landed(landed).groupBy(*_DATE_KEYS).agg(
-        latest_record().alias("latest"), F.max(_bad_row()).alias("bad"))
-    return _expand_latest(_attach_and_reject(reduced, registry, max_broadcast_rows)).select(*RAW_COLUMNS)
+    return latest_from_reduced(reduce_landed(landed), registry, max_broadcast_rows)
 
 
 def asof_snapshot(landed: DataFrame, registry: DataFrame, as_of_date: dt.date | str,

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import add_growth, fill_gaps, flag_anomalies
-from tidemark.operators.parse import accepted_series, quarantine_series, series_faults
-from tidemark.operators.vintages import dedup_latest
+from tidemark.operators.parse import quarantine_from_faults, series_faults
+from tidemark.session import cut_lineage
+from tidemark.operators.vintages import dedup_latest, faults_from_reduced, latest_from_reduced, reduce_landed
 from tidemark.schemas import CLEANED_COLUMNS
 
 
@@ -47,12 +48,15 @@ def cleaning_counts(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(landed: DataFrame, registry: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
+def quality_report(landed: DataFrame, registry: DataFrame, cleaned: DataFrame | None = None,
+                   faults: DataFrame | None = None) -> DataFrame:
     """Per accepted series: parsed rows, duplicates dropped, anomalies, gaps, NULL values, clean rows."""
     if cleaned is None:
         cleaned = clean_all_series(landed, registry)
+    if faults is None:
+        faults = series_faults(landed)
     counts = cleaning_counts(cleaned)
-    parsed = series_faults(landed).select("series_id", F.col("rows").alias("input_rows"))
+    parsed = faults.select("series_id", F.col("rows").alias("input_rows"))
     return counts.join(parsed, "series_id", "inner").select(
         "series_id", "input_rows",
         (F.col("input_rows") - F.col("kept_rows")).alias("duplicates_dropped"),
@@ -68,16 +72,22 @@ def write_cleaned(spark, landed: DataFrame, registry: DataFrame, output_path: st
     """
     out = output_path.rstrip("/")
     written = {}
-    quarantine_series(landed, registry).write.mode("overwrite").parquet(f"{out}/rejected")
+    # The landed rows are read and reduced once; the reduced table (one row per
+    # series and date) is stored in the checkpoint folder and feeds the
+    # rejects, the survivor check, the cleaning and the quality counts.
+    reduced = cut_lineage(reduce_landed(landed))
+    faults = cut_lineage(faults_from_reduced(reduced))
+    quarantine_from_faults(faults, registry).write.mode("overwrite").parquet(f"{out}/rejected")
     written["rejected"] = f"{out}/rejected"
-    if accepted_series(landed, registry).limit(1).count() == 0:
+    good = faults.where((F.col("bad_dates") == 0) & (F.col("bad_starts") == 0)).select("series_id")
+    if registry.select("series_id").join(good, "series_id", "left_semi").limit(1).count() == 0:
         return written
     cleaned_path = f"{out}/cleaned"
-    (clean_all_series(landed, registry)
+    (clean_series(latest_from_reduced(reduced, registry))
      .sortWithinPartitions("series_id", "date")
      .write.mode("overwrite").parquet(cleaned_path))
     written["cleaned"] = cleaned_path
     stored = spark.read.parquet(cleaned_path)
-    quality_report(landed, registry, stored).write.mode("overwrite").parquet(f"{out}/quality")
+    quality_report(landed, registry, stored, faults).write.mode("overwrite").parquet(f"{out}/quality")
     written["quality"] = f"{out}/quality"
     return written

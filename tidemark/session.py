@@ -1,5 +1,7 @@
 """Session helpers: building a session for command-line runs and locating the checkpoint folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -45,6 +47,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the checkpoint folder and return the stored copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` as a Parquet table in the shared checkpoint folder and return the stored copy.
+
+    Later stages read the stored table instead of recomputing the plan, and a
+    lost executor no longer sends the work back to the original inputs.  A
+    written table is used rather than ``DataFrame.checkpoint`` because the
+    columnar files are smaller and faster to write and read than serialized rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tidemark-stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
