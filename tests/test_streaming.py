@@ -73,3 +73,60 @@ def _move_parquet(spark, folder, target):
     part = glob.glob(f"{folder}/part-*.parquet")[0]
     shutil.copyfile(part, target)
     assert spark.read.schema(schemas.LANDED_OBSERVATIONS).parquet(target).count() > 0
+
+
+def test_monthly_yield_stream_matches_batch(spark, tmp_path):
+    from tidemark.operators import indicators
+    from tidemark.plans.clean import clean_all_series
+    from tidemark.streaming.latest_values import stream_monthly_yield
+
+    days = []
+    d = dt.date(2021, 1, 4)
+    while len(days) < 60:
+        if d.weekday() < 5:
+            days.append(d.isoformat())
+        d += dt.timedelta(days=1)
+    rows = []
+    for i, day in enumerate(days):
+        rows.append(("T10Y2Y", day, str(round(0.5 - i * 0.02, 2)), day, "9999-12-31", dt.datetime(2024, 1, 1)))
+        rows.append(("DGS10", day, str(1.0 + i * 0.01), day, "9999-12-31", dt.datetime(2024, 1, 1)))
+    # A late vintage revises an old value after the first run.
+    late = [("T10Y2Y", days[3], "-3.0", "2024-02-01", "9999-12-31", dt.datetime(2024, 2, 1))]
+    reg = registry(spark, [("T10Y2Y", "d", "yield"), ("DGS10", "d", "yield"), ("UNRATE", "m", "labor")])
+    src = tmp_path / "landing"
+    src.mkdir()
+    write_file(spark, rows, str(tmp_path / "s1"))
+    _move_parquet(spark, str(tmp_path / "s1"), f"{src}/observations-1.parquet")
+    out = str(tmp_path / "out")
+    stream_monthly_yield(spark, str(src), reg, out)
+    write_file(spark, late, str(tmp_path / "s2"))
+    _move_parquet(spark, str(tmp_path / "s2"), f"{src}/observations-2.parquet")
+    result = sorted(stream_monthly_yield(spark, str(src), reg, out).collect())
+    staged = indicators.stage_cleaned(clean_all_series(landed(spark, rows + late), reg), None)
+    batch = sorted(indicators.yield_monthly(indicators.quality_filter(staged)).collect())
+    assert result == batch and len(result) == 3
+    assert any(r["yield_curve_inverted"] for r in result)
+
+
+def test_ingest_stream_matches_batch_and_restarts(spark, tmp_path):
+    from tests.test_ingest import REG, responses, store
+    from tidemark.plans import ingest
+    from tidemark.streaming.ingest_responses import stream_ingest_responses
+
+    all_rows = responses(spark).collect()
+    src = tmp_path / "landing"
+    src.mkdir()
+    out = str(tmp_path / "out")
+    reg = registry(spark, REG)
+    for i, part in enumerate([all_rows[5:], all_rows[:5]]):
+        spark.createDataFrame(part, schemas.API_RESPONSES).coalesce(1).write.parquet(str(tmp_path / f"r{i}"))
+        _copy_first(str(tmp_path / f"r{i}"), f"{src}/api_responses-{i}.parquet")
+        got = sorted(stream_ingest_responses(spark, str(src), reg, store(spark), out).collect())
+    batch = sorted(ingest.ingest_observations(responses(spark), reg, store(spark)).collect())
+    assert got == batch
+
+
+def _copy_first(folder, target):
+    import glob
+    import shutil
+    shutil.copyfile(glob.glob(f"{folder}/part-*.parquet")[0], target)
