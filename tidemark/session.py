@@ -46,15 +46,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, spread_keys=None) -> DataFrame:
     """Store ``df`` as a Parquet table in the shared checkpoint folder and return the stored copy.
 
     Later stages read the stored table instead of recomputing the plan, and a
     lost executor no longer sends the work back to the original inputs.  A
     written table is used rather than ``DataFrame.checkpoint`` because the
     columnar files are smaller and faster to write and read than serialized rows.
+    With ``spread_keys``, a read-back that packs the files into fewer splits
+    than the cluster has cores is hash-spread on those keys again, for stored
+    tables with few but heavy rows.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/tidemark-stored/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    if spread_keys:
+        from tidemark.sources.tables import spread_coarse_scan
+        return spread_coarse_scan(stored, spread_keys)
+    return stored
