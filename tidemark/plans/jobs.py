@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 from tidemark.operators import cleaning, dashboard, fingerprints, indicators, parse, revisions, summaries, vintages
 from tidemark.plans import clean as clean_plan
 from tidemark.plans import ingest as ingest_plan
-from tidemark.schemas import CLEANED, CLEANED_COLUMNS, RAW
+from tidemark.schemas import CLEANED, CLEANED_COLUMNS
 from tidemark.session import checkpoint_dir
 from tidemark.sources import payloads, warehouse
 from tidemark.sources.presets import DEFAULT_OBSERVATION_START, INDICATOR_CATEGORIES
-from tidemark.sources.tables import read_fingerprints, read_observations, read_registry, read_responses
+from tidemark.sources.tables import (
+    read_fingerprints,
+    read_observations,
+    read_raw_layer,
+    read_registry,
+    read_responses,
+)
 
 # The prior snapshot of the revision jobs: records fetched before this time.
 DEFAULT_REVISION_CUTOFF = "2026-01-01 00:00:00"
@@ -345,7 +351,7 @@ def write_raw_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store parsed rows partitioned by series and read them back with the raw schema."""
     root = run_folder(spark, "raw")
     ingest_plan.write_raw_by_series(parse_observations(spark, data_dir), root)
-    return spark.read.schema(RAW).parquet(root).select(*[f.name for f in RAW.fields])
+    return read_raw_layer(spark, root)
 
 
 # ---- warehouse and published layers -------------------------------------------------------

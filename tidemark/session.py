@@ -39,13 +39,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    path = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def cut_lineage(df: DataFrame, spread_keys=None) -> DataFrame:
     """Store ``df`` as a Parquet table in the shared checkpoint folder and return the stored copy.
 
