@@ -130,3 +130,16 @@ def _copy_first(folder, target):
     import glob
     import shutil
     shutil.copyfile(glob.glob(f"{folder}/part-*.parquet")[0], target)
+
+
+def test_change_log_compaction(spark, tmp_path):
+    from tidemark.streaming.state import ChangeLog
+
+    log = ChangeLog(str(tmp_path / "log"), ["k"], compact_every=2)
+    for batch in range(5):
+        changes = spark.createDataFrame([(batch % 3, float(batch)), (9, float(batch))], "k int, v double")
+        log.write(changes, batch)
+    got = {r["k"]: r["v"] for r in log.current(spark).collect()}
+    assert got == {0: 3.0, 1: 4.0, 2: 2.0, 9: 4.0}
+    snaps = spark.read.parquet(str(tmp_path / "log_compacted"))
+    assert sorted(r[0] for r in snaps.select("upto").distinct().collect()) == [2, 4]
