@@ -61,6 +61,21 @@ def series_faults(landed: DataFrame) -> DataFrame:
     )
 
 
+def accepted_date_range(landed: DataFrame, registry: DataFrame) -> DataFrame:
+    """First and last date and catalog frequency of every accepted series.
+
+    Reads only the series id and the two date columns; equal to the bounds of
+    the latest-vintage rows, since every record's date is one of those rows' dates.
+    """
+    typed = landed.selectExpr("series_id", f"{parse_iso_date_sql('date')} AS date",
+                              f"{is_iso_date_sql('realtime_start')} AS start_ok")
+    ranges = typed.groupBy("series_id").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count_if(F.col("date").isNull() | ~F.col("start_ok")).alias("_bad"))
+    return (ranges.where(F.col("_bad") == 0).drop("_bad")
+            .join(registry_attributes(registry), "series_id", "inner"))
+
+
 def accepted_series(landed: DataFrame, registry: DataFrame) -> DataFrame:
     """Catalog attributes of every landed, listed series without malformed dates."""
     faults = series_faults(landed).where((F.col("bad_dates") == 0) & (F.col("bad_starts") == 0))

@@ -102,7 +102,7 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.expected_calendar(series_bounds(spark, data_dir))
+    return cleaning.expected_calendar(parse.accepted_date_range(*_inputs(spark, data_dir)))
 
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def stale_series(spark: SparkSession, data_dir: str, as_of_date=None) -> DataFra
     landed, registry = _inputs(spark, data_dir)
     if as_of_date is None:
         as_of_date = _default_as_of(spark, data_dir)[:10]
-    return summaries.stale_series(cleaning.series_bounds(vintages.dedup_latest(landed, registry)), as_of_date)
+    return summaries.stale_series(parse.accepted_date_range(landed, registry), as_of_date)
 
 
 # ---- cleaning -----------------------------------------------------------------------------
