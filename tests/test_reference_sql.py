@@ -67,6 +67,7 @@ CASES = {
     "series_health": ref.SERIES_HEALTH_SQL,
     "replay_ingest_runs": ref.REPLAY_INGEST_RUNS_SQL,
     "stream_revision_alerts": ref.STREAM_REVISION_ALERTS_SQL,
+    "indicator_coverage": ref.INDICATOR_COVERAGE_SQL,
 }
 
 

@@ -156,6 +156,24 @@ def macro_indicators(staged: DataFrame, as_of=None, specs=INDICATORS,
     ).select(*PANEL_COLUMNS)
 
 
+def indicator_coverage(panel: DataFrame, specs=INDICATORS) -> DataFrame:
+    """Per indicator column and year: panel rows, rows with a value, and rows without one.
+
+    Shows where the wide panel has holes (a series not yet published, a month
+    dropped as an outlier) before they reach the dashboard.  The panel is
+    unpivoted with ``stack`` and counted per (indicator, year).
+    """
+    names = [s.column for s in specs]
+    pairs = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in names)
+    long = panel.selectExpr("year(observation_date) AS year",
+                            f"stack({len(names)}, {pairs}) AS (indicator, value)")
+    return long.groupBy("indicator", "year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("value").alias("with_value"),
+        F.count_if(F.col("value").isNull()).alias("missing"),
+    )
+
+
 def default_as_of(landed: DataFrame) -> str:
     """The time of the latest landed fetch: a reproducible audit time for a run over ``landed``.
 

@@ -600,3 +600,24 @@ SELECT p.series_id, p.date, count(DISTINCT p.value) AS values_seen, any_value(l.
 FROM parsed p JOIN latest l ON p.series_id = l.series_id AND p.date = l.date
 GROUP BY p.series_id, p.date
 HAVING count(DISTINCT p.value) >= 2""")
+
+INDICATOR_COVERAGE_SQL = _with(PANEL_CTE, """
+SELECT indicator, year, count(*) AS rows, count(value) AS with_value, count(*) - count(value) AS missing
+FROM (
+    SELECT 'unemployment_rate' AS indicator, year(observation_date) AS year, unemployment_rate AS value FROM macro
+    UNION ALL SELECT 'nonfarm_payrolls' AS indicator, year(observation_date) AS year, nonfarm_payrolls AS value FROM macro
+    UNION ALL SELECT 'job_openings' AS indicator, year(observation_date) AS year, job_openings AS value FROM macro
+    UNION ALL SELECT 'unemployment_yoy' AS indicator, year(observation_date) AS year, unemployment_yoy AS value FROM macro
+    UNION ALL SELECT 'cpi' AS indicator, year(observation_date) AS year, cpi AS value FROM macro
+    UNION ALL SELECT 'pce' AS indicator, year(observation_date) AS year, pce AS value FROM macro
+    UNION ALL SELECT 'core_cpi' AS indicator, year(observation_date) AS year, core_cpi AS value FROM macro
+    UNION ALL SELECT 'cpi_yoy' AS indicator, year(observation_date) AS year, cpi_yoy AS value FROM macro
+    UNION ALL SELECT 'pce_yoy' AS indicator, year(observation_date) AS year, pce_yoy AS value FROM macro
+    UNION ALL SELECT 'fed_funds_rate' AS indicator, year(observation_date) AS year, fed_funds_rate AS value FROM macro
+    UNION ALL SELECT 'm2_money_supply' AS indicator, year(observation_date) AS year, m2_money_supply AS value FROM macro
+    UNION ALL SELECT 'm2_yoy_growth' AS indicator, year(observation_date) AS year, m2_yoy_growth AS value FROM macro
+    UNION ALL SELECT 'treasury_10y_avg' AS indicator, year(observation_date) AS year, treasury_10y_avg AS value FROM macro
+    UNION ALL SELECT 'treasury_2y_avg' AS indicator, year(observation_date) AS year, treasury_2y_avg AS value FROM macro
+    UNION ALL SELECT 'yield_spread_10y2y_avg' AS indicator, year(observation_date) AS year, yield_spread_10y2y_avg AS value FROM macro
+)
+GROUP BY indicator, year""")

@@ -258,6 +258,11 @@ def macro_indicators(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return indicators.macro_indicators(staged, as_of)
 
 
+def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and year, how many panel rows carry a value."""
+    return indicators.indicator_coverage(macro_indicators(spark, data_dir))
+
+
 def economic_dashboard(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return dashboard.economic_dashboard(macro_indicators(spark, data_dir, as_of))
 
