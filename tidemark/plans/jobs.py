@@ -52,23 +52,28 @@ def _inputs(spark, data_dir):
 # ---- parsing and validation -------------------------------------------------------------
 
 def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed landed records of accepted catalog series, one row per record."""
     return parse.parse_observations(*_inputs(spark, data_dir))
 
 
 def standardize_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed landed records of every series whose dates all parse; no catalog join."""
     return parse.standardize_types(read_observations(spark, data_dir))
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed series: malformed date and vintage-start counts, pass or fail."""
     return parse.validate_observations(read_observations(spark, data_dir))
 
 
 def quarantine_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed series set aside, with the first matching reason and their row count."""
     return parse.quarantine_series(*_inputs(spark, data_dir))
 
 
 def select_series(spark: SparkSession, data_dir: str, series_ids=None,
                   observation_start=DEFAULT_OBSERVATION_START) -> DataFrame:
+    """Parsed records of the requested series (all catalog series by default) from a start date on."""
     landed, registry = _inputs(spark, data_dir)
     return parse.select_series(parse.parse_observations(landed, registry), registry, series_ids,
                                observation_start)
@@ -77,43 +82,53 @@ def select_series(spark: SparkSession, data_dir: str, series_ids=None,
 # ---- latest vintage and per-series figures ------------------------------------------------
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per accepted series and date: the latest published vintage."""
     return vintages.dedup_latest(*_inputs(spark, data_dir))
 
 
 def asof_snapshot(spark: SparkSession, data_dir: str, as_of_date=DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+    """Each accepted series as it was published on ``as_of_date``."""
     return vintages.asof_snapshot(*_inputs(spark, data_dir), as_of_date)
 
 
 def vintage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and date: vintages, first and latest value and the total revision."""
     return vintages.vintage_history(*_inputs(spark, data_dir))
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and sample standard deviation of each series' latest values."""
     return cleaning.series_stats(dedup_latest(spark, data_dir))
 
 
 def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last date of each series, with attributes of its earliest row."""
     return cleaning.series_bounds(dedup_latest(spark, data_dir))
 
 
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlier z-score of every latest value against its whole series, flagged above 4."""
     return cleaning.flag_anomalies(dedup_latest(spark, data_dir)).select(
         "series_id", "date", "value", "anomaly_zscore", "is_anomaly")
 
 
 def expected_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates each series should have between its first and last observation."""
     return cleaning.expected_calendar(parse.accepted_date_range(*_inputs(spark, data_dir)))
 
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected calendar dates without an observation."""
     return cleaning.missing_dates(dedup_latest(spark, data_dir))
 
 
 def gap_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive missing calendar dates per series."""
     return cleaning.gap_episodes(dedup_latest(spark, data_dir))
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-vintage rows plus a marked empty row for each missing calendar date."""
     return cleaning.fill_gaps(dedup_latest(spark, data_dir))
 
 
@@ -122,30 +137,37 @@ def _growth(spark, data_dir, column):
 
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of each value over the previous row of its series."""
     return _growth(spark, data_dir, "value_mom_change")
 
 
 def yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of each value over the value one year of rows earlier."""
     return _growth(spark, data_dir, "value_yoy_change")
 
 
 def rolling_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing one-year mean over rows, needing three values."""
     return _growth(spark, data_dir, "value_rolling_12m")
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of each series' latest values."""
     return summaries.approx_value_quantiles(dedup_latest(spark, data_dir))
 
 
 def approx_distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct dates and (date, vintage start) pairs per landed series."""
     return summaries.approx_distinct_dates(read_observations(spark, data_dir))
 
 
 def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated records, fetches and dates per landed series."""
     return summaries.landing_duplicates(read_observations(spark, data_dir))
 
 
 def stale_series(spark: SparkSession, data_dir: str, as_of_date=None) -> DataFrame:
+    """Series whose latest observation is older than their frequency allows on ``as_of_date``."""
     landed, registry = _inputs(spark, data_dir)
     if as_of_date is None:
         as_of_date = _default_as_of(spark, data_dir)[:10]
@@ -168,16 +190,19 @@ def clean_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted series: parsed rows, duplicates dropped, anomalies, gaps, NULL values, clean rows."""
     return clean_plan.quality_report(*_inputs(spark, data_dir))
 
 
 def series_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scorecard row per catalog series: missing, rejected or ok, with bounds, statistics and counts."""
     landed, registry = _inputs(spark, data_dir)
     return summaries.series_health(registry, parse.series_faults(landed),
                                    clean_plan.clean_all_series(landed, registry))
 
 
 def category_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and month: series reporting and the exact median year-over-year growth."""
     return summaries.category_month_summary(clean_plan.clean_all_series(*_inputs(spark, data_dir)))
 
 
@@ -213,12 +238,14 @@ def _staged(spark, data_dir, as_of=None, categories=None, frequencies=None):
 
 
 def stage_cleaned(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The staging layer over the cleaned rows, published as a view."""
     staged, _ = _staged(spark, data_dir, as_of)
     warehouse.publish_view(staged, STAGING_VIEW)
     return staged
 
 
 def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows that are neither gap rows nor outliers."""
     staged, _ = _staged(spark, data_dir)
     return indicators.quality_filter(staged).select(
         "series_id", "observation_date", "value", "category", "value_yoy_pct_change")
@@ -230,30 +257,37 @@ def _filtered(spark, data_dir, categories=None, frequencies=None):
 
 
 def pivot_labor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labor indicators, one row per date."""
     return indicators.pivot_labor(_filtered(spark, data_dir, ["labor"]))
 
 
 def pivot_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inflation indicators, one row per date."""
     return indicators.pivot_inflation(_filtered(spark, data_dir, ["inflation"]))
 
 
 def pivot_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monetary indicators, one row per date."""
     return indicators.pivot_monetary(_filtered(spark, data_dir, ["monetary"]))
 
 
 def yield_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means of the daily yield series and the inversion flag."""
     return indicators.yield_monthly(_filtered(spark, data_dir, ["yield"]))
 
 
 def align_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four indicator groups joined on date, with the real policy rate."""
     return indicators.align_indicators(_filtered(spark, data_dir, INDICATOR_CATEGORIES))
 
 
 def monthly_downsample_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean, minimum, maximum and counts of every daily or weekly series."""
     return summaries.monthly_downsample(_filtered(spark, data_dir, None, summaries.DOWNSAMPLED_FREQUENCIES))
 
 
 def macro_indicators(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The wide indicator panel, one row per date."""
     staged, as_of = _staged(spark, data_dir, as_of, INDICATOR_CATEGORIES)
     return indicators.macro_indicators(staged, as_of)
 
@@ -264,52 +298,64 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def economic_dashboard(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The monthly economic dashboard."""
     return dashboard.economic_dashboard(macro_indicators(spark, data_dir, as_of))
 
 
 def tag_recessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recession tags and business-cycle phase of each indicator date."""
     return dashboard.tag_recessions(macro_indicators(spark, data_dir))
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-row moving averages of unemployment and inflation."""
     return dashboard.moving_averages(macro_indicators(spark, data_dir))
 
 
 def trend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labor and inflation trends against three rows earlier."""
     return dashboard.trend_labels(macro_indicators(spark, data_dir))
 
 
 def year_ago_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unemployment and policy rate twelve rows earlier, and the rounded changes."""
     return dashboard.year_ago_delta(macro_indicators(spark, data_dir))
 
 
 def story_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine dashboard columns in date order, for the story charts."""
     return dashboard.story_dataset(economic_dashboard(spark, data_dir))
 
 
 def inversion_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard months split into inverted and normal yield curves."""
     return dashboard.inversion_months(economic_dashboard(spark, data_dir))
 
 
 def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most recent dashboard months."""
     return dashboard.latest_rows(economic_dashboard(spark, data_dir))
 
 
 def dashboard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, date range, recession and inversion months of the dashboard."""
     return dashboard.dashboard_profile(economic_dashboard(spark, data_dir))
 
 
 def recession_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recession months grouped into episodes with a month-end stop date."""
     return dashboard.recession_episodes(economic_dashboard(spark, data_dir))
 
 
 # ---- fingerprints and revisions -----------------------------------------------------------
 
 def series_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SHA-256 fingerprint of each series' latest (date, value) pairs."""
     return fingerprints.series_fingerprint(dedup_latest(spark, data_dir))
 
 
 def detect_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current fingerprints against the stored ones: revised or not."""
     return fingerprints.detect_revisions(series_fingerprint(spark, data_dir), read_fingerprints(spark, data_dir))
 
 
@@ -326,20 +372,24 @@ def update_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_revisions(spark: SparkSession, data_dir: str, cutoff=DEFAULT_REVISION_CUTOFF) -> DataFrame:
+    """Per series: revisions between the prior and current snapshot, largest change, ten earliest."""
     return revisions.summarize_revisions(vintages.snapshot_pairs(*_inputs(spark, data_dir), cutoff))
 
 
 def revised_values(spark: SparkSession, data_dir: str, cutoff=DEFAULT_REVISION_CUTOFF) -> DataFrame:
+    """Every value changed between the prior and the current snapshot."""
     return revisions.revised_values(vintages.snapshot_pairs(*_inputs(spark, data_dir), cutoff))
 
 
 # ---- payloads and ingest ------------------------------------------------------------------
 
 def scan_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of every successful observations response."""
     return payloads.scan_payloads(read_responses(spark, data_dir))
 
 
 def scan_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first metadata object of every successful metadata response, as a map."""
     return payloads.scan_metadata(read_responses(spark, data_dir))
 
 
@@ -394,29 +444,34 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of=None, series_ids=None
 
 
 def replay_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed fetch runs replayed in time order against a fingerprint store."""
     from tidemark.plans import replay
     return replay.replay_ingest_runs(*_inputs(spark, data_dir))
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The latest-vintage table maintained by a stream over landed records."""
     from tidemark.streaming import latest_values
     return latest_values.stream_latest_values(spark, data_dir, read_registry(spark, data_dir),
                                               out_root or run_folder(spark, "stream-latest"))
 
 
 def stream_monthly_yield(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Monthly yield means maintained by a stream over landed records."""
     from tidemark.streaming import latest_values
     return latest_values.stream_monthly_yield(spark, data_dir, read_registry(spark, data_dir),
                                               out_root or run_folder(spark, "stream-yield"))
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Series dates whose landed records hold two or more distinct values, from a stream."""
     from tidemark.streaming import latest_values
     return latest_values.stream_revision_alerts(spark, data_dir, read_registry(spark, data_dir),
                                                 out_root or run_folder(spark, "stream-alerts"))
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The ingest manifest produced by a stream over landed responses."""
     from tidemark.streaming import ingest_responses
     return ingest_responses.stream_ingest_responses(
         spark, data_dir, read_registry(spark, data_dir), read_fingerprints(spark, data_dir),
