@@ -68,6 +68,7 @@ CASES = {
     "replay_ingest_runs": ref.REPLAY_INGEST_RUNS_SQL,
     "stream_revision_alerts": ref.STREAM_REVISION_ALERTS_SQL,
     "indicator_coverage": ref.INDICATOR_COVERAGE_SQL,
+    "revision_lag": ref.REVISION_LAG_SQL,
 }
 
 

@@ -621,3 +621,15 @@ FROM (
     UNION ALL SELECT 'yield_spread_10y2y_avg' AS indicator, year(observation_date) AS year, yield_spread_10y2y_avg AS value FROM macro
 )
 GROUP BY indicator, year""")
+
+REVISION_LAG_SQL = _with(PARSED_CTE + r""",
+history AS (
+    SELECT series_id, date, count(DISTINCT realtime_start) AS vintages,
+           min(realtime_start) AS first_published, max(realtime_start) AS last_published
+    FROM parsed GROUP BY series_id, date
+)""", """
+SELECT series_id, count(*) AS dates,
+       avg(first_published - date) AS avg_days_to_first, max(first_published - date) AS max_days_to_first,
+       avg(last_published - date) AS avg_days_to_latest, max(last_published - date) AS max_days_to_latest,
+       count(*) FILTER (WHERE vintages > 1) AS revised_dates
+FROM history GROUP BY series_id""")

@@ -126,6 +126,25 @@ def category_month_summary(cleaned: DataFrame) -> DataFrame:
         "category", "month", "series", F.col("median").alias("median_yoy"))
 
 
+def revision_lag(history: DataFrame) -> DataFrame:
+    """Per series: how long after an observation date its first and its latest value were published.
+
+    ``history`` is the vintage history (one row per series and date with
+    ``first_published`` and ``last_published``).  Days are counted from the
+    observation date; a long tail shows series that keep being revised.
+    """
+    first = F.datediff("first_published", "date")
+    last = F.datediff("last_published", "date")
+    return history.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("dates"),
+        F.avg(first).alias("avg_days_to_first"),
+        F.max(first).alias("max_days_to_first"),
+        F.avg(last).alias("avg_days_to_latest"),
+        F.max(last).alias("max_days_to_latest"),
+        F.count_if(F.col("vintages") > 1).alias("revised_dates"),
+    )
+
+
 def series_scorecard(cleaned: DataFrame) -> DataFrame:
     """Bounds, statistics and quality counts of every cleaned series, in one aggregate."""
     kept = ~F.col("is_gap")

@@ -96,6 +96,11 @@ def vintage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.vintage_history(*_inputs(spark, data_dir))
 
 
+def revision_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: days from observation date to the first and to the latest published value."""
+    return summaries.revision_lag(vintage_history(spark, data_dir))
+
+
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and sample standard deviation of each series' latest values."""
     return cleaning.series_stats(dedup_latest(spark, data_dir))
