@@ -52,3 +52,35 @@ def test_cleaning_adds_no_shuffle_after_the_series_exchange(spark, sf_dir):
 def test_indicator_panel_is_one_aggregate(spark, sf_dir):
     text = plan_text(jobs.macro_indicators(spark, sf_dir("sf0.001")))
     assert "SortMergeJoin" not in text and "BroadcastHashJoin LeftOuter" not in text
+
+
+def test_hot_series_is_spread_over_reducers(spark):
+    """A series with a third of all records is reduced by many tasks, not one."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tests.helpers import landed
+    from tidemark.operators.vintages import reduce_landed
+
+    rows = []
+    start = dt.date(2010, 1, 1)
+    for i in range(600):
+        d = (start + dt.timedelta(days=i)).isoformat()
+        for fetch in range(2):
+            rows.append(("HOT", d, str(i), d, "9999-12-31", dt.datetime(2024, 1, 1 + fetch)))
+        for s in range(4):
+            rows.append((f"S{s}", d, str(i), d))
+    # Small test data would otherwise be merged into one partition by adaptive
+    # execution; the point here is where the keys go.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        reduced = reduce_landed(landed(spark, rows).repartition(8))
+        hot = reduced.where(F.col("series_id") == "HOT")
+        spread = hot.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert spread > 1
+        assert hot.count() == 600
+    finally:
+        spark.conf.set(key, before)
