@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import MAX_BROADCAST_ROWS
 from tidemark.operators.parse import registry_attributes, reject_bad_series, type_landed
 from tidemark.schemas import RAW_COLUMNS
 
@@ -46,7 +45,7 @@ def _bad_row() -> Column:
     return F.col("bad_date") | F.col("bad_start")
 
 
-def _attach_and_reject(reduced: DataFrame, registry: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def _attach_and_reject(reduced: DataFrame, registry: DataFrame) -> DataFrame:
     return reject_bad_series(reduced.join(registry_attributes(registry), "series_id", "inner"), "bad")
 
 
@@ -77,11 +76,10 @@ def reduce_landed(landed: DataFrame) -> DataFrame:
     )
 
 
-def latest_from_reduced(reduced: DataFrame, registry: DataFrame,
-                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def latest_from_reduced(reduced: DataFrame, registry: DataFrame) -> DataFrame:
     """Latest-vintage rows of accepted catalog series from :func:`reduce_landed` output."""
     flagged = reduced.withColumn("bad", (F.col("bad_dates") > 0) | (F.col("bad_starts") > 0))
-    return _expand_latest(_attach_and_reject(flagged, registry, max_broadcast_rows)).select(*RAW_COLUMNS)
+    return _expand_latest(_attach_and_reject(flagged, registry)).select(*RAW_COLUMNS)
 
 
 def faults_from_reduced(reduced: DataFrame) -> DataFrame:
@@ -90,28 +88,25 @@ def faults_from_reduced(reduced: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows"), F.sum("bad_dates").alias("bad_dates"), F.sum("bad_starts").alias("bad_starts"))
 
 
-def dedup_latest(landed: DataFrame, registry: DataFrame,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def dedup_latest(landed: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per accepted series and date: its latest published vintage.
 
     The latest vintage wins even when its value is NULL; exact repeats count once.
     """
-    return latest_from_reduced(reduce_landed(landed), registry, max_broadcast_rows)
+    return latest_from_reduced(reduce_landed(landed), registry)
 
 
-def asof_snapshot(landed: DataFrame, registry: DataFrame, as_of_date: dt.date | str,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def asof_snapshot(landed: DataFrame, registry: DataFrame, as_of_date: dt.date | str) -> DataFrame:
     """Each accepted series as published on ``as_of_date``: latest vintage starting on or before it."""
     cutoff = F.lit(as_of_date).cast("date")
     reduced = type_landed(landed).groupBy(*_DATE_KEYS).agg(
         latest_record(F.col("realtime_start") <= cutoff).alias("latest"),
         F.max(_bad_row()).alias("bad"))
-    kept = _attach_and_reject(reduced, registry, max_broadcast_rows).where(F.col("latest").isNotNull())
+    kept = _attach_and_reject(reduced, registry).where(F.col("latest").isNotNull())
     return _expand_latest(kept).select(*RAW_COLUMNS)
 
 
-def vintage_history(landed: DataFrame, registry: DataFrame,
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def vintage_history(landed: DataFrame, registry: DataFrame) -> DataFrame:
     """Per accepted series and date: vintage count, first and latest value and their difference."""
     reduced = type_landed(landed).groupBy(*_DATE_KEYS).agg(
         F.count_distinct("realtime_start").alias("vintages"),
@@ -121,7 +116,7 @@ def vintage_history(landed: DataFrame, registry: DataFrame,
         F.max("realtime_start").alias("last_published"),
         F.max(_bad_row()).alias("bad"),
     )
-    kept = _attach_and_reject(reduced, registry, max_broadcast_rows)
+    kept = _attach_and_reject(reduced, registry)
     return kept.select(
         "series_id", "date", "vintages",
         F.col("first.value").alias("first_value"),
@@ -131,8 +126,7 @@ def vintage_history(landed: DataFrame, registry: DataFrame,
     )
 
 
-def snapshot_pairs(landed: DataFrame, registry: DataFrame, cutoff,
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def snapshot_pairs(landed: DataFrame, registry: DataFrame, cutoff) -> DataFrame:
     """Current and prior latest value of every accepted series and date in one pass.
 
     The prior snapshot keeps only records fetched before ``cutoff``; both are
@@ -145,7 +139,7 @@ def snapshot_pairs(landed: DataFrame, registry: DataFrame, cutoff,
         latest_record(F.col("fetched_at") < cut).alias("prior"),
         F.max(_bad_row()).alias("bad"),
     )
-    kept = _attach_and_reject(reduced, registry, max_broadcast_rows)
+    kept = _attach_and_reject(reduced, registry)
     return kept.select(
         "series_id", "date",
         F.col("prior.value").alias("value_prior"),
