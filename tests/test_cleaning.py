@@ -47,17 +47,18 @@ def scores(spark, values):
 
 
 def test_normal_series_has_no_flags(spark):
-    rows = scores(spark, [3.5, 3.6, 3.7, 3.8, 3.9, 4.0, 3.8, 3.7] * 5)
+    rows = scores(spark, [10, 14, 12, 16] * 6)
     assert not any(r["is_anomaly"] for r in rows)
 
 
 def test_outlier_is_flagged(spark):
-    rows = scores(spark, [3.5] * 20 + [99.0])
-    assert rows[-1]["is_anomaly"] and math.isclose(rows[-1]["anomaly_zscore"], 4.3644, abs_tol=1e-4)
+    # One of n values that differs lies (n - 1) / sqrt(n) standard deviations from the mean.
+    rows = scores(spark, [2.0] * 24 + [7.0])
+    assert rows[-1]["is_anomaly"] and math.isclose(rows[-1]["anomaly_zscore"], 24 / 5, abs_tol=1e-9)
     assert sum(r["is_anomaly"] for r in rows) == 1
 
 
-@pytest.mark.parametrize("values", [[5.0] * 20, [3.5, 3.6, 3.7]])
+@pytest.mark.parametrize("values", [[8.25] * 30, [1, 2]])
 def test_constant_or_short_series_not_scored(spark, values):
     rows = scores(spark, values)
     assert all(r["anomaly_zscore"] is None and r["is_anomaly"] is False for r in rows)
@@ -120,8 +121,8 @@ def growth(spark, rows, reg=LABOR):
 
 
 def test_period_change(spark):
-    got = by_date(growth(spark, monthly("UNRATE", [100, 102, 104, 103])), "value_mom_change")
-    assert got["2020-01-01"] is None and math.isclose(got["2020-02-01"], 0.02, abs_tol=1e-4)
+    got = by_date(growth(spark, monthly("UNRATE", [8, 10, 5])), "value_mom_change")
+    assert got == {"2020-01-01": None, "2020-02-01": 0.25, "2020-03-01": -0.5}
 
 
 def test_zero_and_missing_bases_give_null(spark):
@@ -148,10 +149,19 @@ def test_annual_series(spark):
     assert set(by_date(df, "value_rolling_12m").values()) == {None}
 
 
-def test_rolling_mean_one_to_twenty_four(spark):
-    got = list(by_date(growth(spark, monthly("UNRATE", list(range(1, 25)))), "value_rolling_12m").values())
-    assert got[0] is None and got[1] is None
-    assert got[2] == 2.0 and got[11] == 6.5 and got[23] == 18.5
+def test_rolling_mean_is_that_of_the_last_twelve_rows(spark):
+    values = [(7 * i) % 31 for i in range(40)]
+    got = list(by_date(growth(spark, monthly("UNRATE", values)), "value_rolling_12m").values())
+    assert got[:2] == [None, None]
+    for i in range(2, 40):
+        last = values[max(0, i - 11):i + 1]
+        assert math.isclose(got[i], sum(last) / len(last))
+
+
+@pytest.mark.parametrize("huge, usual", [([1e12], 0.1), ([1e17], 1.0), ([1e308, 1e308], 1.0)])
+def test_rolling_mean_forgets_a_huge_value(spark, huge, usual):
+    got = list(by_date(growth(spark, monthly("UNRATE", huge + [usual] * 14)), "value_rolling_12m").values())
+    assert math.isclose(got[-1], usual)
 
 
 def test_daily_rolling_window_is_252_rows(spark):

@@ -42,18 +42,23 @@ def test_open_vintage_end_is_null(spark):
     assert got == [None, dt.date(2024, 3, 1), None]
 
 
-def test_payload_fixture_parses(spark):
-    rows = [("UNRATE", "2024-01-01", "3.7", "2024-01-01"), ("UNRATE", "2024-02-01", "3.9", "2024-02-01"),
-            ("UNRATE", "2024-03-01", ".", "2024-03-01")]
+def test_records_are_typed(spark):
+    rows = [("UNRATE", "2021-05-01", "-12.5", "2021-06-04"), ("UNRATE", "2021-06-01", "1e2", "2021-07-02"),
+            ("UNRATE", "2021-07-01", ".", "2021-08-06")]
     out = parse.parse_observations(landed(spark, rows), registry(spark, [("UNRATE", "m", "labor")]))
     got = sorted(out.collect(), key=lambda r: r["date"])
-    assert [r["value"] for r in got] == [3.7, 3.9, None]
+    assert [r["value"] for r in got] == [-12.5, 100.0, None]
     assert all(r["realtime_end"] is None and r["category"] == "labor" and r["frequency"] == "m" for r in got)
     assert dict(out.dtypes) == {"series_id": "string", "date": "date", "value": "double",
                                 "realtime_start": "date", "realtime_end": "date", "category": "string",
                                 "frequency": "string", "fetched_at": "timestamp"}
 
 
+def test_a_date_with_a_line_feed_is_malformed(spark):
+    df = spark.createDataFrame([("2024-01-01",), ("2024-01-01\n",)], "e string")
+    assert [r["x"] for r in df.select(parse_iso_date("e").alias("x")).collect()] == [dt.date(2024, 1, 1), None]
+
+
 def test_bad_date_rejects_whole_series_bad_value_does_not(spark):
     rows = [("A", "2024-01-01", "1", "2024-01-01"), ("A", "2024-02-30", "2", "2024-03-01"),
             ("B", "2024-01-01", "n/a", "2024-01-01"), ("B", "2024-02-01", "2", "2024-02-01"),

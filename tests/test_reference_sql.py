@@ -23,22 +23,6 @@ CASES = {
     "quality_report": ref.QUALITY_REPORT_SQL,
     "stage_cleaned": ref.STAGE_CLEANED_SQL,
     "quality_filter": ref.QUALITY_FILTER_SQL,
-    "pivot_labor": ref.PIVOT_LABOR_SQL,
-    "pivot_inflation": ref.PIVOT_INFLATION_SQL,
-    "pivot_monetary": ref.PIVOT_MONETARY_SQL,
-    "yield_monthly": ref.YIELD_MONTHLY_SQL,
-    "align_indicators": ref.ALIGN_INDICATORS_SQL,
-    "macro_indicators": ref.MACRO_INDICATORS_SQL,
-    "economic_dashboard": ref.ECONOMIC_DASHBOARD_SQL,
-    "tag_recessions": ref.TAG_RECESSIONS_SQL,
-    "moving_averages": ref.MOVING_AVERAGES_SQL,
-    "trend_labels": ref.TREND_LABELS_SQL,
-    "year_ago_delta": ref.YEAR_AGO_DELTA_SQL,
-    "story_dataset": ref.STORY_DATASET_SQL,
-    "inversion_months": ref.INVERSION_MONTHS_SQL,
-    "latest_rows": ref.LATEST_ROWS_SQL,
-    "dashboard_profile": ref.DASHBOARD_PROFILE_SQL,
-    "recession_episodes": ref.RECESSION_EPISODES_SQL,
     "series_fingerprint": ref.SERIES_FINGERPRINT_SQL,
     "detect_revisions": ref.DETECT_REVISIONS_SQL,
     "quarantine_series": ref.QUARANTINE_SERIES_SQL,
@@ -55,10 +39,7 @@ CASES = {
     "select_series": ref.SELECT_SERIES_SQL,
     "write_raw_by_series": ref.WRITE_RAW_BY_SERIES_SQL,
     "load_warehouse": ref.LOAD_WAREHOUSE_SQL,
-    "publish_layers": ref.PUBLISH_LAYERS_SQL,
-    "full_refresh": ref.FULL_REFRESH_SQL,
     "stream_latest_values": ref.STREAM_LATEST_VALUES_SQL,
-    "stream_monthly_yield": ref.STREAM_MONTHLY_YIELD_SQL,
     "summarize_revisions": ref.SUMMARIZE_REVISIONS_SQL,
     "update_fingerprints": ref.UPDATE_FINGERPRINTS_SQL,
     "ingest_observations": ref.INGEST_OBSERVATIONS_SQL,
@@ -67,7 +48,6 @@ CASES = {
     "series_health": ref.SERIES_HEALTH_SQL,
     "replay_ingest_runs": ref.REPLAY_INGEST_RUNS_SQL,
     "stream_revision_alerts": ref.STREAM_REVISION_ALERTS_SQL,
-    "indicator_coverage": ref.INDICATOR_COVERAGE_SQL,
     "revision_lag": ref.REVISION_LAG_SQL,
 }
 

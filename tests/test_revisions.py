@@ -52,13 +52,13 @@ def snapshots(spark, current_vals, prior_vals, extra=()):
 
 
 def test_identical_snapshots(spark):
-    row = revisions.summarize_revisions(snapshots(spark, [3.7, 3.9], [3.7, 3.9])).first()
+    row = revisions.summarize_revisions(snapshots(spark, [12.0, 15.0], [12.0, 15.0])).first()
     assert (row["revision_count"], row["max_absolute_change"], row["details"]) == (0, 0.0, [])
 
 
 def test_one_revision(spark):
-    row = revisions.summarize_revisions(snapshots(spark, [3.7, 3.9, 4.1], [3.7, 3.8, 4.1])).first()
-    assert row["revision_count"] == 1 and abs(row["max_absolute_change"] - 0.1) < 1e-9
+    row = revisions.summarize_revisions(snapshots(spark, [12.0, 15.5, 11.0], [12.0, 15.0, 11.0])).first()
+    assert row["revision_count"] == 1 and abs(row["max_absolute_change"] - 0.5) < 1e-9
     assert row["details"][0]["date"] == dt.date(2020, 2, 1)
 
 

@@ -13,7 +13,7 @@ def test_default_registry(spark):
     assert len(ids) == 15 and len(set(ids)) == 15
     assert {"UNRATE", "CPIAUCSL", "FEDFUNDS", "T10Y2Y"} <= set(ids)
     assert all(r["units"] == "lin" and r["frequency"] in ("d", "m", "q") for r in rows)
-    assert {s.category for s in DEFAULT_SERIES} == {"labor", "inflation", "gdp", "monetary", "yield", "regional"}
+    assert {row[3] for row in DEFAULT_SERIES} == {"labor", "inflation", "gdp", "monetary", "yield", "regional"}
 
 
 def test_raw_layer_keeps_string_ids(spark, tmp_path):

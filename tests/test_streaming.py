@@ -143,3 +143,13 @@ def test_change_log_compaction(spark, tmp_path):
     assert got == {0: 3.0, 1: 4.0, 2: 2.0, 9: 4.0}
     snaps = spark.read.parquet(str(tmp_path / "log_compacted"))
     assert sorted(r[0] for r in snaps.select("upto").distinct().collect()) == [2, 4]
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    rows = records(spark)
+    source = str(tmp_path / "landing")
+    spark.createDataFrame(rows, landed(spark, rows).schema).repartition(3).write.parquet(f"{source}/observations.parquet")
+    reg = registry(spark, REG)
+    result = stream_latest_values(spark, source, reg, str(tmp_path / "out"))
+    assert result.count() > 0
+    assert sorted(result.collect()) == sorted(vintages.dedup_latest(landed(spark, rows), reg).collect())

@@ -38,9 +38,10 @@ def parse_iso_date_sql(x: str) -> str:
     """SQL turning date text into a date; NULL unless it is a real date written yyyy-MM-dd.
 
     The pattern admits only the strict 4-2-2 digit form, so the (cheap) cast
-    only has to reject impossible days such as ``2019-02-30``.
+    only has to reject impossible days such as ``2019-02-30``.  Its ``$`` also
+    matches before a final line feed, which the length rules out.
     """
-    return f"CASE WHEN {x} RLIKE '{ISO_DATE_PATTERN}' THEN try_cast({x} AS DATE) END"
+    return f"CASE WHEN length({x}) = 10 AND {x} RLIKE '{ISO_DATE_PATTERN}' THEN try_cast({x} AS DATE) END"
 
 
 def is_iso_date_sql(x: str) -> str:

@@ -149,7 +149,6 @@ def fill_gaps(rows: DataFrame, carried: tuple = ("category", "frequency", "fetch
 
 _ORDER = "PARTITION BY series_id ORDER BY date"
 _WHOLE = f"{_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-_RUNNING = f"{_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 # Rows per year of each frequency code for the year-over-year lag; others use 12.
 _YEAR_ROWS = (("d", 252), ("m", 12), ("q", 4), ("a", 1))
 
@@ -161,43 +160,40 @@ def add_growth(rows: DataFrame) -> DataFrame:
     for monthly, 4 for quarterly, 1 for annual and 12 for other codes.  Gap rows
     hold their place.  The rolling mean needs three non-null values in its frame.
 
-    Trailing sums come from running totals (one pass per series) minus the
-    running total one year of rows back, rather than a sliding frame, which
-    Spark re-aggregates for every row: O(1) instead of O(N) per row for the
-    252-row daily year.
+    Each series is cut into blocks of one year of rows, with running sums from both
+    ends of a block.  A trailing year is the end of one block plus the start of the
+    next, so each row costs the same for any year length, nothing is subtracted and
+    a huge value has no effect on years without it.
     """
     cols = list(rows.columns)
-    spans = sorted({n for _, n in _YEAR_ROWS} | {12})
-    first = rows.selectExpr(
-        "*",
-        f"first(frequency) OVER ({_WHOLE}) AS _freq",
-        f"lag(value, 1) OVER ({_ORDER}) AS _prev",
-        *[f"lag(value, {n}) OVER ({_ORDER}) AS _back{n}" for n in spans],
-        f"sum(value) OVER ({_RUNNING}) AS _total",
-        f"count(value) OVER ({_RUNNING}) AS _count",
-    )
-    second = first.selectExpr(
-        "*",
-        *[f"lag(_total, {n}) OVER ({_ORDER}) AS _total{n}" for n in spans if n > 1],
-        *[f"lag(_count, {n}) OVER ({_ORDER}) AS _count{n}" for n in spans if n > 1],
-    )
+    spans = sorted({n for _, n in _YEAR_ROWS})
 
-    def year_case(template) -> str:
+    def by_frequency(template) -> str:
         branches = " ".join(f"WHEN '{code}' THEN {template(n)}" for code, n in _YEAR_ROWS)
         return f"CASE _freq {branches} ELSE {template(12)} END"
 
-    def rolling(n: int) -> str:
-        if n < MIN_ROLLING_VALUES:
-            return "CAST(NULL AS DOUBLE)"
-        inside = f"(_count - coalesce(_count{n}, 0))"
-        return (f"CASE WHEN {inside} >= {MIN_ROLLING_VALUES} "
-                f"THEN (_total - coalesce(_total{n}, 0.0)) / {inside} END")
-
-    return second.selectExpr(
+    placed = rows.selectExpr(
+        "*",
+        f"first(frequency) OVER ({_WHOLE}) AS _freq",
+        f"lag(value, 1) OVER ({_ORDER}) AS _prev",
+        *[f"lag(value, {n}) OVER ({_ORDER}) AS _back{n}" for n in spans],
+        f"row_number() OVER ({_ORDER}) - 1 AS _row",
+    ).selectExpr("*", f"{by_frequency(str)} AS _year").selectExpr("*", "floor(_row / _year) AS _block")
+    start = "PARTITION BY series_id, _block ORDER BY date ROWS UNBOUNDED PRECEDING"
+    end = "PARTITION BY series_id, _block ORDER BY date DESC ROWS UNBOUNDED PRECEDING"
+    summed = placed.selectExpr(
+        "*", *[f"struct(coalesce(sum(value) OVER ({side}), 0.0) AS total, count(value) OVER ({side}) AS n) AS {name}"
+               for side, name in ((start, "_start"), (end, "_end"))])
+    trailing = by_frequency(lambda n: f"lag(_end, {n - 1}) OVER ({_ORDER})" if n > 1 else "NULL")
+    # On the last row of a block the block itself is the trailing year.
+    both = summed.selectExpr("*", f"CASE WHEN _row % _year < _year - 1 THEN {trailing} END AS _before")
+    count = "(_start.n + coalesce(_before.n, 0))"
+    return both.selectExpr(
         *[f"`{c}`" for c in cols],
         "value / nullif(_prev, 0.0) - 1.0 AS value_mom_change",
-        f"value / nullif({year_case(lambda n: f'_back{n}')}, 0.0) - 1.0 AS value_yoy_change",
-        f"{year_case(rolling)} AS value_rolling_12m",
+        f"value / nullif({by_frequency(lambda n: f'_back{n}')}, 0.0) - 1.0 AS value_yoy_change",
+        f"CASE WHEN {count} >= {MIN_ROLLING_VALUES} THEN (_start.total + coalesce(_before.total, 0.0)) / {count} END "
+        "AS value_rolling_12m",
     )
 
 

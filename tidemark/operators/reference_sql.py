@@ -149,107 +149,6 @@ kept AS (
     SELECT * FROM staged WHERE NOT is_gap AND NOT is_anomaly
 )"""
 
-# The four category pivots joined on date.
-PANEL_CTE = STAGED_CTE + r""",
-labor AS (
-    SELECT observation_date,
-        max(CASE WHEN series_id = 'UNRATE' THEN value END) AS unemployment_rate,
-        max(CASE WHEN series_id = 'PAYEMS' THEN value END) AS nonfarm_payrolls,
-        max(CASE WHEN series_id = 'JTSJOL' THEN value END) AS job_openings,
-        max(CASE WHEN series_id = 'UNRATE' THEN value_yoy_pct_change END) AS unemployment_yoy
-    FROM kept WHERE category = 'labor' GROUP BY 1
-),
-inflation AS (
-    SELECT observation_date,
-        max(CASE WHEN series_id = 'CPIAUCSL' THEN value END) AS cpi,
-        max(CASE WHEN series_id = 'PCEPI' THEN value END) AS pce,
-        max(CASE WHEN series_id = 'CPILFESL' THEN value END) AS core_cpi,
-        max(CASE WHEN series_id = 'CPIAUCSL' THEN value_yoy_pct_change END) AS cpi_yoy,
-        max(CASE WHEN series_id = 'PCEPI' THEN value_yoy_pct_change END) AS pce_yoy
-    FROM kept WHERE category = 'inflation' GROUP BY 1
-),
-monetary AS (
-    SELECT observation_date,
-        max(CASE WHEN series_id = 'FEDFUNDS' THEN value END) AS fed_funds_rate,
-        max(CASE WHEN series_id = 'M2SL' THEN value END) AS m2_money_supply,
-        max(CASE WHEN series_id = 'M2SL' THEN value_yoy_pct_change END) AS m2_yoy_growth
-    FROM kept WHERE category = 'monetary' GROUP BY 1
-),
-yields AS (
-    SELECT date_trunc('month', observation_date)::DATE AS observation_date,
-        avg(CASE WHEN series_id = 'DGS10' THEN value END) AS treasury_10y_avg,
-        avg(CASE WHEN series_id = 'DGS2' THEN value END) AS treasury_2y_avg,
-        avg(CASE WHEN series_id = 'T10Y2Y' THEN value END) AS yield_spread_10y2y_avg,
-        coalesce(avg(CASE WHEN series_id = 'T10Y2Y' THEN value END) < 0, false) AS yield_curve_inverted
-    FROM kept WHERE category = 'yield' GROUP BY 1
-),
-macro AS (
-    SELECT coalesce(l.observation_date, i.observation_date, m.observation_date, y.observation_date)
-               AS observation_date,
-        unemployment_rate, nonfarm_payrolls, job_openings, unemployment_yoy,
-        cpi, pce, core_cpi, cpi_yoy, pce_yoy, fed_funds_rate, m2_money_supply, m2_yoy_growth,
-        treasury_10y_avg, treasury_2y_avg, yield_spread_10y2y_avg,
-        coalesce(yield_curve_inverted, false) AS yield_curve_inverted,
-        fed_funds_rate - cpi_yoy * 100 AS real_fed_funds_rate,
-        (SELECT max(fetched_at) FROM observations) AS loaded_at
-    FROM labor l
-    FULL OUTER JOIN inflation i ON l.observation_date = i.observation_date
-    FULL OUTER JOIN monetary m ON coalesce(l.observation_date, i.observation_date) = m.observation_date
-    FULL OUTER JOIN yields y
-        ON coalesce(l.observation_date, i.observation_date, m.observation_date) = y.observation_date
-)"""
-
-# Recession tags, labels, moving averages, year-ago deltas and rounded rates.
-DASHBOARD_CTE = PANEL_CTE + r""",
-periods AS (
-    SELECT * FROM (VALUES
-        (DATE '2001-03-01', DATE '2001-11-01', 'Dot-com recession'),
-        (DATE '2007-12-01', DATE '2009-06-01', 'Great Financial Crisis'),
-        (DATE '2020-02-01', DATE '2020-04-01', 'COVID-19 recession')
-    ) t(recession_start, recession_end, recession_name)
-),
-tagged AS (
-    SELECT m.*, p.recession_name, p.recession_start IS NOT NULL AS in_recession
-    FROM macro m LEFT JOIN periods p ON m.observation_date BETWEEN p.recession_start AND p.recession_end
-),
-dashboard AS (
-    SELECT observation_date,
-        year(observation_date)::INTEGER AS observation_year,
-        month(observation_date)::INTEGER AS observation_month,
-        strftime(observation_date, '%Y-%m') AS year_month,
-        in_recession, recession_name,
-        CASE WHEN in_recession THEN 'Recession'
-             WHEN unemployment_rate < 4.5 AND cpi_yoy > 0.015 AND yield_spread_10y2y_avg > 0 THEN 'Expansion'
-             WHEN unemployment_rate >= 4.5 AND cpi_yoy < 0.02 THEN 'Slowdown'
-             ELSE 'Uncertain' END AS business_cycle_phase,
-        unemployment_rate,
-        avg(unemployment_rate) OVER (o ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS unemployment_3m_avg,
-        CASE WHEN unemployment_rate < lag(unemployment_rate, 3) OVER o THEN 'Improving'
-             WHEN unemployment_rate > lag(unemployment_rate, 3) OVER o THEN 'Deteriorating'
-             ELSE 'Stable' END AS labor_market_trend,
-        lag(unemployment_rate, 12) OVER o AS unemployment_rate_1y_ago,
-        round(printf('%.14e', unemployment_rate - lag(unemployment_rate, 12) OVER o)::DECIMAL(38, 18), 2)::DOUBLE
-            AS unemployment_yoy_delta,
-        nonfarm_payrolls, job_openings, fed_funds_rate,
-        lag(fed_funds_rate, 12) OVER o AS fed_funds_rate_1y_ago,
-        round(printf('%.14e', fed_funds_rate - lag(fed_funds_rate, 12) OVER o)::DECIMAL(38, 18), 2)::DOUBLE
-            AS fed_funds_yoy_delta,
-        real_fed_funds_rate, m2_money_supply,
-        round(printf('%.14e', m2_yoy_growth * 100)::DECIMAL(38, 18), 2)::DOUBLE AS m2_yoy_pct,
-        cpi, core_cpi, pce,
-        round(printf('%.14e', cpi_yoy * 100)::DECIMAL(38, 18), 2)::DOUBLE AS cpi_yoy_pct,
-        round(printf('%.14e', pce_yoy * 100)::DECIMAL(38, 18), 2)::DOUBLE AS pce_yoy_pct,
-        avg(cpi_yoy) OVER (o ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS inflation_3m_avg,
-        CASE WHEN cpi_yoy < lag(cpi_yoy, 3) OVER o THEN 'Decelerating'
-             WHEN cpi_yoy > lag(cpi_yoy, 3) OVER o THEN 'Accelerating'
-             ELSE 'Stable' END AS inflation_trend,
-        treasury_10y_avg, treasury_2y_avg,
-        round(printf('%.14e', yield_spread_10y2y_avg)::DECIMAL(38, 18), 3)::DOUBLE AS yield_spread_10y2y,
-        yield_curve_inverted, loaded_at
-    FROM tagged
-    WINDOW o AS (ORDER BY observation_date)
-)"""
-
 
 def _with(cte: str, select: str) -> str:
     return f"WITH {cte.strip()}\n{select}"
@@ -290,50 +189,6 @@ GROUP BY c.series_id, p.input_rows""")
 STAGE_CLEANED_SQL = _with(STAGED_CTE, "SELECT * FROM staged")
 QUALITY_FILTER_SQL = _with(STAGED_CTE, """
 SELECT series_id, observation_date, value, category, value_yoy_pct_change FROM kept""")
-PIVOT_LABOR_SQL = _with(PANEL_CTE, "SELECT * FROM labor")
-PIVOT_INFLATION_SQL = _with(PANEL_CTE, "SELECT * FROM inflation")
-PIVOT_MONETARY_SQL = _with(PANEL_CTE, "SELECT * FROM monetary")
-YIELD_MONTHLY_SQL = _with(PANEL_CTE, "SELECT * FROM yields")
-ALIGN_INDICATORS_SQL = _with(PANEL_CTE, """
-SELECT observation_date, unemployment_rate, cpi_yoy, fed_funds_rate, yield_spread_10y2y_avg,
-       yield_curve_inverted, real_fed_funds_rate FROM macro""")
-MACRO_INDICATORS_SQL = _with(PANEL_CTE, "SELECT * FROM macro")
-ECONOMIC_DASHBOARD_SQL = _with(DASHBOARD_CTE, "SELECT * FROM dashboard")
-TAG_RECESSIONS_SQL = _with(DASHBOARD_CTE, """
-SELECT observation_date, in_recession, recession_name, business_cycle_phase FROM dashboard""")
-MOVING_AVERAGES_SQL = _with(DASHBOARD_CTE, """
-SELECT observation_date, unemployment_3m_avg, inflation_3m_avg FROM dashboard""")
-TREND_LABELS_SQL = _with(DASHBOARD_CTE, """
-SELECT observation_date, labor_market_trend, inflation_trend FROM dashboard""")
-YEAR_AGO_DELTA_SQL = _with(DASHBOARD_CTE, """
-SELECT observation_date, unemployment_rate_1y_ago, unemployment_yoy_delta, fed_funds_rate_1y_ago,
-       fed_funds_yoy_delta FROM dashboard""")
-STORY_DATASET_SQL = _with(DASHBOARD_CTE, """
-SELECT observation_date, in_recession, recession_name, unemployment_rate, unemployment_3m_avg, cpi_yoy_pct,
-       fed_funds_rate, real_fed_funds_rate, yield_spread_10y2y FROM dashboard""")
-INVERSION_MONTHS_SQL = _with(DASHBOARD_CTE, """
-SELECT observation_date, yield_spread_10y2y,
-       CASE WHEN yield_spread_10y2y < 0 THEN 'inverted' ELSE 'normal' END AS curve
-FROM dashboard WHERE yield_spread_10y2y IS NOT NULL""")
-LATEST_ROWS_SQL = _with(DASHBOARD_CTE, """
-SELECT observation_date, business_cycle_phase, unemployment_rate, cpi_yoy_pct, yield_spread_10y2y
-FROM dashboard ORDER BY observation_date DESC LIMIT 3""")
-DASHBOARD_PROFILE_SQL = _with(DASHBOARD_CTE, """
-SELECT count(*) AS months, min(observation_date) AS first_date, max(observation_date) AS last_date,
-       count(*) FILTER (WHERE in_recession) AS recession_months,
-       count(*) FILTER (WHERE yield_curve_inverted) AS inverted_months
-FROM dashboard""")
-RECESSION_EPISODES_SQL = _with(DASHBOARD_CTE, """
-SELECT min(observation_date) AS episode_start,
-       last_day(max(observation_date) + INTERVAL 1 DAY)::DATE AS episode_end,
-       count(*) AS month_count
-FROM (
-    SELECT observation_date, sum(CASE WHEN step IS NULL OR step > 50 THEN 1 ELSE 0 END)
-               OVER (ORDER BY observation_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
-    FROM (SELECT observation_date,
-                 observation_date - lag(observation_date) OVER (ORDER BY observation_date) AS step
-          FROM dashboard WHERE in_recession))
-GROUP BY episode""")
 SERIES_FINGERPRINT_SQL = _with(LATEST_CTE, """
 SELECT series_id,
        sha256('date,value' || chr(10) || string_agg(line, '' ORDER BY line)) AS hash,
@@ -445,12 +300,7 @@ SELECT * FROM parsed
 WHERE series_id IN (SELECT series_id FROM series_registry) AND date >= DATE '2000-01-01'""")
 WRITE_RAW_BY_SERIES_SQL = PARSE_OBSERVATIONS_SQL
 LOAD_WAREHOUSE_SQL = CLEAN_ALL_SERIES_SQL
-PUBLISH_LAYERS_SQL = _with(DASHBOARD_CTE, """
-SELECT observation_date, business_cycle_phase, unemployment_rate FROM dashboard""")
-FULL_REFRESH_SQL = ECONOMIC_DASHBOARD_SQL
 STREAM_LATEST_VALUES_SQL = DEDUP_LATEST_SQL
-STREAM_MONTHLY_YIELD_SQL = YIELD_MONTHLY_SQL
-
 SUMMARIZE_REVISIONS_SQL = _with(REVISION_PAIRS_CTE, """
 SELECT s.series_id,
        count(r.date) AS revision_count,
@@ -601,27 +451,6 @@ FROM parsed p JOIN latest l ON p.series_id = l.series_id AND p.date = l.date
 GROUP BY p.series_id, p.date
 HAVING count(DISTINCT p.value) >= 2""")
 
-INDICATOR_COVERAGE_SQL = _with(PANEL_CTE, """
-SELECT indicator, year, count(*) AS rows, count(value) AS with_value, count(*) - count(value) AS missing
-FROM (
-    SELECT 'unemployment_rate' AS indicator, year(observation_date) AS year, unemployment_rate AS value FROM macro
-    UNION ALL SELECT 'nonfarm_payrolls' AS indicator, year(observation_date) AS year, nonfarm_payrolls AS value FROM macro
-    UNION ALL SELECT 'job_openings' AS indicator, year(observation_date) AS year, job_openings AS value FROM macro
-    UNION ALL SELECT 'unemployment_yoy' AS indicator, year(observation_date) AS year, unemployment_yoy AS value FROM macro
-    UNION ALL SELECT 'cpi' AS indicator, year(observation_date) AS year, cpi AS value FROM macro
-    UNION ALL SELECT 'pce' AS indicator, year(observation_date) AS year, pce AS value FROM macro
-    UNION ALL SELECT 'core_cpi' AS indicator, year(observation_date) AS year, core_cpi AS value FROM macro
-    UNION ALL SELECT 'cpi_yoy' AS indicator, year(observation_date) AS year, cpi_yoy AS value FROM macro
-    UNION ALL SELECT 'pce_yoy' AS indicator, year(observation_date) AS year, pce_yoy AS value FROM macro
-    UNION ALL SELECT 'fed_funds_rate' AS indicator, year(observation_date) AS year, fed_funds_rate AS value FROM macro
-    UNION ALL SELECT 'm2_money_supply' AS indicator, year(observation_date) AS year, m2_money_supply AS value FROM macro
-    UNION ALL SELECT 'm2_yoy_growth' AS indicator, year(observation_date) AS year, m2_yoy_growth AS value FROM macro
-    UNION ALL SELECT 'treasury_10y_avg' AS indicator, year(observation_date) AS year, treasury_10y_avg AS value FROM macro
-    UNION ALL SELECT 'treasury_2y_avg' AS indicator, year(observation_date) AS year, treasury_2y_avg AS value FROM macro
-    UNION ALL SELECT 'yield_spread_10y2y_avg' AS indicator, year(observation_date) AS year, yield_spread_10y2y_avg AS value FROM macro
-)
-GROUP BY indicator, year""")
-
 REVISION_LAG_SQL = _with(PARSED_CTE + r""",
 history AS (
     SELECT series_id, date, count(DISTINCT realtime_start) AS vintages,
