@@ -95,6 +95,8 @@ def test_similar_sets_share_a_key():
             common = len(np.intersect1d(one, other))
             if 100 * common >= 80 * (len(one) + len(other) - common) and common < max(len(one), len(other)):
                 assert len(np.intersect1d(jaccard_join.index_keys(one, 80), jaccard_join.index_keys(other, 80)))
+                counts = [np.frombuffer(jaccard_join.cell_counts(s), dtype=np.uint8).astype(int) for s in (one, other)]
+                assert np.abs(counts[0] - counts[1]).sum() <= len(one) + len(other) - 2 * common
                 assert jaccard_join.may_link(len(one), jaccard_join.sketch(one), len(other), jaccard_join.sketch(other), 80)
 
 

@@ -34,7 +34,7 @@ from tidemark.llm.storage import Workspace
 
 BAND_RATIO = 1.25
 COSTLY = 1
-FIXED_CELLS = 512
+COUNTED_CELLS = 256
 
 
 @lru_cache(maxsize=None)
@@ -82,13 +82,23 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
-def sketch(shingles: np.ndarray, cells: int | None = None) -> bytes:
-    """One bit for each hash cell, set where an odd number of shingles fall; by default with at least as many cells as shingles."""
-    cells = cells or 1 << max(6, int(len(shingles)).bit_length())
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each hash cell, set where an odd number of shingles fall; there are at least as many cells as shingles."""
+    cells = 1 << max(6, int(len(shingles)).bit_length())
     odd = np.bincount((mix(shingles) % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def cell_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``COUNTED_CELLS`` hash cells, one byte each, so at most 255.
+
+    The counts of two sets differ by no more than the shingles that only one of
+    them has.  At this fixed size, counts tell large sets apart far better than bits.
+    """
+    counts = np.bincount((mix(shingles) % np.uint64(COUNTED_CELLS)).astype(np.int64), minlength=COUNTED_CELLS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _fold(bits: bytes, cells: int) -> int:
     """Sketch with ``cells`` cells made from one with as many or more."""
     value, size = int.from_bytes(bits, "little"), 8 * len(bits)
@@ -123,8 +133,8 @@ def _describe(width: int):
             sets = [shingle_set(text, width) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array(map(sketch, sets), pa.binary()), pa.array([sketch(s, FIXED_CELLS) for s in sets], pa.binary())],
-                ["doc_id", "n_shingles", "digest", "sketch", "bits"])
+                 pa.array(map(sketch, sets), pa.binary()), pa.array(map(cell_counts, sets), pa.binary())],
+                ["doc_id", "n_shingles", "digest", "sketch", "counts"])
 
     return describe
 
@@ -158,13 +168,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _apart(percent: int):
-    """For rows sorted by key and component: pairs that share a key but not a component and whose sketches agree well enough."""
-    def pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For rows sorted by key and component: pairs that share a key but not a component and whose counts agree well enough."""
+    def pairs(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         start = 0
         for i in range(1, len(ids)):
             start = i if parts[i] != parts[i - 1] else start
             if start:
-                changed = np.bitwise_count(bits[:start] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                changed = (np.maximum(counts[:start], counts[i]) - np.minimum(counts[:start], counts[i])).sum(axis=1, dtype=np.int64)
                 near = ids[:start][changed * (100 + percent) <= (sizes[:start] + sizes[i]) * (100 - percent)]
                 if len(near):
                     yield np.minimum(near, ids[i]), np.maximum(near, ids[i])
@@ -177,8 +187,8 @@ def _apart(percent: int):
                 groups, held = [held], []
             elif batch.num_rows:
                 keys = batch["key"].to_numpy()
-                bits = np.frombuffer(b"".join(batch["bits"].to_pylist()), dtype=np.uint64).reshape(len(keys), -1)
-                columns = [*(batch[c].to_numpy() for c in ("doc_id", "component", "n_shingles")), bits]
+                counts = np.frombuffer(b"".join(batch["counts"].to_pylist()), dtype=np.uint8).reshape(len(keys), -1)
+                columns = [*(batch[c].to_numpy() for c in ("doc_id", "component", "n_shingles")), counts]
                 edges = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
                 for a, b in zip(edges[:-1], edges[1:]):
                     if keys[a] != key:
@@ -228,7 +238,7 @@ def jaccard_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     """
     space = Workspace(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    sets = space.store(texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, digest binary, sketch binary, bits binary"), "sets")
+    sets = space.store(texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, digest binary, sketch binary, counts binary"), "sets")
     classes = space.store(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class")), "classes")
     distinct = texts.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
     keys = distinct.mapInArrow(_index(width, percent), "key long, doc_id long")
@@ -243,12 +253,12 @@ def jaccard_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     members = shared.select("key", "doc_id").union(shared.select("key", F.col("first").alias("doc_id")).distinct())
     placed = members.join(parts, members["doc_id"] == parts["node"], "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    described = placed.join(mixed, "key", "left_semi").join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
-    rest = (described.select("key", "component", "doc_id", "n_shingles", "bits").repartition("key").sortWithinPartitions("key", "component", "doc_id")
+    described = placed.join(mixed, "key", "left_semi").join(sets.select("doc_id", "n_shingles", "counts"), "doc_id")
+    rest = (described.select("key", "component", "doc_id", "n_shingles", "counts").repartition("key").sortWithinPartitions("key", "component", "doc_id")
             .mapInArrow(_apart(percent), "a long, b long").distinct().join(near, ["a", "b"], "left_anti"))
     more = _links(space, texts, sets, rest, width, percent, "more")
     final = connected_components(space, links.union(more), "all")
-    joined = (sets.drop("sketch", "bits").join(classes, "digest", "left")
+    joined = (sets.drop("sketch", "counts").join(classes, "digest", "left")
               .join(final.withColumnRenamed("node", "class"), "class", "left"))
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id"))
 
