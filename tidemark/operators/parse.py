@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import is_iso_date_sql, parse_iso_date_sql, parse_value_sql, parse_vintage_end_sql
-from tidemark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from tidemark.schemas import RAW_COLUMNS
 from tidemark.session import cut_lineage
 
@@ -82,28 +81,27 @@ def accepted_series(landed: DataFrame, registry: DataFrame) -> DataFrame:
     return registry_attributes(registry).join(faults.select("series_id"), "series_id", "inner")
 
 
-def parse_observations(landed: DataFrame, registry: DataFrame,
-                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def parse_observations(landed: DataFrame, registry: DataFrame) -> DataFrame:
     """Typed raw rows of accepted series with catalog category and frequency.
 
     One output row per input row of every accepted series (repeats kept).  The
     accepted-series table has one row per series; it is stored once in the
-    checkpoint folder, counted, and broadcast only within the bound, so the
-    large side is never shuffled for this join when the catalog is small.
+    checkpoint folder, so Spark knows its size when it chooses the join and
+    broadcasts it only when it is small.
     """
     accepted = cut_lineage(accepted_series(landed, registry))
     typed = type_landed(landed).drop("bad_date", "bad_start", "date_text")
-    return typed.join(broadcast_if_small(accepted, max_broadcast_rows), "series_id", "inner").select(*RAW_COLUMNS)
+    return typed.join(accepted, "series_id", "inner").select(*RAW_COLUMNS)
 
 
-def standardize_types(landed: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def standardize_types(landed: DataFrame) -> DataFrame:
     """Typed rows of every series whose dates and vintage starts all parse; no catalog join."""
     good = cut_lineage(
         series_faults(landed)
         .where((F.col("bad_dates") == 0) & (F.col("bad_starts") == 0))
         .select("series_id"))
     typed = type_landed(landed).drop("bad_date", "bad_start", "date_text")
-    return typed.join(broadcast_if_small(good, max_broadcast_rows), "series_id", "left_semi").select(
+    return typed.join(good, "series_id", "left_semi").select(
         "series_id", "date", "value", "realtime_start", "realtime_end", "fetched_at")
 
 

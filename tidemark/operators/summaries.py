@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.calendar import allowed_age_days
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import cut_lineage
 
 # Relative standard deviation of the distinct-count sketches (well inside a 5% bound).
@@ -94,9 +93,9 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, accuracy: int = Q
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
     ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    # One row per group: stored once, then broadcast within the row bound so the
-    # rows of a large group are never shuffled to one task for this join.
-    stats = broadcast_if_small(cut_lineage(stats))
+    # One row per group: stored once, so Spark sees its size and does not shuffle
+    # the rows of a large group to one task for this join.
+    stats = cut_lineage(stats)
     located = vals.join(stats, list(keys), "inner")
     below = (located.where(F.col("_v") < F.col("_lo")).groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_below")))
@@ -119,6 +118,8 @@ def category_month_summary(cleaned: DataFrame) -> DataFrame:
     """Per category and month: series reporting a value and the median year-over-year growth."""
     rows = (cleaned.where(~F.col("is_gap") & ~F.coalesce(F.col("is_anomaly"), F.lit(False)))
             .withColumn("month", F.trunc("date", "month")))
+    # The median reads the rows more than once; stored, they are cleaned only once.
+    rows = cut_lineage(rows.select("category", "month", "series_id", "value", "value_yoy_change"))
     counts = rows.groupBy("category", "month").agg(
         F.count_distinct(F.when(F.col("value").isNotNull(), F.col("series_id"))).alias("series"))
     medians = exact_median(rows, ["category", "month"], "value_yoy_change")

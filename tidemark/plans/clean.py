@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import add_growth, fill_gaps, flag_anomalies
-from tidemark.operators.parse import quarantine_from_faults, series_faults
+from tidemark.operators.parse import quarantine_from_faults
 from tidemark.session import cut_lineage
 from tidemark.operators.vintages import dedup_latest, faults_from_reduced, latest_from_reduced, reduce_landed
 from tidemark.schemas import CLEANED_COLUMNS
@@ -38,6 +38,12 @@ def clean_all_series(landed: DataFrame, registry: DataFrame) -> DataFrame:
     return clean_series(dedup_latest(landed, registry))
 
 
+def clean_with_faults(landed: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows and per-series fault counts from one scan of the landed rows."""
+    reduced = cut_lineage(reduce_landed(landed))
+    return clean_series(latest_from_reduced(reduced, registry)), faults_from_reduced(reduced)
+
+
 def cleaning_counts(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("series_id").agg(
         F.count_if(~F.col("is_gap")).alias("kept_rows"),
@@ -51,10 +57,8 @@ def cleaning_counts(cleaned: DataFrame) -> DataFrame:
 def quality_report(landed: DataFrame, registry: DataFrame, cleaned: DataFrame | None = None,
                    faults: DataFrame | None = None) -> DataFrame:
     """Per accepted series: parsed rows, duplicates dropped, anomalies, gaps, NULL values, clean rows."""
-    if cleaned is None:
-        cleaned = clean_all_series(landed, registry)
-    if faults is None:
-        faults = series_faults(landed)
+    if cleaned is None or faults is None:
+        cleaned, faults = clean_with_faults(landed, registry)
     counts = cleaning_counts(cleaned)
     parsed = faults.select("series_id", F.col("rows").alias("input_rows"))
     return counts.join(parsed, "series_id", "inner").select(

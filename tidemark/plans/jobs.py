@@ -175,7 +175,8 @@ def stale_series(spark: SparkSession, data_dir: str, as_of_date=None) -> DataFra
     """Series whose latest observation is older than their frequency allows on ``as_of_date``."""
     landed, registry = _inputs(spark, data_dir)
     if as_of_date is None:
-        as_of_date = _default_as_of(spark, data_dir)[:10]
+        latest_fetch = _default_as_of(spark, data_dir)
+        as_of_date = latest_fetch and latest_fetch[:10]
     return summaries.stale_series(parse.accepted_date_range(landed, registry), as_of_date)
 
 
@@ -202,8 +203,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scorecard row per catalog series: missing, rejected or ok, with bounds, statistics and counts."""
     landed, registry = _inputs(spark, data_dir)
-    return summaries.series_health(registry, parse.series_faults(landed),
-                                   clean_plan.clean_all_series(landed, registry))
+    cleaned, faults = clean_plan.clean_with_faults(landed, registry)
+    return summaries.series_health(registry, faults, cleaned)
 
 
 def category_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:

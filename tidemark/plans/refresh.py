@@ -38,7 +38,7 @@ def full_refresh(spark: SparkSession, responses: DataFrame, registry: DataFrame,
     if as_of is None:
         as_of = indicators.default_as_of(landed.select("fetched_at"))
     run_ingest(spark, responses, registry, store, run_root=f"{root}/ingest", raw_root=f"{root}/raw",
-               store_root=f"{root}/fingerprints", version=_version_name(as_of))
+               store_root=f"{root}/fingerprints", version=_version_name(as_of), stored_at=as_of)
     written = write_cleaned(spark, landed, registry, f"{root}/clean")
     cleaned = (spark.read.parquet(written["cleaned"]) if "cleaned" in written
                else spark.createDataFrame([], CLEANED))
