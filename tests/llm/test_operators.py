@@ -85,6 +85,15 @@ def test_similar_texts_are_grouped(documents, width, percent):
     assert {tuple(r) for r in got} == jaccard_by_hand(texts(), width, percent)
 
 
+def test_texts_in_pairs_are_marked(spark):
+    texts = spark.range(5000).selectExpr("id - 100 AS doc_id", "string(id) AS text")
+    pairs = spark.range(0, 400, 4).selectExpr("id - 100 AS a", "id + 3000 AS b")
+    got = {r["doc_id"] for r in jaccard_join.marked_texts(texts, pairs).collect()}
+    wanted = {i for r in pairs.collect() for i in r}
+    assert wanted <= got and len(got) < len(wanted) + 20
+    assert jaccard_join.marked_texts(texts, pairs.limit(0)).count() == 0
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(4)
     for size in (2, 5, 9, 17, 40, 150, 700):

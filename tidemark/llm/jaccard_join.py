@@ -35,6 +35,8 @@ from tidemark.llm.storage import Workspace
 BAND_RATIO = 1.25
 COSTLY = 1
 COUNTED_CELLS = 256
+#: Words of 64 bits in the table that marks the texts to be compared; it is broadcast, so this bounds its size.
+MARK_WORDS = 1 << 20
 
 
 @lru_cache(maxsize=None)
@@ -219,12 +221,28 @@ def _compare(width: int, percent: int):
     return compare
 
 
+def marked_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Texts that stand in a pair, and few others, picked where they are scanned.
+
+    Each id in ``pairs`` sets one of a fixed number of bits.  With very many ids
+    more other texts pass too, which the joins that follow drop.
+    """
+    cell = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * MARK_WORDS))
+    word, bit = F.floor(F.col("cell") / 64), F.expr("shiftleft(1L, int(cell % 64))")
+    marks = (pairs.select(F.explode(F.array("a", "b")).alias("id")).select(cell("id").alias("cell"))
+             .groupBy(word.alias("marked")).agg(F.bit_or(bit).alias("bits")))
+    placed = texts.withColumn("cell", cell("doc_id")).withColumn("word", word).withColumn("bit", bit)
+    found = (F.col("word") == F.col("marked")) & (F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return placed.join(F.broadcast(marks), found, "left_semi").select(*texts.columns)
+
+
 def _links(space: Workspace, texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int, name: str) -> DataFrame:
-    """Those of the candidate pairs that are similar enough.  Sketches rule out most others before texts are moved."""
+    """Those of the candidate pairs that are similar enough.  Sketches rule out most others, and only texts in a pair are moved."""
     small = lambda c: sets.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     likely = space.store(pairs.join(small("a"), "a").join(small("b"), "b").select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b")
                          .mapInArrow(_promising(percent), "a long, b long"), f"likely_{name}")
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+    compared = marked_texts(texts, likely)
+    side = lambda c: compared.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     joined = likely.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
     return space.store(joined.mapInArrow(_compare(width, percent), "a long, b long"), name)
 
