@@ -85,13 +85,15 @@ def test_similar_texts_are_grouped(documents, width, percent):
     assert {tuple(r) for r in got} == jaccard_by_hand(texts(), width, percent)
 
 
-def test_texts_in_pairs_are_marked(spark):
+def test_texts_are_split_by_id(spark):
     texts = spark.range(5000).selectExpr("id - 100 AS doc_id", "string(id) AS text")
-    pairs = spark.range(0, 400, 4).selectExpr("id - 100 AS a", "id + 3000 AS b")
-    got = {r["doc_id"] for r in jaccard_join.marked_texts(texts, pairs).collect()}
-    wanted = {i for r in pairs.collect() for i in r}
-    assert wanted <= got and len(got) < len(wanted) + 20
-    assert jaccard_join.marked_texts(texts, pairs.limit(0)).count() == 0
+    ids = spark.range(0, 800, 4).selectExpr("id - 100 AS a")
+    wanted = {r["a"] for r in ids.collect()}
+    maybe, others = ([r["doc_id"] for r in side.collect()] for side in jaccard_join.split_texts(texts, ids))
+    assert sorted(maybe + others) == list(range(-100, 4900))
+    assert wanted <= set(maybe) and len(maybe) < len(wanted) + 20
+    maybe, others = jaccard_join.split_texts(texts, ids.limit(0))
+    assert (maybe.count(), others.count()) == (0, 5000)
 
 
 def test_similar_sets_share_a_key():

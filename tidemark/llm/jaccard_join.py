@@ -35,7 +35,7 @@ from tidemark.llm.storage import Workspace
 BAND_RATIO = 1.25
 COSTLY = 1
 COUNTED_CELLS = 256
-#: Words of 64 bits in the table that marks the texts to be compared; it is broadcast, so this bounds its size.
+#: Words of 64 bits in the table that marks ids; it is broadcast, so this bounds its size.
 MARK_WORDS = 1 << 20
 
 
@@ -221,19 +221,19 @@ def _compare(width: int, percent: int):
     return compare
 
 
-def marked_texts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Texts that stand in a pair, and few others, picked where they are scanned.
+def split_texts(texts: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts that may have one of ``ids``, and those that surely have none, told apart where they are scanned.
 
-    Each id in ``pairs`` sets one of a fixed number of bits.  With very many ids
-    more other texts pass too, which the joins that follow drop.
+    Each id sets one of a fixed number of bits.  With very many ids more other
+    texts land on the first side, which the joins that follow drop.
     """
     cell = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * MARK_WORDS))
     word, bit = F.floor(F.col("cell") / 64), F.expr("shiftleft(1L, int(cell % 64))")
-    marks = (pairs.select(F.explode(F.array("a", "b")).alias("id")).select(cell("id").alias("cell"))
-             .groupBy(word.alias("marked")).agg(F.bit_or(bit).alias("bits")))
-    placed = texts.withColumn("cell", cell("doc_id")).withColumn("word", word).withColumn("bit", bit)
+    marks = ids.toDF("id").select(cell("id").alias("cell")).groupBy(word.alias("marked")).agg(F.bit_or(bit).alias("bits"))
+    placed = texts.where("doc_id IS NOT NULL").withColumn("cell", cell("doc_id")).withColumn("word", word).withColumn("bit", bit)
     found = (F.col("word") == F.col("marked")) & (F.col("bits").bitwiseAND(F.col("bit")) != 0)
-    return placed.join(F.broadcast(marks), found, "left_semi").select(*texts.columns)
+    side = lambda how: placed.join(F.broadcast(marks), found, how).select(*texts.columns)
+    return side("left_semi"), side("left_anti")
 
 
 def _links(space: Workspace, texts: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int, name: str) -> DataFrame:
@@ -241,7 +241,7 @@ def _links(space: Workspace, texts: DataFrame, sets: DataFrame, pairs: DataFrame
     small = lambda c: sets.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     likely = space.store(pairs.join(small("a"), "a").join(small("b"), "b").select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b")
                          .mapInArrow(_promising(percent), "a long, b long"), f"likely_{name}")
-    compared = marked_texts(texts, likely)
+    compared, _ = split_texts(texts, likely.select(F.explode(F.array("a", "b"))))
     side = lambda c: compared.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     joined = likely.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
     return space.store(joined.mapInArrow(_compare(width, percent), "a long, b long"), name)
@@ -258,7 +258,10 @@ def jaccard_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     texts = documents.select("doc_id", "text")
     sets = space.store(texts.mapInArrow(_describe(width), "doc_id long, n_shingles long, digest binary, sketch binary, counts binary"), "sets")
     classes = space.store(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class")), "classes")
-    distinct = texts.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
+    firsts = classes.select(F.col("class").alias("doc_id"))
+    # Only texts that may be copies have to meet the classes; all others are indexed where they are scanned.
+    doubtful, single = split_texts(texts, sets.where("n_shingles > 0").select("doc_id").join(firsts, "doc_id", "left_anti"))
+    distinct = single.union(doubtful.join(firsts, "doc_id", "left_semi"))
     keys = distinct.mapInArrow(_index(width, percent), "key long, doc_id long")
     shared = space.store(keys.repartition("key").sortWithinPartitions("key", "doc_id")
                          .mapInArrow(_neighbours, "key long, doc_id long, first long, previous long"), "shared")
