@@ -155,6 +155,22 @@ def test_pages_lose_their_frame(spark):
     assert got == {i: f"Title {i}\nFirst bold {i}\nCafé <{i}>" for i in range(15)} | {90: "", 91: "", 92: "plain & text"}
 
 
+def extracted(spark, pages):
+    """Texts of made-up pages of one host."""
+    rows = [(i, f"http://one.example/{i}", html) for i, html in enumerate(pages)]
+    found = wrappers.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_templates_of_one_host_are_told_apart(spark):
+    kinds = ["article", "article", "article", "div", "main"]
+    pages = [f"<html><body><nav><ul><li>Home</ul></nav><{kinds[i % 5]}><h1>Title {i}</h1><p>{prose(i, 30)}</p></{kinds[i % 5]}><footer>f</footer></body></html>"
+             for i in range(20)]
+    # Replies that are longer than the article do not take its place.
+    pages.append(f"<html><body><article><p>{prose(50, 30)}</p></article><div><p>{prose(51, 50)}</p></div></body></html>")
+    assert extracted(spark, pages) == [f"Title {i}\n{prose(i, 30)}" for i in range(20)] + [prose(50, 30)]
+
+
 def test_buckets_waste_least():
     lengths, counts = np.array([1, 2, 5, 6, 9]), np.array([9, 1, 4, 4, 2])
     waste = lambda ends: sum(c * (min(e for e in ends if e >= n) - n) for n, c in zip(lengths, counts))

@@ -1,17 +1,15 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template.  Their trees are aligned by simple
-tree matching, and what the aligned places hold tells the template from the
-content: a place with the same text on every page belongs to the template, and
-the article is where most of the varying text lies.
+Pages of one host come from a few templates.  Their trees are grouped by the place
+that holds most of the text, which is where the article is.  What the pages of a
+group hold there tells the template from the content: a block that they share
+belongs to the template.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,6 +34,8 @@ CONTAINERS = frozenset("article body div main section td tr table tbody html".sp
 #: Pages of one host that must agree before a text counts as part of the template.
 LEAST_PAGES = 10
 MAIN_SHARE = 0.5
+#: Share of a page's text that a place beside its main place needs to be taken for the article.
+BESIDE_SHARE = 0.25
 
 
 class PageReader(HTMLParser):
@@ -103,55 +103,21 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     return reader.blocks
 
 
-Tree = tuple[str, tuple["Tree", ...]]
-
-
-@lru_cache(maxsize=4096)
-def _tree(skeleton: str) -> Tree:
-    """Tree of a page from its distinct block paths, which a line break separates."""
-    root: dict = {}
-    for path in skeleton.split("\n"):
-        at = root
-        for part in path.split("/"):
-            at = at.setdefault(part, {})
-    build = lambda name, below: (name, tuple(build(k, v) for k, v in below.items()))
-    return build("", root)
-
-
-def _match(a: Tree, b: Tree, at_a: str, at_b: str) -> tuple[int, dict[str, str]]:
-    """Size of the largest order-preserving match of two trees whose roots agree, and the paths it pairs."""
-    if a[0] != b[0]:
-        return 0, {}
-    rows = [[(0, {})] * (len(b[1]) + 1)]
-    for x in a[1]:
-        row = [(0, {})]
-        for j, y in enumerate(b[1]):
-            best = max(rows[-1][j + 1], row[j], key=lambda m: m[0])
-            size, pairs = _match(x, y, f"{at_a}/{x[0]}", f"{at_b}/{y[0]}")
-            if size and rows[-1][j][0] + size > best[0]:
-                best = (rows[-1][j][0] + size, rows[-1][j][1] | pairs)
-            row.append(best)
-        rows.append(row)
-    return rows[-1][-1][0] + 1, {at_a: at_b} | rows[-1][-1][1]
-
-
-@lru_cache(maxsize=4096)
-def align(skeleton: str, wrapper: str) -> dict[str, str]:
-    """Path in the host's wrapper for each matched path of a page."""
-    return {a[1:]: b[1:] for a, b in _match(_tree(skeleton), _tree(wrapper), "", "")[1].items()}
-
-
-def _is_frame(path: str) -> bool:
-    """Whether a path leads through page furniture.  A header inside an article counts as part of the article."""
-    parts = [part.split(".") for part in path.split("/")]
+def _is_frame(path: str, main: str = "") -> bool:
+    """Whether a path leads through page furniture below ``main``.  A header inside an article counts as part of the article."""
     inside = False
-    for tag, *words in parts:
-        if words or tag in FRAME and not (inside and tag == "header"):
+    for depth, part in enumerate(path.split("/")):
+        tag, *words = part.split(".")
+        if depth >= len(main.split("/")) * bool(main) and (words or tag in FRAME and not (inside and tag == "header")):
             return True
         inside = inside or tag in ("article", "main")
     return False
 
 
+def _is_below(path: str, place: str) -> bool:
+    return not place or path == place or path.startswith(f"{place}/")
+
+
 def main_place(sizes: dict[str, int]) -> str:
     """Path of the innermost container that holds most of the text; ``sizes`` has the unlinked characters of each path."""
     total, place = sum(sizes.values()), ""
@@ -169,100 +135,90 @@ def main_place(sizes: dict[str, int]) -> str:
         place = best
 
 
-def _decide(stats: list[dict]) -> str:
-    """Wrapper of one host as JSON: where the article is and which places in it are template."""
-    free = {s["place"]: s["characters"] - s["linked"] for s in stats if not _is_frame(s["place"])}
-    varying = {s["place"] for s in stats if s["least"] != s["most"]}
-    main = main_place(free)
-    inside = [s for s in stats if s["place"] in free and (not main or s["place"] == main or s["place"].startswith(f"{main}/"))]
-    # Copies of one page agree everywhere; only where others vary does a constant text mean template.
-    constant = [s["place"] for s in inside if s["place"] not in varying and s["pages"] >= LEAST_PAGES] if any(s["place"] in varying for s in inside) else []
-    return json.dumps({"main": main, "template": sorted(constant)})
+def fitting_places(sizes: dict[str, int]) -> list[str]:
+    """Places where the article of a page may be: its own main place first, then others that a site's other pages may confirm.
+
+    Those are the places around or in the main place that hold most of the text
+    too, and places beside it with a good part of the text: long replies can
+    outweigh an article.
+    """
+    free = {path: size for path, size in sizes.items() if not _is_frame(path)}
+    main, held = main_place(free), {"": sum(free.values())}
+    for path, size in free.items():
+        parts = path.split("/")
+        for n in range(1, len(parts) + 1):
+            if parts[n - 1].partition(".")[0] in CONTAINERS:
+                place = "/".join(parts[:n])
+                held[place] = held.get(place, 0) + size
+    least = lambda place: MAIN_SHARE if _is_below(place, main) or _is_below(main, place) else BESIDE_SHARE
+    return [main, *sorted(place for place, size in held.items() if place != main and size > least(place) * held[""])]
 
 
 def _host():
     return F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-def _page_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Host, tree and, for each place in it, a hash and the size of its text."""
-    for batch in batches:
-        rows = []
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            places: dict[str, list] = {}
-            for path, text, linked in read_blocks(html or ""):
-                place = places.setdefault(path, [xxhash.xxh3_64(), 0, 0])
-                place[0].update(text.encode() + b"\n")
-                place[1] += len(text)
-                place[2] += linked
-            skeleton = "\n".join(places)
-            rows.extend((host, skeleton, path, h.intdigest() >> 1, size, linked) for path, (h, size, linked) in places.items())
-        types = [pa.string()] * 3 + [pa.int64()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)],
-                                         ["host", "skeleton", "path", "hash", "characters", "linked"])
-
-
-def _map_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [c.to_pylist() for c in (batch["wrapper"], batch["skeleton"], batch["path"])]
-        places = [align(skeleton, wrapper).get(path) for wrapper, skeleton, path in zip(*columns)]
-        yield pa.RecordBatch.from_arrays([*(batch[c] for c in batch.schema.names), pa.array(places, pa.string())],
-                                         [*batch.schema.names, "place"])
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def _parse(with_text: bool):
+    """Reader of pages that adds to each its tree, as a hash of its distinct paths, and its blocks."""
+    fields = [("path", pa.string()), ("hash", pa.int64()), ("text", pa.string()) if with_text else ("size", pa.int64())]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                trees, pages = [], []
+                for html in batch["html"].to_pylist():
+                    blocks = read_blocks(html or "")
+                    trees.append(_hash("\n".join(sorted({path for path, _, _ in blocks}))))
+                    pages.append([(path, _hash(f"{path}\n{text}"), text if with_text else len(text) - linked) for path, text, linked in blocks])
+                names = [name for name in batch.schema.names if name != "html"]
+                blocks = pa.array([[dict(zip(("path", "hash", fields[2][0]), b)) for b in page] for page in pages], pa.list_(pa.struct(fields)))
+                yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(trees, pa.int64()), blocks], [*names, "tree", "blocks"])
+
+    return parse
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host, learnt from all its pages: its tree, the place of the article and the template texts in it.
+    """For each tree of a host, the paths that hold its article and the hashes of template blocks in them.
 
-    The most frequent tree of a host is its wrapper; the places of all other
-    trees are counted where tree matching aligns them with it.  Counts are summed
-    before pages of a host meet, so a host may have any number of pages.
+    Siblings of one name share a path, so two trees match in the paths that they
+    have in common.  Trees of a host form one group if their text lies in the same
+    main place; a tree that fits several groups joins the one with most pages.
+    Everything is summed before pages of a host meet, so a host may have any
+    number of pages and templates.
     """
     space = Workspace(pages.sparkSession)
-    sums = [F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"),
-            F.sum("characters").alias("characters"), F.sum("linked").alias("linked")]
-    found = pages.select(_host().alias("host"), "html").mapInArrow(
-        _page_places, "host string, skeleton string, path string, hash long, characters long, linked long")
-    trees = space.store(found.groupBy("host", "skeleton", "path").agg(
-        F.count(F.lit(1)).alias("pages"), F.min("hash").alias("least"), F.max("hash").alias("most"),
-        F.sum("characters").alias("characters"), F.sum("linked").alias("linked")), "trees")
-    chosen = (trees.groupBy("host", "skeleton").agg(F.max("pages").alias("n")).groupBy("host")
-              .agg(F.max_by("skeleton", F.struct("n", "skeleton")).alias("wrapper")))
-    aligned = trees.join(chosen, "host").select("host", "wrapper", "skeleton", "path", "pages", "least", "most", "characters", "linked")
-    schema = "host string, wrapper string, skeleton string, path string, pages long, least long, most long, characters long, linked long, place string"
-    places = aligned.mapInArrow(_map_places, schema).where("place IS NOT NULL").groupBy("host", "wrapper", "place").agg(*sums)
-    # A wrapper has as many places as one page has.
-    decide = F.udf(lambda stats: _decide([s.asDict() for s in stats]))
-    stats = F.sort_array(F.collect_list(F.struct("place", "pages", "least", "most", "characters", "linked")))
-    return space.store(places.groupBy("host", "wrapper").agg(stats.alias("stats")).select("host", "wrapper", decide("stats").alias("rules")), "wrappers")
-
-
-@lru_cache(maxsize=4096)
-def _kept_paths(skeleton: str, wrapper: str, rules: str) -> frozenset[str]:
-    """Paths of a page that hold content by its host's wrapper."""
-    known, places, kept = json.loads(rules), align(skeleton, wrapper), set()
-    main, template = known["main"], set(known["template"])
-    for path in skeleton.split("\n"):
-        # What the wrapper lacks belongs where its nearest known parent does.
-        near = path
-        while near and near not in places:
-            near = near.rpartition("/")[0]
-        place = places.get(near, "")
-        if not _is_frame(path) and place not in template and (not main or place == main or place.startswith(f"{main}/")):
-            kept.add(path)
-    return frozenset(kept)
-
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for html, wrapper, rules in zip(*(batch[c].to_pylist() for c in ("html", "wrapper", "rules"))):
-            blocks = read_blocks(html or "")
-            if blocks and wrapper is not None:
-                kept = _kept_paths("\n".join(dict.fromkeys(path for path, _, _ in blocks)), wrapper, rules)
-                blocks = [b for b in blocks if b[0] in kept]
-            texts.append("\n".join(text for _, text, _ in blocks))
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
-                                         ["page_id", "url", "text", "n_chars"])
+    read = space.store(pages.select(_host().alias("host"), "html").mapInArrow(
+        _parse(False), "host string, tree long, blocks array<struct<path string, hash long, size long>>"), "blocks")
+    sizes = (read.select("host", "tree", F.posexplode("blocks").alias("at", "block")).groupBy("host", "tree", "block.path")
+             .agg(F.sum("block.size").alias("size"), F.count_if(F.col("at") == 0).alias("pages")))
+    fitting = F.udf(lambda sizes: fitting_places({s["path"]: s["size"] for s in sizes}), "array<string>")
+    # A tree has as many paths as one page has.
+    trees = space.store(sizes.groupBy("host", "tree").agg(F.sum("pages").alias("pages"), F.sort_array(F.collect_list(F.struct("path", "size"))).alias("sizes"))
+                        .select("host", "tree", "pages", F.col("sizes.path").alias("paths"), fitting("sizes").alias("places")), "trees")
+    groups = trees.groupBy("host", F.col("places")[0].alias("main")).agg(F.sum("pages").alias("group_pages"))
+    chosen = (trees.select("host", "tree", "paths", F.explode("places").alias("main")).join(groups, ["host", "main"])
+              .groupBy("host", "tree").agg(F.max_by(F.struct("main", "paths"), F.struct("group_pages", "main")).alias("best")))
+    inside = F.udf(lambda paths, main: [path for path in paths if _is_below(path, main) and not _is_frame(path, main)], "array<string>")
+    kept = space.store(chosen.select("host", "tree", F.xxhash64("host", "best.main").alias("site"), inside("best.paths", "best.main").alias("kept")), "kept")
+    return kept.join(_templates(read.join(kept, ["host", "tree"])), "site", "left").select("host", "tree", "kept", "template")
+
+
+def _inside(blocks: str = "blocks") -> str:
+    return f"filter({blocks}, b -> array_contains(kept, b.path))"
+
+
+def _templates(pages: DataFrame) -> DataFrame:
+    """Hashes of the blocks that every page of a site has, if its pages differ and are not too few."""
+    found = pages.select("site", F.expr(f"array_distinct(transform({_inside()}, b -> b.hash))").alias("hashes")).where("size(hashes) > 0")
+    totals = found.groupBy("site").agg(F.count(F.lit(1)).alias("all"), F.max(F.size("hashes")).alias("most")).where(F.col("all") >= LEAST_PAGES)
+    counts = found.select("site", F.explode("hashes").alias("hash")).groupBy("site", "hash").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.join(totals, "site").where("n = all").groupBy("site").agg(F.collect_list("hash").alias("template"), F.max("most").alias("most"))
+    return common.where("size(template) < most").select("site", "template")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -272,5 +228,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     taken as pages of one site.
     """
     wrappers = induce_wrappers(pages)
-    known = pages.select("page_id", "url", "html", _host().alias("host")).join(wrappers, "host", "left")
-    return known.select("page_id", "url", "html", "wrapper", "rules").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
+    read = pages.select("page_id", "url", _host().alias("host"), "html").mapInArrow(
+        _parse(True), "page_id long, url string, host string, tree long, blocks array<struct<path string, hash long, text string>>")
+    content = F.expr(f"filter({_inside()}, b -> template IS NULL OR NOT array_contains(template, b.hash))")
+    return (read.join(wrappers, ["host", "tree"], "left").select("page_id", "url", F.coalesce(F.array_join(content["text"], "\n"), F.lit("")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
