@@ -171,6 +171,17 @@ def test_templates_of_one_host_are_told_apart(spark):
     assert extracted(spark, pages) == [f"Title {i}\n{prose(i, 30)}" for i in range(20)] + [prose(50, 30)]
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title></head><body class='has-sidebar'><div class='no-sidebar'>{}</div></body></html>",
+    "<html><head><title>t</title><body class=sidebar><nav>n</nav><div class=content>{}</div><div class=comments><p>me</p></div></body></html>",
+    "<html><head><title>t</title></head><body><form id=all><div class='widget'><article>{}</article></div></form><div class=ad>buy</div></body></html>"])
+def test_names_do_not_hide_an_article(spark, page):
+    content = "<header class='entry-header header'><h1>Title {0}</h1></header><p>{1}</p>"
+    if "<article>" not in page:
+        content = f"<article>{content}</article>"
+    assert extracted(spark, [page.format(content.format(i, prose(i, 30))) for i in range(3)]) == [f"Title {i}\n{prose(i, 30)}" for i in range(3)]
+
+
 def test_buckets_waste_least():
     lengths, counts = np.array([1, 2, 5, 6, 9]), np.array([9, 1, 4, 4, 2])
     waste = lambda ends: sum(c * (min(e for e in ends if e >= n) - n) for n, c in zip(lengths, counts))

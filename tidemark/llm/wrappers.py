@@ -22,10 +22,10 @@ from tidemark.llm.storage import Workspace
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
-HIDDEN = frozenset("head script style noscript template iframe object svg math canvas audio video".split())
+HIDDEN = frozenset("title script style noscript template iframe object svg math canvas audio video".split())
 #: Elements that frame an article but are never part of it.
 FRAME = frozenset("nav header footer aside form menu dialog button select textarea fieldset".split())
-#: Class and id words of page furniture, adverts, notices and reader comments.
+#: Class names, ids and roles of page furniture, adverts, notices and reader comments.
 FRAME_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
                         "masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
                         "sponsored subscribe toolbar widget".split())
@@ -65,13 +65,14 @@ class PageReader(HTMLParser):
             self.links += tag == "a"
             if tag == "br":
                 self.text.append(" ")
-        elif not self.hidden:
+        elif not self.hidden and tag != "head":
+            # A head may lack its end tag, so what is hidden in it is hidden by itself.
             self.end_block()
             if self.path and self.path[-1].partition(".")[0] == "p":
                 self.path.pop()
             if tag not in VOID:
-                words = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-                self.path.append(".".join([tag, *(w for w in words if w in FRAME_WORDS)]))
+                names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+                self.path.append(".".join([tag, *(n for n in names if n in FRAME_WORDS and tag not in ("html", "body"))]))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -108,7 +109,7 @@ def _is_frame(path: str, main: str = "") -> bool:
     inside = False
     for depth, part in enumerate(path.split("/")):
         tag, *words = part.split(".")
-        if depth >= len(main.split("/")) * bool(main) and (words or tag in FRAME and not (inside and tag == "header")):
+        if depth >= len(main.split("/")) * bool(main) and (words or tag in FRAME) and not (inside and tag == "header"):
             return True
         inside = inside or tag in ("article", "main")
     return False
@@ -118,9 +119,38 @@ def _is_below(path: str, place: str) -> bool:
     return not place or path == place or path.startswith(f"{place}/")
 
 
-def main_place(sizes: dict[str, int]) -> str:
-    """Path of the innermost container that holds most of the text; ``sizes`` has the unlinked characters of each path."""
-    total, place = sum(sizes.values()), ""
+def _wrapped(sizes: dict[str, int]) -> str:
+    """Path of the innermost element that is named like furniture, or is a form, but holds the article; empty if there is none.
+
+    It has most of the text, and the page's article or first heading is in it.
+    Without such a sign, next to no text may lie outside.
+    """
+    place, total = "", sum(sizes.values())
+    while True:
+        free, frames = {}, {}
+        for path, size in sizes.items():
+            if _is_below(path, place):
+                parts = path.split("/")
+                ends = ("/".join(parts[:n]) for n in range(1, len(parts) + 1))
+                frame = next((end for end in ends if not _is_below(place, end) and _is_frame(end, place)), "")
+                if not frame:
+                    free[path] = size
+                elif frame.rpartition("/")[2].partition(".")[0] not in FRAME - {"form"}:
+                    frames.setdefault(frame, {})[path] = size
+        best = max(frames, key=lambda frame: sum(frames[frame].values()), default="")
+        inside = frames.get(best, {})
+        has = lambda paths, tags: any(part.partition(".")[0] in tags for path in paths for part in path.split("/"))
+        signs = ("article", "main", "h1")
+        below = [path[len(best):] for path in inside]
+        if (sum(inside.values()) <= MAIN_SHARE * total or has((path[len(place):] for path in free), signs)
+                or not has(below, signs) and not (has(below, ("p",)) and sum(free.values()) < total / 10)):
+            return place
+        place = best
+
+
+def main_place(sizes: dict[str, int], place: str = "") -> str:
+    """Path of the innermost container in ``place`` that holds most of the text; ``sizes`` has the unlinked characters of each path."""
+    total = sum(sizes.values())
     while True:
         below: dict[str, int] = {}
         for path, size in sizes.items():
@@ -142,16 +172,17 @@ def fitting_places(sizes: dict[str, int]) -> list[str]:
     too, and places beside it with a good part of the text: long replies can
     outweigh an article.
     """
-    free = {path: size for path, size in sizes.items() if not _is_frame(path)}
-    main, held = main_place(free), {"": sum(free.values())}
+    wrapped = _wrapped(sizes)
+    free = {path: size for path, size in sizes.items() if _is_below(path, wrapped) and not _is_frame(path, wrapped)}
+    main, held = main_place(free, wrapped), {"": sum(free.values())}
     for path, size in free.items():
         parts = path.split("/")
         for n in range(1, len(parts) + 1):
-            if parts[n - 1].partition(".")[0] in CONTAINERS:
-                place = "/".join(parts[:n])
+            place = "/".join(parts[:n])
+            if _is_below(place, wrapped) and parts[n - 1].partition(".")[0] in CONTAINERS:
                 held[place] = held.get(place, 0) + size
     least = lambda place: MAIN_SHARE if _is_below(place, main) or _is_below(main, place) else BESIDE_SHARE
-    return [main, *sorted(place for place, size in held.items() if place != main and size > least(place) * held[""])]
+    return [main, *sorted(place for place, size in held.items() if place not in ("", main) and size > least(place) * held[""])]
 
 
 def _host():
