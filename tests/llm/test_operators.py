@@ -182,6 +182,21 @@ def test_names_do_not_hide_an_article(spark, page):
     assert extracted(spark, [page.format(content.format(i, prose(i, 30))) for i in range(3)]) == [f"Title {i}\n{prose(i, 30)}" for i in range(3)]
 
 
+@pytest.mark.parametrize("n", [3, 40])
+def test_blocks_that_pages_share_are_template(spark, n):
+    notice = ["Read our letter every week.", "Lisez notre lettre chaque semaine."]
+    page = lambda i: f"<body><article><h1>Title {i}</h1><p>{prose(i, 30)}</p><p>{notice[i % 3 == 2 and n > 3]}</p></article></body>"
+    # One page lacks the notice if there are many, and copies of a page do not make its text a template.
+    pages = [page(i) for i in range(n)] + [page(0)] * n + ["<body><article><p>No notice here.</p></article></body>"] * (n > 3)
+    expected = [f"Title {i}\n{prose(i, 30)}" for i in [*range(n), *[0] * n]] + ["No notice here."] * (n > 3)
+    assert extracted(spark, pages) == expected
+
+
+def test_near_copies_keep_their_text(spark):
+    pages = [f"<body><article><h1>Title</h1><p>{prose(1, 30)}</p><p>{prose(2, 30)}</p><p>Seen {i} times</p></article></body>" for i in range(4)]
+    assert extracted(spark, pages) == [f"Title\n{prose(1, 30)}\n{prose(2, 30)}\nSeen {i} times" for i in range(4)]
+
+
 def test_buckets_waste_least():
     lengths, counts = np.array([1, 2, 5, 6, 9]), np.array([9, 1, 4, 4, 2])
     waste = lambda ends: sum(c * (min(e for e in ends if e >= n) - n) for n, c in zip(lengths, counts))

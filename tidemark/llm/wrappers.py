@@ -31,8 +31,9 @@ FRAME_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "sponsored subscribe toolbar widget".split())
 #: Elements whose start ends an open paragraph, as the HTML standard has it.
 CONTAINERS = frozenset("article body div main section td tr table tbody html".split())
-#: Pages of one host that must agree before a text counts as part of the template.
-LEAST_PAGES = 10
+#: Share of a site's different pages that have a block of the template, and how many pages that must be if there are as many.
+TEMPLATE_SHARE = 0.25
+TEMPLATE_PAGES = 3
 MAIN_SHARE = 0.5
 #: Share of a page's text that a place beside its main place needs to be taken for the article.
 BESIDE_SHARE = 0.25
@@ -244,23 +245,32 @@ def _inside(blocks: str = "blocks") -> str:
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """Hashes of the blocks that every page of a site has, if its pages differ and are not too few."""
-    found = pages.select("site", F.expr(f"array_distinct(transform({_inside()}, b -> b.hash))").alias("hashes")).where("size(hashes) > 0")
-    totals = found.groupBy("site").agg(F.count(F.lit(1)).alias("all"), F.max(F.size("hashes")).alias("most")).where(F.col("all") >= LEAST_PAGES)
-    counts = found.select("site", F.explode("hashes").alias("hash")).groupBy("site", "hash").agg(F.count(F.lit(1)).alias("n"))
-    common = counts.join(totals, "site").where("n = all").groupBy("site").agg(F.collect_list("hash").alias("template"), F.max("most").alias("most"))
-    return common.where("size(template) < most").select("site", "template")
+    """Hashes of the blocks that a large share of a site's different pages have.  Exact copies of a page count once.
+
+    A block on two pages or more is needed, so a site of one page has no template.
+    """
+    found = (pages.select("site", F.expr(f"array_sort(array_distinct(transform({_inside()}, b -> b.hash)))").alias("hashes")).where("size(hashes) > 0")
+             .withColumn("page", F.xxhash64("hashes")).dropDuplicates(["site", "page"]))
+    totals = found.groupBy("site").agg(F.count(F.lit(1)).alias("all")).where("all > 1")
+    counts = found.select("site", F.explode("hashes").alias("hash")).groupBy("site", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    least = F.greatest(F.least("all", F.lit(TEMPLATE_PAGES)), F.col("all") * TEMPLATE_SHARE)
+    # Pages have few such blocks each, so a site has few as well.
+    return counts.join(totals, "site").where(F.col("n") >= least).groupBy("site").agg(F.collect_list("hash").alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page: its blocks in page order, one to a line.
 
     A NULL or empty html gives an empty text.  Pages without a host in their url are
-    taken as pages of one site.
+    taken as pages of one site.  A page of which template blocks are the larger part,
+    by number and by length, is a near copy of others and keeps them.
     """
     wrappers = induce_wrappers(pages)
     read = pages.select("page_id", "url", _host().alias("host"), "html").mapInArrow(
         _parse(True), "page_id long, url string, host string, tree long, blocks array<struct<path string, hash long, text string>>")
-    content = F.expr(f"filter({_inside()}, b -> template IS NULL OR NOT array_contains(template, b.hash))")
-    return (read.join(wrappers, ["host", "tree"], "left").select("page_id", "url", F.coalesce(F.array_join(content["text"], "\n"), F.lit("")).alias("text"))
+    length = lambda blocks: f"aggregate({blocks}, 0L, (n, b) -> n + length(b.text))"
+    own = f"2 * size(own) >= size(inside) OR 2 * {length('own')} >= {length('inside')}"
+    return (read.join(wrappers, ["host", "tree"], "left").select("page_id", "url", "template", F.expr(_inside()).alias("inside"))
+            .withColumn("own", F.expr("filter(inside, b -> template IS NULL OR NOT array_contains(template, b.hash))"))
+            .select("page_id", "url", F.expr(f"coalesce(array_join(if({own}, own, inside).text, '\n'), '')").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
