@@ -204,13 +204,19 @@ def test_buckets_waste_least():
     assert waste(length_buckets.best_boundaries(lengths, counts, 3)) == best
 
 
-def test_batches_cover_every_word(documents):
-    rows = length_buckets.pack_documents(documents, max_length=100, buckets=4, token_budget=250).collect()
+def test_batches_cover_every_token(spark, documents):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # Made-up texts without spaces have many tokens, too.
+    more = {900: "中文" * 300, 901: "QUJD" * 200}
+    table = documents.select("doc_id", "text").union(spark.createDataFrame(list(more.items()), "doc_id long, text string"))
+    rows = length_buckets.pack_documents(table, max_length=100, buckets=4, token_budget=250).collect()
     covered = Counter()
     for r in rows:
-        covered[r["doc_id"]] += r["n_words"]
-        assert r["n_words"] <= r["padded_length"] and r["batch_row"] < max(1, 250 // r["padded_length"])
-    assert covered == {i: len(re.findall(r"[^\x20\x09-\x0D]+", t)) for i, t in texts() if t and t.strip()}
+        covered[r["doc_id"]] += r["n_tokens"]
+        assert r["n_tokens"] <= r["padded_length"] <= 100 and r["batch_row"] < max(1, 250 // r["padded_length"])
+    assert covered == {i: len(library.encode(t)) for i, t in [*texts(), *more.items()] if t and library.encode(t)}
     assert len({(r["padded_length"], r["batch"], r["batch_row"]) for r in rows}) == len(rows)
 
 

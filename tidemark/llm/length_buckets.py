@@ -1,6 +1,6 @@
 """Packing of texts into training batches with as little padding as possible.
 
-Texts are cut into sequences of at most ``max_length`` words.  The histogram of
+Texts are cut into sequences of at most ``max_length`` tokens.  The histogram of
 all sequence lengths, which has at most ``max_length`` entries, decides the
 bucket lengths by dynamic programming; each bucket is then filled with batches
 of a fixed token budget.
@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.quality_rules import SPACE, SPACE_CLASS
+from tidemark.llm.piece_encoding import count_tokens
 from tidemark.llm.storage import Workspace, number_rows
 
 
@@ -46,31 +46,31 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
     return ends[::-1]
 
 
-def sequences(documents: DataFrame, max_length: int) -> DataFrame:
-    """Spans of at most ``max_length`` words that cover each text: ``doc_id``, ``first_word``, ``n_words``.
+def sequences(documents: DataFrame, max_length: int, model_file: str | None = None) -> DataFrame:
+    """Spans of at most ``max_length`` tokens that cover each text: ``doc_id``, ``first_token``, ``n_tokens``.
 
-    A NULL text, or one without words, has no span.
+    A NULL or empty text has no span.
     """
-    words = F.size(F.split(F.btrim("text", F.lit(SPACE)), f"{SPACE_CLASS}+"))
-    counted = documents.select("doc_id", words.alias("_all")).where(F.length(F.btrim("text", F.lit(SPACE))) > 0)
-    return (counted.select("doc_id", "_all", F.explode(F.sequence(F.lit(0), F.col("_all") - 1, F.lit(max_length))).alias("first_word"))
-            .select("doc_id", F.col("first_word").cast("long"),
-                    F.least(F.col("_all") - F.col("first_word"), F.lit(max_length)).cast("long").alias("n_words")))
+    counted = count_tokens(documents, model_file).withColumnRenamed("n_tokens", "_all").where("_all > 0")
+    return (counted.select("doc_id", "_all", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_all") - 1, F.lit(max_length).cast("long"))).alias("first_token"))
+            .select("doc_id", "first_token", F.least(F.col("_all") - F.col("first_token"), F.lit(max_length)).cast("long").alias("n_tokens")))
 
 
-def pack_documents(documents: DataFrame, max_length: int = 2048, buckets: int = 16, token_budget: int = 65536) -> DataFrame:
+def pack_documents(documents: DataFrame, max_length: int = 2048, buckets: int = 16, token_budget: int = 65536,
+                   model_file: str | None = None) -> DataFrame:
     """One row per sequence: its span, its bucket's padded length, its batch and its row in the batch.
 
     A batch has ``token_budget // padded_length`` rows, at least one.  Only the
-    last batch of a bucket may have fewer.  An empty table gives no rows.
+    last batch of a bucket may have fewer.  An empty table gives no rows.  Tokens are
+    those of the SentencePiece model that ``count_tokens`` takes.
     """
     space = Workspace(documents.sparkSession)
-    spans = space.store(sequences(documents, max_length), "spans")
-    histogram = spans.groupBy("n_words").count().orderBy("n_words").collect()
+    spans = space.store(sequences(documents, max_length, model_file), "spans")
+    histogram = spans.groupBy("n_tokens").count().orderBy("n_tokens").collect()
     ends = best_boundaries(np.array([r[0] for r in histogram]), np.array([r[1] for r in histogram]), buckets)
-    padded = F.array_min(F.filter(F.array(*map(F.lit, ends or [max_length])), lambda end: end >= F.col("n_words")))
+    padded = F.array_min(F.filter(F.array(*map(F.lit, ends or [max_length])), lambda end: end >= F.col("n_tokens")))
     placed = number_rows(spans.withColumn("padded_length", padded.cast("long")), ["padded_length"],
-                         ["doc_id", "first_word", "n_words"], "_place")
+                         ["doc_id", "first_token", "n_tokens"], "_place")
     rows = F.greatest(F.floor(F.lit(token_budget) / F.col("padded_length")), F.lit(1))
-    return placed.select("doc_id", "first_word", "n_words", "padded_length", F.floor(F.col("_place") / rows).alias("batch"),
+    return placed.select("doc_id", "first_token", "n_tokens", "padded_length", F.floor(F.col("_place") / rows).alias("batch"),
                          (F.col("_place") % rows).cast("int").alias("batch_row"))
