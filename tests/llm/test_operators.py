@@ -155,6 +155,13 @@ def test_pages_lose_their_frame(spark):
     assert got == {i: f"Title {i}\nFirst bold {i}\nCafé <{i}>" for i in range(15)} | {90: "", 91: "", 92: "plain & text"}
 
 
+def test_stop_words_count_only_where_they_are_known(spark):
+    text = " ".join(f"слово{i}" for i in range(80))
+    rows = [(i, text, lang) for i, lang in enumerate(["ru", None, "en", "en-GB", "el"])]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 1, 4]
+
+
 def extracted(spark, pages):
     """Texts of made-up pages of one host."""
     rows = [(i, f"http://one.example/{i}", html) for i, html in enumerate(pages)]

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 SPACE = " \t\n\x0b\x0c\r"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 
-#: Frequent function words of English, German, French and Spanish.
+#: Languages whose function words are known, as codes of the column ``lang``.
+STOP_LANGUAGES = ("en", "de", "fr", "es")
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "a", "and", "are", "as", "at", "for", "have", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with",
     "auf", "das", "den", "der", "die", "ein", "eine", "für", "ist", "mit", "nicht", "sich", "und", "von", "zu",
@@ -26,19 +28,23 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """A text passes when ``low <= measure <= high``; ``measure`` is SQL over the counts of ``measure_text``."""
+    """A text passes when ``low <= measure <= high``; ``measure`` is SQL over the counts of ``measure_text``.
+
+    A rule with ``languages`` holds only for texts in one of them.
+    """
 
     name: str
     measure: str
     low: float
     high: float
+    languages: tuple[str, ...] = ()
 
 
 RULES = (
     Rule("mean_word_length", "word_chars / n_words", 2.0, 14.0),
     Rule("symbols_per_word", "n_symbols / n_words", 0.0, 0.1),
     Rule("exclamations_per_word", "n_exclamations / n_words", 0.0, 0.2),
-    Rule("stop_word_share", "n_stop_words / n_words", 0.02, 1.0),
+    Rule("stop_word_share", "n_stop_words / n_words", 0.02, 1.0, STOP_LANGUAGES),
     Rule("repeated_line_share", "n_dup_lines / n_lines", 0.0, 0.5),
 )
 
@@ -93,18 +99,22 @@ def _occurrences(text: Column, others: str) -> Column:
 def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``base_failed`` (too short or too repetitive), ``broken_rules`` (names) and ``kept``.
 
-    A text without words breaks no ratio rule but fails the base rule.
+    A text without words breaks no ratio rule but fails the base rule.  The share of
+    stop words counts only where ``lang`` is a language with a list of them (also
+    with a region, as in en-GB), not where it is another one or NULL.
     """
+    language = F.lower(F.regexp_extract("lang", "^[A-Za-z]*", 0))
     base = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
     broken = F.array_compact(F.array(*(
-        F.when(~F.expr(f"try_divide({r.measure.replace(' / ', ', ')})").between(r.low, r.high), r.name) for r in rules)))
+        F.when((language.isin(*r.languages) if r.languages else F.lit(True))
+               & ~F.expr(f"try_divide({r.measure.replace(' / ', ', ')})").between(r.low, r.high), r.name) for r in rules)))
     return (measured.withColumn("base_failed", base).withColumn("broken_rules", broken)
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)))
 
 
 def document_verdicts(documents: DataFrame) -> DataFrame:
     """Counts and verdict of every document."""
-    return judge(measure_text(documents.select("doc_id", "text"))).drop("text")
+    return judge(measure_text(documents.select("doc_id", "text", "lang"))).drop("text", "lang")
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
@@ -115,6 +125,6 @@ def keep_good(documents: DataFrame) -> DataFrame:
     """
     names = documents.columns
     held = documents.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("_row"))
-    judged = judge(measure_text(held.select("_row", F.col("_row.text").alias("text"))))
+    judged = judge(measure_text(held.select("_row", F.col("_row.text").alias("text"), F.col("_row.lang").alias("lang"))))
     passed = judged.select("_row", F.explode(F.when(F.col("kept"), F.array(F.lit(True)))))
     return passed.select("_row.*")
