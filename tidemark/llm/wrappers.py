@@ -8,7 +8,6 @@ belongs to the template.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
