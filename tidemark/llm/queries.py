@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.jaccard_join import jaccard_groups
 from tidemark.llm.kd_sharding import document_shards
@@ -11,6 +12,7 @@ from tidemark.llm.max_score import nearest_embeddings
 from tidemark.llm.ordinal_quality import document_grades
 from tidemark.llm.piece_encoding import encode_documents
 from tidemark.llm.quality_rules import document_verdicts
+from tidemark.llm.repeated_lines import drop_repeated_lines
 from tidemark.llm.repeated_passages import repeated_passages
 from tidemark.llm.warc import archived_pages
 from tidemark.llm.wrappers import extract_pages
@@ -68,3 +70,9 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding."""
     return nearest_embeddings(_table(spark, folder, "embeddings"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that a document before it has: line counts and a digest of the rest."""
+    kept = drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
