@@ -17,7 +17,7 @@ from tidemark.operators import cleaning, dashboard, fingerprints, indicators, pa
 from tidemark.plans import clean as clean_plan
 from tidemark.plans import ingest as ingest_plan
 from tidemark.schemas import CLEANED, CLEANED_COLUMNS
-from tidemark.session import checkpoint_dir
+from tidemark.session import checkpoint_dir, state_folder
 from tidemark.sources import payloads, warehouse
 from tidemark.sources.presets import DEFAULT_OBSERVATION_START, INDICATOR_CATEGORIES
 from tidemark.sources.tables import (
@@ -399,13 +399,34 @@ def scan_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.scan_metadata(read_responses(spark, data_dir))
 
 
-def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one ingest: manifest first, then raw partitions, then a new fingerprint store version."""
+def ingest_observations(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run one ingest: manifest first, then raw partitions, then a new fingerprint store version.
+
+    With ``store_root`` the fingerprints are kept there: the run compares with the
+    newest version, or with the landed fingerprints while there is none.
+    """
     root = run_folder(spark, "ingest")
+    store = read_fingerprints(spark, data_dir)
+    if store_root:
+        store = fingerprints.read_latest_store(spark, store_root, first=store)
     return ingest_plan.run_ingest(
-        spark, read_responses(spark, data_dir), read_registry(spark, data_dir),
-        read_fingerprints(spark, data_dir), run_root=root, raw_root=f"{root}/raw",
-        store_root=f"{root}/fingerprints", version="v1")
+        spark, read_responses(spark, data_dir), read_registry(spark, data_dir), store,
+        run_root=root, raw_root=f"{root}/raw", store_root=store_root or f"{root}/fingerprints")
+
+
+def ingest_backlog(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest the response days that earlier runs have not finished, in day order; manifest rows of all days.
+
+    The ledger of finished days, the fingerprint store and the raw rows stay in
+    ``store_root``, by default a folder that later runs over ``data_dir`` find again.
+    It is a new one if the landed fingerprints, with which the store begins, have changed.
+    """
+    from tidemark.plans import backlog
+    store = read_fingerprints(spark, data_dir)
+    if store_root is None:
+        begin = store.agg(F.bit_xor(F.xxhash64("series_id", "hash"))).first()[0]
+        store_root = state_folder(spark, "ingest-backlog", data_dir, str(begin))
+    return backlog.ingest_backlog(spark, read_responses(spark, data_dir), read_registry(spark, data_dir), store, store_root)
 
 
 def write_raw_by_series(spark: SparkSession, data_dir: str) -> DataFrame:

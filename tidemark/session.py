@@ -1,7 +1,9 @@
 """Session helpers: building a session for command-line runs and locating the checkpoint folder."""
 
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -39,22 +41,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def cut_lineage(df: DataFrame, spread_keys=None) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Store ``df`` as a Parquet table in the shared checkpoint folder and return the stored copy.
 
     Later stages read the stored table instead of recomputing the plan, and a
     lost executor no longer sends the work back to the original inputs.  A
     written table is used rather than ``DataFrame.checkpoint`` because the
     columnar files are smaller and faster to write and read than serialized rows.
-    With ``spread_keys``, a read-back that packs the files into fewer splits
-    than the cluster has cores is hash-spread on those keys again, for stored
-    tables with few but heavy rows.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/tidemark-stored/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    stored = spark.read.parquet(path)
-    if spread_keys:
-        from tidemark.sources.tables import spread_coarse_scan
-        return spread_coarse_scan(stored, spread_keys)
-    return stored
+    return spark.read.parquet(path)
+
+
+def state_folder(spark: SparkSession, kind: str, *names: str) -> str:
+    """The folder below the shared checkpoint folder where a job finds what its earlier runs over ``names`` left."""
+    return f"{checkpoint_dir(spark)}/tidemark-state/{kind}-{hashlib.sha256('|'.join(names).encode()).hexdigest()[:16]}"
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, empty as long as nothing was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

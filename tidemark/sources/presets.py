@@ -4,6 +4,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import schemas
 
@@ -77,6 +78,12 @@ def default_registry(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(DEFAULT_SERIES, schemas.SERIES_REGISTRY)
 
 
+def catalog_or_default(registry: DataFrame) -> DataFrame:
+    """``registry``, or the default catalog if it has no rows."""
+    missing = registry.agg(F.count(F.lit(1)).alias("listed")).where("listed = 0")
+    return registry.unionByName(default_registry(registry.sparkSession).join(missing, how="left_semi"))
+
+
 def check_periods(periods) -> list:
     """Validate recession periods: start <= end and no two ranges overlap."""
     rows = sorted(list(periods), key=lambda p: p[0])
