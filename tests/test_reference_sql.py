@@ -49,6 +49,12 @@ CASES = {
     "replay_ingest_runs": ref.REPLAY_INGEST_RUNS_SQL,
     "stream_revision_alerts": ref.STREAM_REVISION_ALERTS_SQL,
     "revision_lag": ref.REVISION_LAG_SQL,
+    "build_vintage_table": ref.BUILD_VINTAGE_TABLE_SQL,
+    "realtime_panel": ref.REALTIME_PANEL_SQL,
+    "release_monitor": ref.RELEASE_MONITOR_SQL,
+    "series_revision_rate": ref.SERIES_REVISION_RATE_SQL,
+    "drift_monitor": ref.DRIFT_MONITOR_SQL,
+    "quarterly_dashboard": ref.QUARTERLY_DASHBOARD_SQL,
 }
 
 

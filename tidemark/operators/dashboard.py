@@ -202,3 +202,13 @@ def flag_episodes(rows: DataFrame, flag: str = "in_recession", max_step_days: in
 
 def recession_episodes(dashboard: DataFrame) -> DataFrame:
     return flag_episodes(dashboard, "in_recession")
+
+
+def quarterly_dashboard(rows: DataFrame, columns) -> DataFrame:
+    """Quarterly means of staged rows; ``columns`` names each output, its series and the staged column.
+
+    A quarter has a row if any of the series has one in it; nothing is filled forward.
+    """
+    means = [F.avg(F.when(F.col("series_id") == series, F.col(source))).alias(name) for name, series, source in columns]
+    return (rows.where(F.col("series_id").isin(*{series for _, series, _ in columns}))
+            .groupBy(F.to_date(F.date_trunc("quarter", "observation_date")).alias("quarter")).agg(*means))

@@ -462,3 +462,135 @@ SELECT series_id, count(*) AS dates,
        avg(last_published - date) AS avg_days_to_latest, max(last_published - date) AS max_days_to_latest,
        count(*) FILTER (WHERE vintages > 1) AS revised_dates
 FROM history GROUP BY series_id""")
+
+VERSIONS_CTE = PARSED_CTE + r""",
+vintages AS (
+    SELECT series_id, date, realtime_start, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id, date, realtime_start
+                                     ORDER BY fetched_at DESC, value DESC NULLS LAST) AS rn
+        FROM parsed)
+    WHERE rn = 1
+),
+changes AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w AS changed
+        FROM vintages WINDOW w AS (PARTITION BY series_id, date ORDER BY realtime_start))
+    WHERE changed
+),
+versions AS (
+    SELECT series_id, date, row_number() OVER w AS version, value, realtime_start AS valid_from,
+           lead(realtime_start) OVER w - 1 AS valid_to
+    FROM changes WINDOW w AS (PARTITION BY series_id, date ORDER BY realtime_start)
+)"""
+BUILD_VINTAGE_TABLE_SQL = _with(VERSIONS_CTE, "SELECT * FROM versions")
+REALTIME_PANEL_SQL = _with(VERSIONS_CTE + r""",
+month_ends AS (
+    SELECT series_id, last_day(m::DATE) AS month_end
+    FROM (SELECT series_id, max(fetched_at)::DATE AS stop,
+                 unnest(generate_series(date_trunc('month', min(realtime_start)), max(fetched_at)::DATE, INTERVAL 1 MONTH)) AS m
+          FROM parsed GROUP BY series_id)
+    WHERE last_day(m::DATE) <= stop
+),
+newest AS (
+    SELECT m.series_id, m.month_end, max(v.date) AS last_date, arg_max(v.value, v.date) AS value
+    FROM month_ends m JOIN versions v ON v.series_id = m.series_id AND v.valid_from <= m.month_end
+         AND (v.valid_to IS NULL OR v.valid_to >= m.month_end) AND v.value IS NOT NULL
+    GROUP BY ALL
+)""", """
+SELECT n.series_id, n.month_end, n.last_date, n.value, n.month_end - n.last_date AS age_days, v.value AS latest_value
+FROM newest n JOIN versions v ON v.series_id = n.series_id AND v.date = n.last_date AND v.valid_to IS NULL""")
+
+RELEASE_MONITOR_SQL = _with(PARSED_CTE + r""",
+dates AS (
+    SELECT series_id, any_value(frequency) AS frequency, date, min(realtime_start) - date AS lag_days
+    FROM parsed GROUP BY series_id, date
+),
+steps AS (SELECT series_id, date - lag(date) OVER (PARTITION BY series_id ORDER BY date) AS step FROM dates),
+usual AS (
+    SELECT series_id, step FROM (
+        SELECT series_id, step, row_number() OVER (PARTITION BY series_id ORDER BY count(*) DESC, step) AS rn
+        FROM steps WHERE step IS NOT NULL GROUP BY series_id, step)
+    WHERE rn = 1
+),
+lags AS (
+    SELECT series_id, lag_days FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY lag_days) AS rn, count(*) OVER (PARTITION BY series_id) AS n
+        FROM dates)
+    WHERE rn = (n + 1) // 2
+),
+lasts AS (SELECT series_id, any_value(frequency) AS frequency, max(date) AS last_date, max(fetched_at)::DATE AS last_fetch FROM parsed GROUP BY series_id),
+coming AS (
+    SELECT l.*, g.lag_days,
+        (CASE frequency
+            WHEN 'd' THEN (SELECT min(last_date + i::INT) FROM range(1, 4) t(i) WHERE isodow(last_date + i::INT) < 6)
+            WHEN 'm' THEN (date_trunc('month', last_date) + INTERVAL 1 MONTH)::DATE
+            WHEN 'q' THEN (date_trunc('quarter', last_date) + INTERVAL 3 MONTH)::DATE
+            WHEN 'a' THEN (date_trunc('year', last_date) + INTERVAL 1 YEAR)::DATE
+            ELSE last_date + u.step::INT END)::DATE AS next_date
+    FROM lasts l JOIN lags g USING (series_id) LEFT JOIN usual u USING (series_id)
+)""", """
+SELECT series_id, last_date, next_date, lag_days AS usual_lag_days, next_date + lag_days::INT AS due_date, last_fetch,
+    CASE WHEN next_date IS NULL THEN 'unknown'
+         WHEN next_date + lag_days::INT >= (SELECT max(fetched_at)::DATE FROM observations) THEN 'scheduled'
+         WHEN last_fetch > next_date + lag_days::INT THEN 'late' ELSE 'unfetched' END AS status
+FROM coming""")
+
+SERIES_REVISION_RATE_SQL = _with(PARSED_CTE + r""",
+fetched AS (
+    SELECT series_id, fetched_at, date, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id, fetched_at, date
+                                     ORDER BY realtime_start DESC, value DESC NULLS LAST) AS rn
+        FROM parsed)
+    WHERE rn = 1
+),
+pairs AS (
+    SELECT series_id, fetched_at, lag(fetched_at) OVER (PARTITION BY series_id ORDER BY fetched_at) AS before
+    FROM (SELECT DISTINCT series_id, fetched_at FROM fetched)
+),
+compared AS (
+    SELECT p.series_id, date_trunc('month', p.fetched_at)::DATE AS fetch_month, a.date,
+           coalesce(bool_or(a.value <> b.value), false) AS changed
+    FROM pairs p JOIN fetched a ON a.series_id = p.series_id AND a.fetched_at = p.fetched_at
+         JOIN fetched b ON b.series_id = p.series_id AND b.fetched_at = p.before AND b.date = a.date
+    GROUP BY ALL
+),
+rates AS (
+    SELECT series_id, fetch_month, count(*) AS dates, count(*) FILTER (WHERE changed) AS changed_dates,
+           count(*) FILTER (WHERE changed) / count(*) AS revision_rate
+    FROM compared GROUP BY series_id, fetch_month
+)""", """
+SELECT *, rank() OVER (PARTITION BY fetch_month ORDER BY revision_rate DESC) AS instability_rank FROM rates""")
+
+DRIFT_MONITOR_SQL = _with(CLEANED_CTE + r""",
+growth AS (
+    SELECT series_id, year(date)::INT AS year, value_mom_change AS g FROM cleaned
+    WHERE NOT is_gap AND NOT is_anomaly AND value_mom_change IS NOT NULL
+),
+samples AS (
+    SELECT y.series_id, y.year, o.g, o.year = y.year AS own
+    FROM (SELECT DISTINCT series_id, year FROM growth) y JOIN growth o ON o.series_id = y.series_id AND o.year <= y.year
+),
+shares AS (
+    SELECT series_id, year, own, count(*) FILTER (WHERE own) OVER t AS n, count(*) FILTER (WHERE NOT own) OVER t AS m,
+           count(*) FILTER (WHERE own) OVER u AS own_upto, count(*) FILTER (WHERE NOT own) OVER u AS earlier_upto
+    FROM samples WINDOW t AS (PARTITION BY series_id, year), u AS (PARTITION BY series_id, year ORDER BY g)
+)""", """
+SELECT series_id, year, any_value(n) AS growths, any_value(m) AS earlier_growths, max(abs(own_upto / n - earlier_upto / m)) AS distance,
+       max(abs(own_upto / n - earlier_upto / m)) > 1.358 * sqrt((any_value(n) + any_value(m)) / (any_value(n) * any_value(m))) AS drifted
+FROM shares WHERE m > 0 GROUP BY series_id, year""")
+
+QUARTERLY_DASHBOARD_SQL = _with(STAGED_CTE, """
+SELECT date_trunc('quarter', observation_date)::DATE AS quarter,
+       avg(value) FILTER (WHERE series_id = 'GDP') AS gdp,
+       avg(value) FILTER (WHERE series_id = 'GDPC1') AS real_gdp,
+       avg(value_yoy_pct_change) FILTER (WHERE series_id = 'GDPC1') AS real_gdp_yoy,
+       avg(value) FILTER (WHERE series_id = 'UNRATE') AS unemployment_rate,
+       avg(value) FILTER (WHERE series_id = 'MOURN') AS regional_unemployment_rate,
+       avg(value) FILTER (WHERE series_id = 'MOSTHPI') AS house_price_index,
+       avg(value_yoy_pct_change) FILTER (WHERE series_id = 'MOSTHPI') AS house_price_yoy,
+       avg(value) FILTER (WHERE series_id = 'CPIAUCSL') AS cpi,
+       avg(value_yoy_pct_change) FILTER (WHERE series_id = 'CPIAUCSL') AS cpi_yoy,
+       avg(value) FILTER (WHERE series_id = 'FEDFUNDS') AS fed_funds_rate,
+       avg(value) FILTER (WHERE series_id = 'T10Y2Y') AS yield_spread_10y2y
+FROM kept WHERE series_id IN ('GDP', 'GDPC1', 'UNRATE', 'MOURN', 'MOSTHPI', 'CPIAUCSL', 'FEDFUNDS', 'T10Y2Y')
+GROUP BY 1""")

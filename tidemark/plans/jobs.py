@@ -13,13 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cleaning, dashboard, fingerprints, indicators, parse, revisions, summaries, vintages
+from tidemark.operators import (cleaning, dashboard, fingerprints, indicators, monitoring, parse, recession_risk as risk, revisions, summaries,
+                                versions, vintages)
 from tidemark.plans import clean as clean_plan
 from tidemark.plans import ingest as ingest_plan
 from tidemark.schemas import CLEANED, CLEANED_COLUMNS
 from tidemark.session import checkpoint_dir, state_folder
 from tidemark.sources import payloads, warehouse
-from tidemark.sources.presets import DEFAULT_OBSERVATION_START, INDICATOR_CATEGORIES
+from tidemark.sources.presets import DEFAULT_OBSERVATION_START, INDICATOR_CATEGORIES, QUARTERLY_INDICATORS
 from tidemark.sources.tables import (
     read_fingerprints,
     read_observations,
@@ -96,6 +97,28 @@ def vintage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.vintage_history(*_inputs(spark, data_dir))
 
 
+def build_vintage_table(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every value each series date ever had, with the days on which it was the published one, stored whole."""
+    path = out_root or run_folder(spark, "vintages")
+    versions.vintage_table(*_inputs(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def realtime_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each series and month end, the newest value known on that day, to train and test models without hindsight."""
+    return versions.realtime_panel(*_inputs(spark, data_dir))
+
+
+def release_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series should publish next, and which releases are late or not yet fetched."""
+    return monitoring.release_monitor(*_inputs(spark, data_dir))
+
+
+def series_revision_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and fetch month: share of dates whose value changed between consecutive fetches, and a rank."""
+    return monitoring.series_revision_rate(*_inputs(spark, data_dir))
+
+
 def revision_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: days from observation date to the first and to the latest published value."""
     return summaries.revision_lag(vintage_history(spark, data_dir))
@@ -212,6 +235,11 @@ def category_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.category_month_summary(clean_plan.clean_all_series(*_inputs(spark, data_dir)))
 
 
+def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and year: are its growth rates distributed differently from all earlier years?"""
+    return monitoring.drift_monitor(clean_plan.clean_all_series(*_inputs(spark, data_dir)))
+
+
 # ---- staging, indicators, dashboard ------------------------------------------------------
 
 def _inputs_for(spark, data_dir, categories=None, frequencies=None):
@@ -348,6 +376,19 @@ def dashboard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_profile(economic_dashboard(spark, data_dir))
 
 
+def recession_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a recession twelve months after each dashboard month, and what came."""
+    return risk.recession_risk(economic_dashboard(spark, data_dir))
+
+
+def quarterly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output, jobs, house prices and rates per quarter, with the regional series that the monthly dashboard leaves out."""
+    landed, registry = _inputs(spark, data_dir)
+    wanted = F.col("series_id").isin(*sorted({source for _, source, _ in QUARTERLY_INDICATORS}))
+    staged = indicators.stage_cleaned(clean_plan.clean_all_series(landed.where(wanted), registry.where(wanted)), None)
+    return dashboard.quarterly_dashboard(indicators.quality_filter(staged), QUARTERLY_INDICATORS)
+
+
 def recession_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recession months grouped into episodes with a month-end stop date."""
     return dashboard.recession_episodes(economic_dashboard(spark, data_dir))

@@ -68,6 +68,21 @@ INDICATORS = (
     IndicatorSpec("yield_spread_10y2y_avg", "T10Y2Y", "yield", "value", "avg"),
 )
 
+# Columns of the quarterly dashboard: name, series and the staged column whose quarterly mean it holds.
+QUARTERLY_INDICATORS = (
+    ("gdp", "GDP", "value"),
+    ("real_gdp", "GDPC1", "value"),
+    ("real_gdp_yoy", "GDPC1", "value_yoy_pct_change"),
+    ("unemployment_rate", "UNRATE", "value"),
+    ("regional_unemployment_rate", "MOURN", "value"),
+    ("house_price_index", "MOSTHPI", "value"),
+    ("house_price_yoy", "MOSTHPI", "value_yoy_pct_change"),
+    ("cpi", "CPIAUCSL", "value"),
+    ("cpi_yoy", "CPIAUCSL", "value_yoy_pct_change"),
+    ("fed_funds_rate", "FEDFUNDS", "value"),
+    ("yield_spread_10y2y", "T10Y2Y", "value"),
+)
+
 INDICATOR_CATEGORIES = ("labor", "inflation", "monetary", "yield")
 # Categories whose daily rows are averaged per month before alignment.
 MONTHLY_MEAN_CATEGORIES = ("yield",)
