@@ -78,7 +78,7 @@ def _move_parquet(spark, folder, target):
 def test_monthly_yield_stream_matches_batch(spark, tmp_path):
     from tidemark.operators import indicators
     from tidemark.plans.clean import clean_all_series
-    from tidemark.streaming.latest_values import stream_monthly_yield
+    from tidemark.streaming.live import stream_monthly_yield
 
     days = []
     d = dt.date(2021, 1, 4)
@@ -153,3 +153,53 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     result = stream_latest_values(spark, source, reg, str(tmp_path / "out"))
     assert result.count() > 0
     assert sorted(result.collect()) == sorted(vintages.dedup_latest(landed(spark, rows), reg).collect())
+
+
+def test_dashboard_follows_files_that_land_while_the_stream_runs(spark, tmp_path):
+    """Made-up series: news, a withdrawn value, a late vintage, and a malformed date that sets a series aside."""
+    import time
+
+    from tidemark.plans.clean import clean_all_series
+    from tidemark.operators import dashboard, indicators
+    from tidemark.streaming.live import CleanedSeries, live_dashboard, read_published
+
+    reg = registry(spark, [("UNRATE", "m", "labor"), ("PAYEMS", "m", "labor"), ("CPIAUCSL", "m", "inflation"), ("FEDFUNDS", "m", "monetary"), ("GDP", "q", "gdp")])
+    first = [*monthly("UNRATE", [4, 5, 6, 7]), *monthly("PAYEMS", [1, 2, 3]), *monthly("CPIAUCSL", range(100, 115)), *monthly("GDP", [1, 2, 3])]
+    lands = [first,
+             [("UNRATE", "2020-03-01", ".", "2020-06-01"), ("UNRATE", "2020-02-01", "5.5", "2020-06-01"), ("UNRATE", "2020-02-01", "9", "2019-01-01")],
+             [("PAYEMS", "2020-02-31", "9", "2020-06-01"), *monthly("FEDFUNDS", [1, 1, 2])]]
+
+    def expected(rows):
+        staged = indicators.stage_cleaned(clean_all_series(landed(spark, rows), reg))
+        return dashboard.economic_dashboard(indicators.macro_indicators(staged)).drop("loaded_at").collect()
+
+    def land(i):
+        write_file(spark, lands[i], str(tmp_path / f"staged{i}"))
+        _move_parquet(spark, str(tmp_path / f"staged{i}"), f"{src}/observations-{i}.parquet")
+
+    src, out = tmp_path / "landing", str(tmp_path / "out")
+    src.mkdir()
+    land(0)
+    query = live_dashboard(spark, str(src), reg, out, available_now=False, processing_time="1 second")
+    try:
+        for i in range(2):
+            if i:
+                land(i)
+            goal, until, got = expected(sum(lands[:i + 1], [])), time.time() + 60, None
+            while got != goal and time.time() < until and query.isActive:
+                board = read_published(spark, out)
+                got = board and board.drop("loaded_at").orderBy("observation_date").collect()
+                time.sleep(0.5)
+            assert got == goal, query.exception()
+    finally:
+        query.stop()
+    # What lands after a stop is taken in by the next start.
+    land(2)
+    board = live_dashboard(spark, str(src), reg, out).drop("loaded_at").orderBy("observation_date")
+    assert board.collect() == expected(sum(lands, []))
+    assert board.where("nonfarm_payrolls IS NOT NULL").count() == 0
+    assert [tuple(r) for r in CleanedSeries(out, reg).quarantine(spark).collect()] == [("PAYEMS", "bad_date")]
+    # The last batch worked only on the series that it changed.
+    batches = spark.read.parquet(f"{out}/series")
+    last = batches.where(batches.batch_id == batches.agg({"batch_id": "max"}).first()[0])
+    assert {r["series_id"] for r in last.collect()} == {"PAYEMS", "FEDFUNDS"}

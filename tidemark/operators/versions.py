@@ -75,7 +75,9 @@ def realtime_panel(landed: DataFrame, registry: DataFrame) -> DataFrame:
         "series_id", _month("start").alias("from_month"), _last_month_end("stop").alias("to_month")).where("from_month <= to_month")
     known = versions.where("value IS NOT NULL").join(spans, "series_id").select(
         "series_id", "date", _month("valid_from").alias("first"), F.least(F.coalesce(_last_month_end("valid_to"), "to_month"), "to_month").alias("last"))
-    newest = (known.where("first <= last").select("series_id", "date", F.inline(F.expr(_BLOCKS_SQL)))
+    # Of the dates known over the same months only the newest counts.
+    ranges = known.where("first <= last").groupBy("series_id", "first", "last").agg(F.max("date").alias("date"))
+    newest = (ranges.select("series_id", "date", F.inline(F.expr(_BLOCKS_SQL)))
               .groupBy("series_id", "size", "block").agg(F.max("date").alias("date")))
     months = spans.select("series_id", F.expr("int(log2(to_month - from_month + 1))").alias("sizes"), F.explode(F.sequence("from_month", "to_month")).alias("month"))
     around = (months.select("series_id", "month", F.explode(F.sequence(F.lit(0), "sizes")).alias("size"))

@@ -526,9 +526,14 @@ def stream_latest_values(spark: SparkSession, data_dir: str, out_root: str | Non
 
 def stream_monthly_yield(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Monthly yield means maintained by a stream over landed records."""
-    from tidemark.streaming import latest_values
-    return latest_values.stream_monthly_yield(spark, data_dir, read_registry(spark, data_dir),
-                                              out_root or run_folder(spark, "stream-yield"))
+    from tidemark.streaming import live
+    return live.stream_monthly_yield(spark, data_dir, read_registry(spark, data_dir), out_root or run_folder(spark, "stream-yield"))
+
+
+def live_dashboard(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The monthly economic dashboard maintained by a stream over landed records."""
+    from tidemark.streaming import live
+    return live.live_dashboard(spark, data_dir, read_registry(spark, data_dir), out_root or run_folder(spark, "live-dashboard"))
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
