@@ -8,7 +8,7 @@ bounded sample of rated documents and then scores every document where it lies.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import Workspace
+
 FEATURES = 1 << 18
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6)
+#: A feature is telling if it is in this many texts, and their mean grade this many standard errors from the mean of all.
+LEAST_TEXTS, LEAST_SCORE = 5, 4.0
 #: Kinds of bytes whose share of a text is a feature: capitals, digits, signs, exclamation marks.
 KINDS = np.zeros(256, dtype=np.uint8)
 for _kind, _bytes in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&|<>@^~=+_{}[]\\", b"!"), 1):
@@ -65,7 +69,7 @@ def _telling(row: np.ndarray, used: np.ndarray, grades: np.ndarray, least_texts:
 
 
 def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 300, sparsity: float = 2e-4,
-                least_texts: int = 5, least_score: float = 4.0) -> OrdinalModel:
+                least_texts: int = LEAST_TEXTS, least_score: float = LEAST_SCORE) -> OrdinalModel:
     """Maximise the likelihood of ``grades`` by accelerated gradient steps that also pull each weight towards zero.
 
     Features that say nothing about the grade are left out first, so that the many
@@ -112,15 +116,35 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["grade", "features"])
 
 
+def _pick(names) -> Callable:
+    """Leaves only the given features of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(FEATURES, dtype=bool)
+        wanted[names.value] = True
+        for batch in batches:
+            lists = [f[wanted[f]] for f in (row.values.to_numpy() for row in batch["features"])]
+            yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(lists, pa.list_(pa.int32()))], ["grade", "features"])
+    return run
+
+
 def train_classifier(documents: DataFrame, ratings: DataFrame, n_grades: int, sample_rows: int = 20_000) -> OrdinalModel:
     """Fit on at most ``sample_rows`` rated documents, chosen by a hash of their id.
 
     ``ratings`` has ``doc_id`` and ``grade`` from 0 to ``n_grades - 1``; rows with a NULL are ignored.
-    The sample is small by its bound, so it is sent to where the documents lie.
+    The sample is small by its bound, so it is sent to where the documents lie.  Texts and grades
+    are counted for each feature there, and only the telling features of the rated texts come back.
     """
+    spark = documents.sparkSession
     sample = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     rated = documents.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", F.col("grade").cast("int").alias("grade"))), "doc_id")
-    rows = rated.select("grade", "text").mapInArrow(_featurize, "grade int, features array<int>").toArrow()
+    texts = Workspace(spark).store(rated.select("grade", "text").mapInArrow(_featurize, "grade int, features array<int>"), "rated")
+    whole = texts.agg(F.avg("grade").alias("mean"), F.stddev_pop("grade").alias("spread"))
+    counted = texts.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("grade").alias("total"))
+    # Slightly wider than the rule of the fit, which decides in the end.
+    far = F.abs(F.col("total") - F.col("n") * F.col("mean")) > LEAST_SCORE * 0.999 * F.col("spread") * F.sqrt("n")
+    found = counted.where(F.col("n") >= LEAST_TEXTS).crossJoin(F.broadcast(whole)).where(far).select("feature")
+    names = spark.sparkContext.broadcast(np.array([r[0] for r in found.collect()], dtype=np.int64))
+    rows = texts.mapInArrow(_pick(names), "grade int, features array<int>").toArrow()
     lists = rows["features"].combine_chunks()
     ends = np.cumsum(np.r_[0, lists.value_lengths().to_numpy(zero_copy_only=False)]).astype(int)
     values = lists.flatten().to_numpy()
