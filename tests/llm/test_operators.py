@@ -250,3 +250,31 @@ def test_search_equals_all_products(spark):
     for q in (i for i in valid if i % 50 == 0):
         best = sorted((-int(valid[q] @ v), i) for i, v in valid.items() if i != q)[:5]
         assert [got[q, k + 1] for k in range(5)] == [(i, -s) for s, i in best]
+
+
+def test_sending_only_telling_features_changes_no_weight(spark):
+    # Made-up ratings that depend on three words and on nothing else.
+    rows = [(i, f"{prose(i, 80)} {('awful', 'plain', 'splendid')[i % 3] if i % 7 else ''}", i % 3) for i in range(500)] + [(500, None, 0), (501, "", 2)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = ordinal_quality.train_classifier(table.select("doc_id", "text"), table.select("doc_id", "grade"), 3)
+    order = [r["grade"] for r in table.collect()]
+    whole = ordinal_quality.fit_ordinal([ordinal_quality.text_features(t) for _, t, _ in rows], np.array(order), 3)
+    assert np.count_nonzero(whole.weights) > 3
+    assert model.weights == pytest.approx(whole.weights, abs=1e-6) and model.thresholds == pytest.approx(whole.thresholds, abs=1e-6)
+
+
+def test_no_ratings_no_opinion(spark):
+    table = spark.createDataFrame([(1, "a text", None)], "doc_id long, text string, grade int")
+    assert not ordinal_quality.train_classifier(table, table.select("doc_id", "grade"), 3).weights.any()
+
+
+def test_counted_tokens_are_the_encoded_ones(documents):
+    counted = {r["doc_id"]: r["n_tokens"] for r in piece_encoding.count_tokens(documents).collect()}
+    assert counted == {r["doc_id"]: r["n_tokens"] for r in piece_encoding.encode_documents(documents).collect()}
+
+
+def test_columns_of_any_name_outlive_the_cut(spark):
+    shared = prose(2, 60)
+    table = spark.createDataFrame([(1, f"{shared} one", "a", 1), (2, f"two {shared}", "b", 2)], "doc_id long, text string, new_text string, `spans.x` int")
+    got = {r["doc_id"]: tuple(r)[1:] for r in repeated_passages.drop_repeats(table).collect()}
+    assert got == {1: (f"{shared} one", "a", 1), 2: ("two ", "b", 2)}

@@ -165,7 +165,9 @@ def drop_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     spans = (repeated_passages(documents, min_words).where("is_copy").groupBy("doc_id")
              .agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans")))
     cut = space.store(documents.select("doc_id", "text").join(spans, "doc_id").mapInArrow(_cut, "doc_id long, new_text string"), "cut")
-    changed = documents.join(cut, "doc_id", "left").withColumn("text", F.coalesce("new_text", "text"))
-    if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("new_text").isNull(), F.col("n_chars")).otherwise(F.length("new_text")).cast("long"))
-    return changed.select(*documents.columns)
+    # The documents may have a column of any name.
+    new = F.col("_cut.new_text")
+    changed = {"text": F.coalesce(new, F.col("_all.text")),
+               "n_chars": F.when(new.isNull(), F.col("_all.n_chars")).otherwise(F.length(new)).cast("long")}
+    joined = documents.alias("_all").join(cut.alias("_cut"), F.col("_all.doc_id") == F.col("_cut.doc_id"), "left")
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col(f"_all.`{c}`") for c in documents.columns])
