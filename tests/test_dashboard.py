@@ -122,3 +122,38 @@ def test_same_as_of_gives_identical_staging(spark):
     b = indicators.stage_cleaned(cleaned, "2024-01-01 00:00:00").collect()
     assert a == b and a[0]["is_gap"] is False and a[0]["is_anomaly"] is False
     assert a[0]["loaded_at"] == dt.datetime(2024, 1, 1)
+
+
+def test_every_dashboard_column(spark):
+    """Three months of a made-up panel, with all columns worked out by hand."""
+    unemployment = [3.6, 3.6, 3.7, 3.7, 3.5, 3.6, 3.5, 3.5, 3.6, 3.5, 4.4, 14.7, 13.3]
+    inflation = [0.018, 0.016, 0.018, 0.017, 0.017, 0.0176, 0.021, 0.023, 0.0249, 0.0233, 0.0154, None, 0.00115]
+    loaded = dt.datetime(2020, 7, 1)
+    rows = [(dt.date(2019 + (i + 4) // 12, (i + 4) % 12 + 1, 1), u, 150.0 + i, 7.0, 0.1, 250.0 + i, 110.0, 260.0, c, 0.005, 2.39 if i == 0 else 0.05, 15000.0,
+             0.21345, 0.7, 0.2, 0.5005, False, -0.065, loaded) for i, (u, c) in enumerate(zip(unemployment, inflation))]
+    panel = spark.createDataFrame(rows, "observation_date date, " + ", ".join(
+        f"{c} {'boolean' if c == 'yield_curve_inverted' else 'timestamp' if c == 'loaded_at' else 'double'}" for c in indicators.PANEL_COLUMNS[1:]))
+    board = dashboard.economic_dashboard(panel)
+    got = {r["year_month"]: r.asDict() for r in board.collect()}
+    same = dict(job_openings=7.0, fed_funds_rate=0.05, real_fed_funds_rate=-0.065, m2_money_supply=15000.0, m2_yoy_pct=21.35, core_cpi=260.0, pce=110.0,
+                pce_yoy_pct=0.5, treasury_10y_avg=0.7, treasury_2y_avg=0.2, yield_spread_10y2y=0.501, yield_curve_inverted=False, loaded_at=loaded,
+                observation_year=2020)
+    no_year_ago = dict(unemployment_rate_1y_ago=None, unemployment_yoy_delta=None, fed_funds_rate_1y_ago=None, fed_funds_yoy_delta=None)
+    expected = {
+        "2020-01": dict(observation_date=dt.date(2020, 1, 1), observation_month=1, in_recession=False, recession_name=None, business_cycle_phase="Expansion",
+                        unemployment_rate=3.6, unemployment_3m_avg=10.6 / 3, labor_market_trend="Stable", nonfarm_payrolls=158.0, cpi=258.0,
+                        cpi_yoy_pct=2.49, inflation_3m_avg=0.0689 / 3, inflation_trend="Accelerating", **no_year_ago),
+        "2020-04": dict(observation_date=dt.date(2020, 4, 1), observation_month=4, in_recession=True, recession_name="COVID-19 recession",
+                        business_cycle_phase="Recession", unemployment_rate=14.7, unemployment_3m_avg=22.6 / 3, labor_market_trend="Deteriorating",
+                        nonfarm_payrolls=161.0, cpi=261.0, cpi_yoy_pct=None, inflation_3m_avg=0.01935, inflation_trend="Stable", **no_year_ago),
+        "2020-05": dict(observation_date=dt.date(2020, 5, 1), observation_month=5, in_recession=False, recession_name=None, business_cycle_phase="Slowdown",
+                        unemployment_rate=13.3, unemployment_3m_avg=10.8, labor_market_trend="Deteriorating", nonfarm_payrolls=162.0, cpi=262.0,
+                        cpi_yoy_pct=0.12, inflation_3m_avg=0.008275, inflation_trend="Decelerating", unemployment_rate_1y_ago=3.6,
+                        unemployment_yoy_delta=9.7, fed_funds_rate_1y_ago=2.39, fed_funds_yoy_delta=-2.34),
+    }
+    assert len(got) == 13 and len(board.columns) == 32
+    for month, values in expected.items():
+        wanted = {"year_month": month, **same, **values}
+        assert wanted.keys() == got[month].keys()
+        for column, value in wanted.items():
+            assert got[month][column] == (pytest.approx(value) if isinstance(value, float) else value), (month, column)

@@ -25,7 +25,8 @@ MIN_ROLLING_VALUES = 3
 
 
 def _by_series() -> Window:
-    return Window.partitionBy("series_id")
+    """The whole series; sums of doubles taken in date order are the same in every run."""
+    return _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _in_order() -> Window:
