@@ -55,6 +55,8 @@ CASES = {
     "series_revision_rate": ref.SERIES_REVISION_RATE_SQL,
     "drift_monitor": ref.DRIFT_MONITOR_SQL,
     "quarterly_dashboard": ref.QUARTERLY_DASHBOARD_SQL,
+    "reconcile_landing": ref.RECONCILE_LANDING_SQL,
+    "leading_indicators": ref.LEADING_INDICATORS_SQL,
 }
 
 

@@ -594,3 +594,44 @@ SELECT date_trunc('quarter', observation_date)::DATE AS quarter,
        avg(value) FILTER (WHERE series_id = 'T10Y2Y') AS yield_spread_10y2y
 FROM kept WHERE series_id IN ('GDP', 'GDPC1', 'UNRATE', 'MOURN', 'MOSTHPI', 'CPIAUCSL', 'FEDFUNDS', 'T10Y2Y')
 GROUP BY 1""")
+
+RECONCILE_LANDING_SQL = _with(LATEST_CTE + "," + INGEST_CTE + r""",
+sent AS (
+    SELECT series_id, date, realtime_start, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id, date ORDER BY realtime_start DESC, value DESC NULLS LAST) AS rn
+        FROM (SELECT e.series_id, date_text::DATE AS date, start_text::DATE AS realtime_start,
+                     CASE WHEN regexp_full_match(trim(value_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                                                 '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                          THEN TRY_CAST(trim(value_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END AS value
+              FROM elements e JOIN manifest m ON m.series_id = e.series_id AND m.status = 'ok'))
+    WHERE rn = 1
+),
+held AS (
+    SELECT l.* FROM latest l JOIN (SELECT series_id, min(date) AS first_sent FROM sent GROUP BY series_id) f
+        ON l.series_id = f.series_id AND l.date >= f.first_sent
+)""", """
+SELECT * FROM (
+    SELECT coalesce(s.series_id, h.series_id) AS series_id, coalesce(s.date, h.date) AS date,
+           CASE WHEN h.series_id IS NULL THEN 'not_landed' WHEN s.series_id IS NULL THEN 'not_sent'
+                WHEN s.value IS NOT DISTINCT FROM h.value THEN NULL
+                WHEN s.realtime_start <> h.realtime_start THEN 'other_vintage' ELSE 'conflict' END AS issue,
+           s.value AS sent_value, h.value AS landed_value
+    FROM sent s FULL JOIN held h ON s.series_id = h.series_id AND s.date = h.date)
+WHERE issue IS NOT NULL""")
+
+LEADING_INDICATORS_SQL = _with(CLEANED_CTE + r""",
+growth AS (
+    SELECT series_id, date_trunc('month', date)::DATE AS month, avg(value_yoy_change) AS g FROM cleaned
+    WHERE NOT is_gap AND NOT is_anomaly AND value_yoy_change IS NOT NULL GROUP BY ALL
+),
+leads AS (
+    SELECT a.series_id, k AS lead_months, count(*) AS pairs, corr(a.g, b.g) AS correlation
+    FROM growth a CROSS JOIN range(1, 25) t(k) JOIN growth b ON b.series_id = 'UNRATE' AND b.month = a.month + to_months(k::INT)
+    WHERE a.series_id <> 'UNRATE' GROUP BY ALL
+    HAVING count(*) >= 36 AND round(min(a.g), 9) <> round(max(a.g), 9) AND round(min(b.g), 9) <> round(max(b.g), 9)
+),
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY round(abs(correlation), 9) DESC, lead_months) AS rn FROM leads
+)""", """
+SELECT series_id, lead_months, pairs, correlation, rank() OVER (ORDER BY round(abs(correlation), 9) DESC) AS rank
+FROM best WHERE rn = 1""")

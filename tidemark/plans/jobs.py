@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import (cleaning, dashboard, fingerprints, indicators, monitoring, parse, recession_risk as risk, revisions, summaries,
-                                versions, vintages)
+from tidemark.operators import (cleaning, dashboard, fingerprints, indicators, monitoring, outlook, parse, recession_risk as risk, revisions,
+                                summaries, versions, vintages)
 from tidemark.plans import clean as clean_plan
 from tidemark.plans import ingest as ingest_plan
 from tidemark.schemas import CLEANED, CLEANED_COLUMNS
@@ -240,6 +240,21 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.drift_monitor(clean_plan.clean_all_series(*_inputs(spark, data_dir)))
 
 
+def leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which series announce changes in unemployment, how many months ahead and how reliably."""
+    return outlook.leading_indicators(clean_plan.clean_all_series(*_inputs(spark, data_dir)))
+
+
+def activity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly score of the economy: the common movement behind the growth of all monthly series."""
+    return outlook.activity_index(clean_plan.clean_all_series(*_inputs_for(spark, data_dir, frequencies=["m"])))
+
+
+def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly and quarterly series a year ahead, with its error beside that of repeating the last value."""
+    return outlook.forecast_series(clean_plan.clean_all_series(*_inputs_for(spark, data_dir, frequencies=["m", "q"])))
+
+
 # ---- staging, indicators, dashboard ------------------------------------------------------
 
 def _inputs_for(spark, data_dir, categories=None, frequencies=None):
@@ -477,6 +492,12 @@ def write_raw_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_layer(spark, root)
 
 
+def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates that are missing, extra or different in the landed rows, compared with what the API last sent."""
+    from tidemark.plans import reconcile
+    return reconcile.reconcile_landing(read_responses(spark, data_dir), *_inputs(spark, data_dir))
+
+
 # ---- warehouse and published layers -------------------------------------------------------
 
 def load_warehouse(spark: SparkSession, data_dir: str, url: str = DEFAULT_WAREHOUSE_URL) -> DataFrame:
