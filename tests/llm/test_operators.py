@@ -204,6 +204,39 @@ def test_near_copies_keep_their_text(spark):
     assert extracted(spark, pages) == [f"Title\n{prose(1, 30)}\n{prose(2, 30)}\nSeen {i} times" for i in range(4)]
 
 
+def test_headings_that_articles_share_stay(spark):
+    notice = "".join(f"<p>Notice {k} of this site, on every page.</p>" for k in range(3))
+    page = lambda i: f"<body><article><h1>Title {i}</h1><p>{prose(i, 30)}</p><h2>Conclusion</h2><p>{prose(100 + i, 20)}</p>{notice}</article></body>"
+    # The last page is shorter than the notices under it.
+    pages = [*map(page, range(12)), f"<body><article><p>Short news.</p>{notice}</article></body>"]
+    assert extracted(spark, pages) == [f"Title {i}\n{prose(i, 30)}\nConclusion\n{prose(100 + i, 20)}" for i in range(12)] + ["Short news."]
+
+
+def test_comments_inside_an_article_go(spark):
+    page = "<body><article><h1>Title {}</h1><p>{}</p><div class='comment-list'><div class=c><b>Ann</b><p>So true</p></div></div></article></body>"
+    assert extracted(spark, [page.format(i, prose(i, 30)) for i in range(2)]) == [f"Title {i}\n{prose(i, 30)}" for i in range(2)]
+
+
+def common_nodes(ours, theirs):
+    """Largest number of matched nodes, by trying every choice."""
+    if not ours or not theirs:
+        return 0
+    (name, mine), (other, yours) = ours[0], theirs[0]
+    both = 0
+    if name == other:
+        deep = isinstance(mine, tuple) and isinstance(yours, tuple)
+        both = (1 + common_nodes(mine, yours) if deep else 1 + (mine == yours != 0)) + common_nodes(ours[1:], theirs[1:])
+    return max(both, common_nodes(ours[1:], theirs), common_nodes(ours, theirs[1:]))
+
+
+def test_trees_are_matched_best():
+    rng = np.random.default_rng(6)
+    tree = lambda depth: tuple(("abc"[rng.integers(3)], tree(depth - 1) if depth and rng.random() < 0.5 else int(rng.integers(3))) for _ in range(rng.integers(1, 5)))
+    for _ in range(100):
+        ours, theirs = tree(2), tree(2)
+        assert wrappers.match_trees(ours, theirs)[0] == common_nodes(ours, theirs)
+
+
 def test_buckets_waste_least():
     lengths, counts = np.array([1, 2, 5, 6, 9]), np.array([9, 1, 4, 4, 2])
     waste = lambda ends: sum(c * (min(e for e in ends if e >= n) - n) for n, c in zip(lengths, counts))

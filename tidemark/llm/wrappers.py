@@ -1,22 +1,23 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from a few templates.  Their trees are grouped by the place
-that holds most of the text, which is where the article is.  What the pages of a
-group hold there tells the template from the content: a block that they share
-belongs to the template.
+Pages of one host come from a few templates.  They are grouped by the place that
+holds most of the text, which is where the article is.  Within a group, the trees of
+neighbouring pages are aligned by simple tree matching: nodes that stay the same
+around the varying ones are the template, and everything else is content.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import Workspace
+from tidemark.llm.storage import Workspace, number_rows
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
@@ -28,6 +29,8 @@ FRAME = frozenset("nav header footer aside form menu dialog button select textar
 FRAME_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
                         "masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
                         "sponsored subscribe toolbar widget".split())
+#: Names of comment lists often go on after such a part, as in comment-list.
+COMMENT_PARTS = ("comment-", "comment_", "comments-", "comments_")
 #: Elements whose start ends an open paragraph, as the HTML standard has it.
 CONTAINERS = frozenset("article body div main section td tr table tbody html".split())
 #: Share of a site's different pages that have a block of the template, and how many pages that must be if there are as many.
@@ -36,6 +39,9 @@ TEMPLATE_PAGES = 3
 MAIN_SHARE = 0.5
 #: Share of a page's text that a place beside its main place needs to be taken for the article.
 BESIDE_SHARE = 0.25
+#: Pages that one task aligns in turn, and the parts over which the pages of one tree are spread.
+ALIGNED_PAGES = 64
+SPREAD = 16
 
 
 class PageReader(HTMLParser):
@@ -48,14 +54,17 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.path: list[str] = []
-        self.blocks: list[tuple[str, str, int]] = []
+        # Number of each open element, which tells it from siblings of the same name.
+        self.elements: list[int] = []
+        self.opened = 0
+        self.blocks: list[tuple[str, list[int], str, int]] = []
         self.text: list[str] = []
         self.hidden = self.links = self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append(("/".join(self.path), text, min(self.linked, len(text))))
+            self.blocks.append(("/".join(self.path), list(self.elements), text, min(self.linked, len(text))))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,9 +79,13 @@ class PageReader(HTMLParser):
             self.end_block()
             if self.path and self.path[-1].partition(".")[0] == "p":
                 self.path.pop()
+                self.elements.pop()
             if tag not in VOID:
                 names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
-                self.path.append(".".join([tag, *(n for n in names if n in FRAME_WORDS and tag not in ("html", "body"))]))
+                named = lambda n: n in FRAME_WORDS or n.startswith(COMMENT_PARTS)
+                self.path.append(".".join([tag, *(n.replace("/", "") for n in names if named(n) and tag not in ("html", "body"))]))
+                self.opened += 1
+                self.elements.append(self.opened)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -87,7 +100,8 @@ class PageReader(HTMLParser):
             open_tags = [part.partition(".")[0] for part in self.path]
             if tag in open_tags:
                 self.end_block()
-                del self.path[len(open_tags) - 1 - open_tags[::-1].index(tag):]
+                last = len(open_tags) - 1 - open_tags[::-1].index(tag)
+                del self.path[last:], self.elements[last:]
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -95,8 +109,8 @@ class PageReader(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def read_blocks(html: str) -> list[tuple[str, str, int]]:
-    """Path, text and linked characters of each text block, in page order."""
+def read_blocks(html: str) -> list[tuple[str, list[int], str, int]]:
+    """Path, numbers of the elements on it, text and linked characters of each text block, in page order."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
@@ -195,7 +209,8 @@ def _hash(text: str) -> int:
 
 def _parse(with_text: bool):
     """Reader of pages that adds to each its tree, as a hash of its distinct paths, and its blocks."""
-    fields = [("path", pa.string()), ("hash", pa.int64()), ("text", pa.string()) if with_text else ("size", pa.int64())]
+    fields = [("path", pa.string()), ("hash", pa.int64())]
+    fields += [("text", pa.string())] if with_text else [("size", pa.int64()), ("elements", pa.list_(pa.int32()))]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -204,27 +219,110 @@ def _parse(with_text: bool):
                 trees, pages = [], []
                 for html in batch["html"].to_pylist():
                     blocks = read_blocks(html or "")
-                    trees.append(_hash("\n".join(sorted({path for path, _, _ in blocks}))))
-                    pages.append([(path, _hash(f"{path}\n{text}"), text if with_text else len(text) - linked) for path, text, linked in blocks])
+                    trees.append(_hash("\n".join(sorted({block[0] for block in blocks}))))
+                    pages.append([(path, _hash(f"{path}\n{text}"), *((text,) if with_text else (len(text) - linked, elements)))
+                                  for path, elements, text, linked in blocks])
                 names = [name for name in batch.schema.names if name != "html"]
-                blocks = pa.array([[dict(zip(("path", "hash", fields[2][0]), b)) for b in page] for page in pages], pa.list_(pa.struct(fields)))
+                blocks = pa.array([[dict(zip((name for name, _ in fields), b)) for b in page] for page in pages], pa.list_(pa.struct(fields)))
                 yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), pa.array(trees, pa.int64()), blocks], [*names, "tree", "blocks"])
 
     return parse
 
 
+def page_tree(blocks: list[dict], shared: set[int], depth: int = 0) -> tuple:
+    """Nodes (name, content) of a page below ``depth``.  The content is a hash for a text in ``shared``, or a tuple of nodes.
+
+    It is 0 for whatever holds no shared text.  Such neighbours of one name, like the
+    paragraphs of an article, are one slot, so the tree stays small on long pages.
+    """
+    nodes: list[tuple] = []
+    for element, run in groupby(blocks, lambda b: b["elements"][depth] if depth < len(b["elements"]) else 0):
+        run = list(run)
+        if not element:
+            found = [("", b["hash"] if b["hash"] in shared else 0) for b in run]
+        else:
+            name = run[0]["path"].split("/")[depth]
+            found = [(name, page_tree(run, shared, depth + 1) if any(b["hash"] in shared for b in run) else 0)]
+        for node in found:
+            if node[1] or nodes[-1:] != [node]:
+                nodes.append(node)
+    return tuple(nodes)
+
+
+def match_trees(ours: tuple, theirs: tuple) -> tuple[int, list[int]]:
+    """Simple tree matching: the largest number of nodes that two trees have in common, in the same order and below the same parents.
+
+    Also gives the leaves of the alignment in page order: the hash of a text that is the
+    same in both, 0 for everything that varies.  Equal texts count twice, so that they find each other.
+    """
+    best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
+    pairs = {}
+    for i, (name, mine) in enumerate(ours):
+        for j, (other, yours) in enumerate(theirs):
+            score = 0
+            if name == other:
+                if isinstance(mine, tuple) and isinstance(yours, tuple):
+                    score, leaves = match_trees(mine, yours)
+                    score += 1
+                else:
+                    score, leaves = (2, [mine]) if mine and mine == yours else (1, [0])
+                pairs[i, j] = leaves
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + score)
+    i, j, found = len(ours), len(theirs), []
+    while i and j:
+        if best[i][j] == best[i - 1][j]:
+            i -= 1
+            found.append([0])
+        elif best[i][j] == best[i][j - 1]:
+            j -= 1
+            found.append([0])
+        else:
+            i, j = i - 1, j - 1
+            found.append(pairs[i, j])
+    if i or j:
+        found.append([0])
+    return best[-1][-1], [leaf for leaves in reversed(found) for leaf in leaves]
+
+
+def constant_nodes(ours: list[dict], theirs: list[dict]) -> list[tuple[int, bool]]:
+    """Hashes of the texts that stay the same when two pages are aligned, and whether they lie around all that varies.
+
+    Pages that have most of their text in common are copies, which tell nothing about the template.
+    """
+    shared = {b["hash"] for b in ours} & {b["hash"] for b in theirs}
+    size = lambda page, among: sum(b["size"] for b in page if b["hash"] in among)
+    if not shared or all(2 * size(page, shared) > size(page, {b["hash"] for b in page}) for page in (ours, theirs)):
+        return []
+    leaves = match_trees(page_tree(ours, shared), page_tree(theirs, shared))[1]
+    varying = [at for at, leaf in enumerate(leaves) if not leaf]
+    return [(leaf, not varying or not varying[0] < at < varying[-1]) for at, leaf in enumerate(leaves) if leaf]
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align each page with the one before it in its part of the site."""
+    before = None
+    for batch in batches:
+        rows = []
+        for site, part, blocks in zip(*(batch[c] for c in ("site", "part", "inside"))):
+            key, blocks = (site.as_py(), part.as_py()), blocks.as_py()
+            if before and before[0] == key:
+                rows += [(key[0], *node) for node in constant_nodes(before[1], blocks)]
+            before = key, blocks
+        columns = zip(*rows) if rows else ([], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_()))], ["site", "hash", "around"])
+
+
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """For each tree of a host, the paths that hold its article and the hashes of template blocks in them.
 
-    Siblings of one name share a path, so two trees match in the paths that they
-    have in common.  Trees of a host form one group if their text lies in the same
-    main place; a tree that fits several groups joins the one with most pages.
+    Trees of a host form one group if their text lies in the same main place; a tree
+    that fits several groups joins the one with most pages.
     Everything is summed before pages of a host meet, so a host may have any
     number of pages and templates.
     """
     space = Workspace(pages.sparkSession)
     read = space.store(pages.select(_host().alias("host"), "html").mapInArrow(
-        _parse(False), "host string, tree long, blocks array<struct<path string, hash long, size long>>"), "blocks")
+        _parse(False), "host string, tree long, blocks array<struct<path string, hash long, size long, elements array<int>>>"), "blocks")
     sizes = (read.select("host", "tree", F.posexplode("blocks").alias("at", "block")).groupBy("host", "tree", "block.path")
              .agg(F.sum("block.size").alias("size"), F.count_if(F.col("at") == 0).alias("pages")))
     fitting = F.udf(lambda sizes: fitting_places({s["path"]: s["size"] for s in sizes}), "array<string>")
@@ -236,40 +334,54 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
               .groupBy("host", "tree").agg(F.max_by(F.struct("main", "paths"), F.struct("group_pages", "main")).alias("best")))
     inside = F.udf(lambda paths, main: [path for path in paths if _is_below(path, main) and not _is_frame(path, main)], "array<string>")
     kept = space.store(chosen.select("host", "tree", F.xxhash64("host", "best.main").alias("site"), inside("best.paths", "best.main").alias("kept")), "kept")
-    return kept.join(_templates(read.join(kept, ["host", "tree"])), "site", "left").select("host", "tree", "kept", "template")
+    return kept.join(_templates(_with_wrappers(read, kept), space), "site", "left").select("host", "tree", "kept", "template")
 
 
 def _inside(blocks: str = "blocks") -> str:
     return f"filter({blocks}, b -> array_contains(kept, b.path))"
 
 
-def _templates(pages: DataFrame) -> DataFrame:
-    """Hashes of the blocks that a large share of a site's different pages have.  Exact copies of a page count once.
+def _with_wrappers(pages: DataFrame, wrappers: DataFrame, how: str = "inner") -> DataFrame:
+    """Pages joined with what is known of their tree.  The pages of one tree are spread, so that a large host is no large task."""
+    parts = wrappers.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return pages.withColumn("_part", F.pmod(F.xxhash64("blocks"), F.lit(SPREAD)).cast("int")).join(parts, ["host", "tree", "_part"], how).drop("_part")
+
+
+def _templates(pages: DataFrame, space: Workspace) -> DataFrame:
+    """Hashes of the blocks that belong to a site's template.
 
-    A block on two pages or more is needed, so a site of one page has no template.
+    A large share of the site's different pages has such a block, and where pages are
+    aligned it lies before or after all that varies.  A block between varying ones,
+    like a heading that many articles use, is content.  Of pages with the same longest
+    block only one counts.  A block on two pages or more is needed, so a site of one page has no template.
     """
-    found = (pages.select("site", F.expr(f"array_sort(array_distinct(transform({_inside()}, b -> b.hash)))").alias("hashes")).where("size(hashes) > 0")
-             .withColumn("page", F.xxhash64("hashes")).dropDuplicates(["site", "page"]))
+    longest = "array_max(transform(inside, b -> struct(b.size, b.hash))).hash"
+    found = (pages.select("site", F.expr(_inside()).alias("inside")).where("size(inside) > 0").withColumn("longest", F.expr(longest))
+             .groupBy("site", "longest").agg(F.max("inside").alias("inside")))
+    found = space.store(number_rows(found, ["site"], ["longest"], "number"), "different")
     totals = found.groupBy("site").agg(F.count(F.lit(1)).alias("all")).where("all > 1")
-    counts = found.select("site", F.explode("hashes").alias("hash")).groupBy("site", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    counts = (found.select("site", F.explode(F.expr("array_distinct(inside.hash)")).alias("hash")).groupBy("site", "hash")
+              .agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     least = F.greatest(F.least("all", F.lit(TEMPLATE_PAGES)), F.col("all") * TEMPLATE_SHARE)
+    # The first page of each part ends the part before it, too, so that every two neighbours meet.
+    part = F.expr(f"explode(array_distinct(array(number div {ALIGNED_PAGES}, greatest(number - 1, 0) div {ALIGNED_PAGES})))")
+    aligned = (found.select("site", part.alias("part"), "number", "inside").repartition("site", "part").sortWithinPartitions("site", "part", "number")
+               .mapInArrow(_align, "site long, hash long, around boolean").groupBy("site", "hash")
+               .agg(F.count_if("around").alias("around"), F.count(F.lit(1)).alias("constant")).where("2 * around >= constant"))
     # Pages have few such blocks each, so a site has few as well.
-    return counts.join(totals, "site").where(F.col("n") >= least).groupBy("site").agg(F.collect_list("hash").alias("template"))
+    return (counts.join(totals, "site").where(F.col("n") >= least).join(aligned, ["site", "hash"])
+            .groupBy("site").agg(F.collect_list("hash").alias("template")))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page: its blocks in page order, one to a line.
 
     A NULL or empty html gives an empty text.  Pages without a host in their url are
-    taken as pages of one site.  A page of which template blocks are the larger part,
-    by number and by length, is a near copy of others and keeps them.
+    taken as pages of one site.
     """
     wrappers = induce_wrappers(pages)
     read = pages.select("page_id", "url", _host().alias("host"), "html").mapInArrow(
         _parse(True), "page_id long, url string, host string, tree long, blocks array<struct<path string, hash long, text string>>")
-    length = lambda blocks: f"aggregate({blocks}, 0L, (n, b) -> n + length(b.text))"
-    own = f"2 * size(own) >= size(inside) OR 2 * {length('own')} >= {length('inside')}"
-    return (read.join(wrappers, ["host", "tree"], "left").select("page_id", "url", "template", F.expr(_inside()).alias("inside"))
-            .withColumn("own", F.expr("filter(inside, b -> template IS NULL OR NOT array_contains(template, b.hash))"))
-            .select("page_id", "url", F.expr(f"coalesce(array_join(if({own}, own, inside).text, '\n'), '')").alias("text"))
+    own = f"filter({_inside()}, b -> template IS NULL OR NOT array_contains(template, b.hash))"
+    return (_with_wrappers(read, wrappers, "left").select("page_id", "url", F.expr(f"coalesce(array_join({own}.text, '\n'), '')").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
