@@ -65,6 +65,19 @@ def test_archives_give_back_every_page(spark):
     assert {i: (r["record_type"], r["refers_to"]) for i, r in got.items() if r["record_type"] != "response"} == {2: ("revisit", 1)}
 
 
+def test_records_find_each_other_in_either_direction(spark, tmp_path):
+    # A made-up archive: the first response names its request and metadata, the second is named, the third stands alone.
+    record = lambda kind, name, *others: "\r\n".join(["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>",
+                                                      *(f"WARC-Concurrent-To: <{o}>" for o in others), "Content-Length: 4", "", "a: b", "", ""])
+    (tmp_path / "one.warc").write_text("".join([
+        record("request", "q1"), record("response", "r1", "q1", "m1"), record("metadata", "m1"),
+        record("response", "r2"), record("request", "q2", "r2"), record("metadata", "m2", "r2"), record("metadata", "m3", "r2"),
+        record("revisit", "r3", "unknown")]), newline="")
+    got = warc.assemble_captures(warc.read_archive(spark, str(tmp_path))).collect()
+    ids = lambda r: tuple(r[c] and r[c]["record_id"] for c in ("answer", "request", "metadata"))
+    assert sorted(map(ids, got), key=str) == [("<r1>", "<q1>", "<m1>"), ("<r2>", "<q2>", "<m2>"), ("<r3>", None, None)]
+
+
 def jaccard_by_hand(rows, width, percent):
     sets = {}
     for i, text in rows:

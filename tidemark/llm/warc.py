@@ -21,7 +21,7 @@ from tidemark.llm.storage import Workspace
 BREAK = "\r\n"
 END = BREAK * 2
 SMALLEST_SHARED = 100
-RECORDS = "record_id string, record_type string, concurrent_to string, target_uri string, payload_digest string, fields map<string, string>, payload binary"
+RECORDS = "record_id string, record_type string, concurrent_to array<string>, target_uri string, payload_digest string, fields map<string, string>, payload binary"
 
 
 def _record(kind: str, record_id: Column, content_type: str, block: Column, **headers: Column) -> Column:
@@ -71,24 +71,27 @@ def write_archive(pages: DataFrame, path: str) -> None:
     (page.select(F.explode(records).alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
-def _fields(lines: str) -> dict[str, str]:
-    return {k.strip(): v.strip() for k, _, v in (line.partition(":") for line in lines.split(BREAK)) if k.strip()}
+def _lines(text: str) -> list[tuple[str, str]]:
+    return [(k.strip(), v.strip()) for k, _, v in (line.partition(":") for line in text.split(BREAK)) if k.strip()]
 
 
 def _parse(header: bytes, block: bytes) -> tuple:
-    head = _fields(header.decode(errors="replace").partition(BREAK)[2])
+    lines = _lines(header.decode(errors="replace").partition(BREAK)[2])
+    head = dict(lines)
     kind, fields, payload = head.get("WARC-Type"), {}, None
     if kind == "response":
         payload = block.partition(END.encode())[2]
     elif kind == "metadata":
-        fields = _fields(block.decode(errors="replace"))
-    return (head.get("WARC-Record-ID"), kind, head.get("WARC-Concurrent-To"), head.get("WARC-Target-URI"),
+        fields = dict(_lines(block.decode(errors="replace")))
+    # The only header that a record may repeat.
+    concurrent = [value for name, value in lines if name == "WARC-Concurrent-To"]
+    return (head.get("WARC-Record-ID"), kind, concurrent, head.get("WARC-Target-URI"),
             head.get("WARC-Payload-Digest"), list(fields.items()), payload)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the pieces between double line breaks to records again, by the length that each header states."""
-    schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("concurrent_to", pa.string()), ("target_uri", pa.string()),
+    schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("concurrent_to", pa.list_(pa.string())), ("target_uri", pa.string()),
                         ("payload_digest", pa.string()), ("fields", pa.map_(pa.string(), pa.string())), ("payload", pa.binary())])
     separator, header, parts, missing = END.encode(), b"", [], 0
     for whole in batches:
@@ -121,15 +124,21 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: its answer with the request and the metadata that name it as concurrent.
+    """One row per capture: its answer with the request and the metadata that are concurrent to it.
 
-    The nested columns hold all columns of ``records``.  A capture without a
-    request or metadata record has NULL there.
+    Either record may name the other.  The nested columns hold all columns of
+    ``records``, which are read several times, so they are best stored.  A capture
+    without a request or metadata record has NULL there; of several, the one with the smallest id counts.
     """
     row = F.struct(*records.columns)
-    part = lambda kind: records.where(F.col("record_type") == kind).select(F.col("concurrent_to").alias("capture_id"), row.alias(kind))
-    answers = records.where(F.col("record_type").isin("response", "revisit")).select(F.col("record_id").alias("capture_id"), row.alias("answer"))
-    return answers.join(part("request"), "capture_id", "left").join(part("metadata"), "capture_id", "left")
+    is_answer = F.col("record_type").isin("response", "revisit")
+    answers = records.where(is_answer).select(F.col("record_id").alias("capture_id"), row.alias("answer"))
+    others = records.where(F.col("record_type").isin("request", "metadata")).select("record_id", "concurrent_to", row.alias("other"))
+    naming = others.select(F.explode("concurrent_to").alias("capture_id"), "other")
+    named = answers.select("capture_id", F.explode("answer.concurrent_to").alias("record_id")).join(others, "record_id").select("capture_id", "other")
+    first = lambda kind: F.min_by("other", F.when(F.col("other.record_type") == kind, F.col("other.record_id"))).alias(kind)
+    parts = naming.union(named).groupBy("capture_id").agg(first("request"), first("metadata"))
+    return answers.join(parts, "capture_id", "left")
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
@@ -137,9 +146,9 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     space = Workspace(pages.sparkSession)
     write_archive(pages, f"{space.path}/archive")
     records = read_archive(pages.sparkSession, f"{space.path}/archive")
-    # The payload itself stays out of the joins.
-    light = records.select("record_id", "record_type", "concurrent_to", "target_uri", "payload_digest", "fields",
-                           F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("computed"))
+    # The payload itself stays out of the joins, and the archive is unpacked once.
+    light = space.store(records.select("record_id", "record_type", "concurrent_to", "target_uri", "payload_digest", "fields",
+                                       F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("computed")), "records")
     fields = F.col("metadata.fields")
     return assemble_captures(light).select(
         fields["pageId"].cast("long").alias("page_id"),
