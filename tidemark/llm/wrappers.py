@@ -356,21 +356,25 @@ def _templates(pages: DataFrame, space: Workspace) -> DataFrame:
     block only one counts.  A block on two pages or more is needed, so a site of one page has no template.
     """
     longest = "array_max(transform(inside, b -> struct(b.size, b.hash))).hash"
-    found = (pages.select("site", F.expr(_inside()).alias("inside")).where("size(inside) > 0").withColumn("longest", F.expr(longest))
-             .groupBy("site", "longest").agg(F.max("inside").alias("inside")))
-    found = space.store(number_rows(found, ["site"], ["longest"], "number"), "different")
+    inside = (pages.select("site", F.expr(_inside()).alias("inside")).where("size(inside) > 0")
+              .select("site", F.expr(longest).alias("longest"), "inside"))
+    found = inside.groupBy("site", "longest").agg(F.max("inside.hash").alias("hashes"))
     totals = found.groupBy("site").agg(F.count(F.lit(1)).alias("all")).where("all > 1")
-    counts = (found.select("site", F.explode(F.expr("array_distinct(inside.hash)")).alias("hash")).groupBy("site", "hash")
+    counts = (found.select("site", F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("site", "hash")
               .agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     least = F.greatest(F.least("all", F.lit(TEMPLATE_PAGES)), F.col("all") * TEMPLATE_SHARE)
+    common = space.store(counts.join(totals, "site").where(F.col("n") >= least).select("site", "hash"), "common")
+    # Where no block is common there is nothing to align.
+    different = (inside.join(common.select("site").distinct(), "site", "left_semi").groupBy("site", "longest")
+                 .agg(F.max_by("inside", "inside.hash").alias("inside")))
+    different = number_rows(space.store(different, "different"), ["site"], ["longest"], "number")
     # The first page of each part ends the part before it, too, so that every two neighbours meet.
     part = F.expr(f"explode(array_distinct(array(number div {ALIGNED_PAGES}, greatest(number - 1, 0) div {ALIGNED_PAGES})))")
-    aligned = (found.select("site", part.alias("part"), "number", "inside").repartition("site", "part").sortWithinPartitions("site", "part", "number")
+    aligned = (different.select("site", part.alias("part"), "number", "inside").repartition("site", "part").sortWithinPartitions("site", "part", "number")
                .mapInArrow(_align, "site long, hash long, around boolean").groupBy("site", "hash")
                .agg(F.count_if("around").alias("around"), F.count(F.lit(1)).alias("constant")).where("2 * around >= constant"))
     # Pages have few such blocks each, so a site has few as well.
-    return (counts.join(totals, "site").where(F.col("n") >= least).join(aligned, ["site", "hash"])
-            .groupBy("site").agg(F.collect_list("hash").alias("template")))
+    return common.join(aligned, ["site", "hash"]).groupBy("site").agg(F.collect_list("hash").alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
