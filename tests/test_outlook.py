@@ -42,6 +42,15 @@ def test_leads_are_found_with_their_sign(spark):
     assert tuple(got["EARLY"])[1:3] == (5, 75) and got["EARLY"]["correlation"] == pytest.approx(-1)
 
 
+def test_constant_growth_leads_nothing(spark):
+    y = "value_yoy_change"
+    jobs = np.random.default_rng(1).normal(size=80)
+    rows = [*growth("UNRATE", jobs, y), *growth("STILL", [0.5] * 80, y), *growth("NOISE", np.random.default_rng(2).normal(size=80), y)]
+    assert [r["series_id"] for r in outlook.leading_indicators(cleaned(spark, rows)).collect()] == ["NOISE"]
+    still = [*growth("UNRATE", [0.5] * 80, y), *growth("NOISE", jobs, y)]
+    assert outlook.leading_indicators(cleaned(spark, still)).count() == 0
+
+
 def test_activity_is_the_first_principal_component(spark):
     rng = np.random.default_rng(3)
     common = rng.normal(size=70)

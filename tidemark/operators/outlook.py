@@ -36,6 +36,11 @@ def _varies(column: str) -> Column:
     return F.round(F.min(column), DECIMALS) != F.round(F.max(column), DECIMALS)
 
 
+def _correlation(a: str, b: str) -> Column:
+    """Pearson's correlation, NULL if a side is constant (where ``corr`` divides by zero)."""
+    return F.covar_pop(a, b) / F.nullif(F.stddev_pop(a) * F.stddev_pop(b), F.lit(0.0))
+
+
 def leading_indicators(cleaned: DataFrame, led: str = LED_SERIES) -> DataFrame:
     """For each series the lead, in months, at which its yearly growth goes best with the later growth of ``led``.
 
@@ -49,7 +54,7 @@ def leading_indicators(cleaned: DataFrame, led: str = LED_SERIES) -> DataFrame:
              .select(F.explode(F.sequence(F.lit(1), F.lit(LONGEST_LEAD))).alias("lead_months"), "month", F.col("growth").alias("led_growth"))
              .withColumn("month", F.expr("add_months(month, -lead_months)")))
     leads = (growth.where(F.col("series_id") != led).join(later, "month").groupBy("series_id", "lead_months")
-             .agg(F.count(F.lit(1)).alias("pairs"), F.corr("growth", "led_growth").alias("correlation"),
+             .agg(F.count(F.lit(1)).alias("pairs"), _correlation("growth", "led_growth").alias("correlation"),
                   (_varies("growth") & _varies("led_growth")).alias("varies"))
              .where(f"varies AND pairs >= {LEAST_PAIRS}")
              .withColumn("strength", F.round(F.abs("correlation"), DECIMALS)))
