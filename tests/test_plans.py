@@ -90,13 +90,17 @@ def test_tasks_follow_the_rows(spark, monkeypatch):
     """More rows make more tasks, not larger ones, however few bytes they take."""
     from tests.helpers import landed, monthly, registry
     from tidemark import session
-    from tidemark.operators import vintages
+    from tidemark.operators import monitoring, vintages
+    from tidemark.plans.clean import clean_series
 
     monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
     monkeypatch.setattr(vintages, "LANDED_PER_TASK", 10)
+    monkeypatch.setattr(monitoring, "GROWTHS_PER_TASK", 15)
     names = [f"S{i}" for i in range(40)]
     rows = landed(spark, [r for n in names for r in monthly(n, [1, 2, 4, 7, 11] * 5)])
     catalog = registry(spark, [(n, "m", "labor") for n in names])
     assert vintages.reduce_landed(rows).rdd.getNumPartitions() == 100
     latest = vintages.dedup_latest(rows, catalog)
     assert latest.rdd.getNumPartitions() == 50
+    # A series has 9 rows: four different growth rates in each of two years, and one in the month of the third.
+    assert monitoring.drift_monitor(clean_series(latest)).rdd.getNumPartitions() == 40 * 9 / 15

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tidemark.operators.parse import accepted_series, type_landed
 from tidemark.operators.versions import landed_vintages
 from tidemark.operators.vintages import latest_record
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, deal_out
 
 # The 5% limit of the two-sample Kolmogorov-Smirnov test, for large samples.
 KS_LIMIT = 1.358
+# Few, as each growth is repeated for every later year.
+GROWTHS_PER_TASK = 100_000
 
 # First date after last_date on which each frequency publishes; other frequencies repeat their commonest distance.
 _NEXT_DATE_SQL = """
@@ -80,9 +82,10 @@ def drift_monitor(cleaned: DataFrame) -> DataFrame:
     growths = cleaned.where("NOT is_gap AND NOT is_anomaly AND value_mom_change IS NOT NULL").groupBy(
         "series_id", F.year("date").alias("of_year"), F.col("value_mom_change").alias("growth")).agg(F.count(F.lit(1)).alias("n"))
     growths = cut_lineage(growths)
-    years = growths.groupBy("series_id").agg(F.collect_set("of_year").alias("years"))
+    years = F.collect_set("of_year").over(Window.partitionBy("series_id"))
     # Each growth is part of the tests of its own and of all later years; equal growths are one row.
-    tests = (growths.join(years, "series_id").withColumn("year", F.explode(F.expr("filter(years, y -> y >= of_year)")))
+    tests = (deal_out(growths, growths.count(), "series_id", rows_per_task=GROWTHS_PER_TASK)
+             .withColumn("years", years).withColumn("year", F.explode(F.expr("filter(years, y -> y >= of_year)")))
              .groupBy("series_id", "year", "growth").agg(
                  F.sum(F.expr("if(of_year = year, n, 0)")).alias("own"), F.sum(F.expr("if(of_year < year, n, 0)")).alias("earlier")))
     test = Window.partitionBy("series_id", "year")
