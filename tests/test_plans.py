@@ -104,3 +104,42 @@ def test_tasks_follow_the_rows(spark, monkeypatch):
     assert latest.rdd.getNumPartitions() == 50
     # A series has 9 rows: four different growth rates in each of two years, and one in the month of the third.
     assert monitoring.drift_monitor(clean_series(latest)).rdd.getNumPartitions() == 40 * 9 / 15
+
+
+@pytest.fixture(scope="module")
+def small_tables(spark, tmp_path_factory):
+    """A folder of landed tables with 25 months of every series of the quarterly dashboard and of 20 more."""
+    from tests.helpers import FETCHED, landed, monthly, registry
+    from tidemark import schemas
+    from tidemark.sources.presets import QUARTERLY_INDICATORS
+
+    folder = str(tmp_path_factory.mktemp("tables"))
+    names = [*sorted({source for _, source, _ in QUARTERLY_INDICATORS}), *[f"S{i}" for i in range(20)]]
+    # A response made up for the test.
+    body = '{"observations": [{"date": "2020-01-01", "value": "7", "realtime_start": "2020-01-01", "realtime_end": "9999-12-31"}]}'
+    for table, df in {
+        "observations": landed(spark, [r for n in names for r in monthly(n, range(1, 26))]),
+        "series_registry": registry(spark, [(n, "m", "labor") for n in names]),
+        "api_responses": spark.createDataFrame([(1, "series/observations", "S0", FETCHED, 200, body)], schemas.API_RESPONSES),
+        "fingerprints": spark.createDataFrame([], schemas.FINGERPRINT_STORE),
+    }.items():
+        df.write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", [
+    "clean_all_series",
+])
+def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
+    from tidemark.operators import vintages
+
+    monkeypatch.setattr(vintages, "LANDED_PER_TASK", 5)
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        getattr(jobs, name)(spark, small_tables).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(name) for s in tracker.getJobInfo(j).stageIds]
+    # Eight shuffle partitions are the default of these tests.
+    assert max(s.numTasks for s in stages if s) >= 25
