@@ -131,6 +131,7 @@ def small_tables(spark, tmp_path_factory):
     "clean_all_series",
     "full_refresh",
     "stage_cleaned",
+    "rolling_year_mean",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
