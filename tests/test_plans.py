@@ -132,6 +132,7 @@ def small_tables(spark, tmp_path_factory):
     "full_refresh",
     "stage_cleaned",
     "rolling_year_mean",
+    "quarterly_dashboard",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
