@@ -133,6 +133,7 @@ def small_tables(spark, tmp_path_factory):
     "stage_cleaned",
     "rolling_year_mean",
     "quarterly_dashboard",
+    "approx_value_quantiles",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
