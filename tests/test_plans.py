@@ -134,6 +134,7 @@ def small_tables(spark, tmp_path_factory):
     "rolling_year_mean",
     "quarterly_dashboard",
     "approx_value_quantiles",
+    "asof_snapshot",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
