@@ -135,6 +135,7 @@ def small_tables(spark, tmp_path_factory):
     "quarterly_dashboard",
     "approx_value_quantiles",
     "asof_snapshot",
+    "detect_revisions",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
