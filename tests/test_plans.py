@@ -136,6 +136,7 @@ def small_tables(spark, tmp_path_factory):
     "approx_value_quantiles",
     "asof_snapshot",
     "detect_revisions",
+    "flag_anomalies",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
