@@ -137,6 +137,7 @@ def small_tables(spark, tmp_path_factory):
     "asof_snapshot",
     "detect_revisions",
     "flag_anomalies",
+    "reconcile_landing",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
