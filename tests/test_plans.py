@@ -139,6 +139,7 @@ def small_tables(spark, tmp_path_factory):
     "flag_anomalies",
     "reconcile_landing",
     "revised_values",
+    "series_bounds",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
