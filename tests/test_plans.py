@@ -141,6 +141,7 @@ def small_tables(spark, tmp_path_factory):
     "revised_values",
     "series_bounds",
     "series_fingerprint",
+    "series_stats",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
