@@ -143,6 +143,7 @@ def small_tables(spark, tmp_path_factory):
     "series_fingerprint",
     "series_stats",
     "summarize_revisions",
+    "update_fingerprints",
 ])
 def test_jobs_take_more_tasks_for_more_rows(spark, small_tables, monkeypatch, name):
     from tidemark.operators import vintages
