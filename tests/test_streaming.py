@@ -1,6 +1,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tests.helpers import landed, monthly, registry
 from tidemark import schemas
 from tidemark.operators import vintages
@@ -66,6 +68,29 @@ def test_revision_alerts(spark, tmp_path):
     assert [(r["date"], r["values_seen"], r["latest_value"]) for r in out] == [(dt.date(2020, 3, 1), 3, 2.0)]
 
 
+def test_revision_alerts_work_out_each_batch_once(spark, tmp_path, monkeypatch):
+    from tidemark.streaming import latest_values
+
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(series_id):
+        worked_out.add(1)
+        return series_id
+
+    updates = latest_values.state_updates
+    monkeypatch.setattr(latest_values, "state_updates", lambda *args, **options: updates(*args, **options).withColumn(
+        "series_id", counted.asNondeterministic()("series_id")))
+    rows = records(spark)
+    src = tmp_path / "landing"
+    src.mkdir()
+    write_file(spark, rows, f"{src}/observations.parquet")
+    stream_revision_alerts(spark, str(src), registry(spark, REG), str(tmp_path / "out"))
+    assert worked_out.value == len({r[:2] for r in rows})
+    alerts = spark.read.parquet(str(tmp_path / "out" / "alerts")).select("series_id", "date", "values_seen", "latest_value").collect()
+    assert [tuple(a) for a in alerts] == [("UNRATE", dt.date(2020, 3, 1), 3, 2.0)]
+
+
 def _move_parquet(spark, folder, target):
     """Copy the single data file Spark wrote in ``folder`` to ``target`` (a file name the stream picks up)."""
     import glob
