@@ -106,6 +106,13 @@ def test_tasks_follow_the_rows(spark, monkeypatch):
     assert monitoring.drift_monitor(clean_series(latest)).rdd.getNumPartitions() == 40 * 9 / 15
 
 
+def test_a_task_gets_few_enough_rows_for_its_memory(spark):
+    """Windows over cleaned rows take about 2 KB a row, and several tasks share the memory of an executor."""
+    from tidemark.session import deal_out
+
+    assert deal_out(spark.range(1), 100_000_000, "id").rdd.getNumPartitions() >= 500
+
+
 @pytest.fixture(scope="module")
 def small_tables(spark, tmp_path_factory):
     """A folder of landed tables with 25 months of every series of the quarterly dashboard and of 20 more."""
